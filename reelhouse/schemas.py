@@ -77,6 +77,11 @@ WAREHOUSE = {
     "stg_streaming": with_audit(STAGED_FACT_COLS),
     "fct_streaming": with_audit(FACT_COLS),
     "quarantine_streaming": QUARANTINE,
+    "failed_genre_calls": struct(("fetch_id", L), ("status_code", I), ("fetched_at", TS),
+                                 ("insert_timestamp", TS)),
+    "genre_names": struct(("id_genre", L), ("name", S), ("first_seen", TS), ("last_seen", TS)),
+    "movie_current": with_audit(MOVIE_COLS),
+    "failed_lookups": struct(("title", S), ("reason", S), ("n_calls", L), ("insert_timestamp", TS)),
 }
 
 SERVING_VIEW = struct(("fct_streaming_id", L), ("streaming_date", NTZ), ("title", S),
