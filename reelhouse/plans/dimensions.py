@@ -56,11 +56,13 @@ def movie_snapshots(known_movies: DataFrame, detail_rows: DataFrame) -> DataFram
 
 def latest_per_movie(snapshots: DataFrame) -> DataFrame:
     """One row per id: greatest insert_timestamp, then greater vote_count, then greater
-    vote_average (NULL lowest), then the smaller title. Spark keeps only the first row
-    per id within each partition before the shuffle."""
+    vote_average (NULL lowest), then the smaller title, then the later release date, so
+    the result never depends on row order. Spark keeps only the first row per id within
+    each partition before the shuffle."""
     order = Window.partitionBy("id_movie").orderBy(
         F.desc_nulls_last("insert_timestamp"), F.desc_nulls_last("vote_count"),
-        F.desc_nulls_last("vote_average"), F.asc_nulls_last("title"))
+        F.desc_nulls_last("vote_average"), F.asc_nulls_last("title"),
+        F.desc_nulls_last("release_date"))
     return (snapshots.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
             .select("id_movie", "title", "release_date", "vote_average", "vote_count", "insert_timestamp"))
 

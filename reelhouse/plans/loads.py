@@ -126,8 +126,12 @@ def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Ware
     """Backfill: rebuild dimensions, bridge and facts from every raw row of ``wh`` into a
     new warehouse at ``new_root``, ignoring watermarks and existing targets, then set
     its transform watermark to the rebuild time. The new warehouse replaces the model
-    as a whole; its raw zone reads the old one's raw tables."""
-    fresh = Warehouse(wh.spark, new_root, base={t: wh.read(t) for t in RAW_TABLES})
+    as a whole; its raw zone reads the old one's raw tables. Detail rows without a
+    movie id identify no movie, so a rebuild resolves titles to non-NULL ids only (NULL
+    when a title has none)."""
+    base = {t: wh.read(t) for t in RAW_TABLES}
+    base["raw_movie_details"] = base["raw_movie_details"].where(F.col("id").isNotNull())
+    fresh = Warehouse(wh.spark, new_root, base=base)
     mark = F.lit(EARLIEST)
     load_dim_movie(fresh, run_ts, mark=mark, cutoff=LATEST)
     load_dim_genre(fresh, run_ts, mark=mark, cutoff=LATEST)
