@@ -23,21 +23,6 @@ def approx_distinct(df: DataFrame, keys: list, value: str, lg_k: int = HLL_LG_K)
         F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias("est"))
 
 
-def _misra_gries(values: Iterator[pd.Series], capacity: int) -> tuple[dict, int]:
-    """Frequent-items summary of a stream: at most ``capacity`` counters, each under-
-    counting its item by at most n / (capacity + 1)."""
-    counters: dict = {}
-    n = 0
-    for batch in values:
-        n += len(batch)
-        for item, c in batch.value_counts(sort=False).items():
-            counters[item] = counters.get(item, 0) + int(c)
-        if len(counters) > capacity:
-            cut = sorted(counters.values(), reverse=True)[capacity]
-            counters = {k: v - cut for k, v in counters.items() if v > cut}
-    return counters, n
-
-
 def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int = 2000) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the non-NULL rows.
 
@@ -51,7 +36,19 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int =
     schema = f"{column} string, n long, part_rows long"
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters, n = _misra_gries((b[column] for b in batches), capacity)
+        # Misra-Gries over the partition: at most ``capacity`` counters, each under-
+        # counting its item by at most n / (capacity + 1). Self-contained, so executors
+        # need nothing but pandas.
+        counters: dict = {}
+        n = 0
+        for batch in batches:
+            values = batch[column]
+            n += len(values)
+            for item, c in values.value_counts(sort=False).items():
+                counters[item] = counters.get(item, 0) + int(c)
+            if len(counters) > capacity:
+                cut = sorted(counters.values(), reverse=True)[capacity]
+                counters = {k: v - cut for k, v in counters.items() if v > cut}
         items = pd.DataFrame({column: list(counters.keys()), "n": list(counters.values())}, dtype=object)
         items["part_rows"] = 0
         total = pd.DataFrame({column: [None], "n": [0], "part_rows": [n]})
