@@ -12,6 +12,7 @@ from reelhouse.functions.text import is_loadable_title
 from reelhouse.operators import catalogue as cat
 from reelhouse.operators.filters import current_mark, since_watermark
 from reelhouse.sources.landing import land_snapshot
+from reelhouse.plans.loads import check_run_time
 from reelhouse.sources.warehouse import Warehouse, just_after, load_tag
 from reelhouse.streaming.file_ingest import ingest_new_files
 
@@ -40,6 +41,7 @@ def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFr
     4. Genre-list answers are stored and their genres appended; a failed call fails the run.
     5. The ingest watermark moves to just after ``run_ts``, last.
     """
+    check_run_time(wh, INGEST, run_ts)
     load = load_tag("ingest", run_ts)
     root = landing_root.rstrip("/")
     land_snapshot(export.select("title", "date"), f"{root}/landing", "history", run_ts)

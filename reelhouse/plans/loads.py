@@ -24,10 +24,26 @@ TRANSFORM = "transform"
 INGEST = "ingest"
 
 
-def _mark(wh: Warehouse, flow: str):
+def _mark(wh: Warehouse, flow: str, run_ts: datetime | None = None):
+    """The flow's current watermark as a scalar subquery. With ``run_ts``, first checks
+    that the run is not already behind the watermark: repeating a finished run would
+    replace its loads with nothing."""
+    if run_ts is not None:
+        check_run_time(wh, flow, run_ts)
     return current_mark(wh.marks(), flow)
 
 
+def check_run_time(wh: Warehouse, flow: str, run_ts: datetime) -> None:
+    """Reject a run time earlier than the flow's watermark (that run already finished)."""
+    mark = wh.marks().where(F.col("flow_name") == flow).agg(F.max("last_value")).first()[0]
+    if mark is not None and mark.replace(tzinfo=None) > _naive_utc(run_ts):
+        raise RuntimeError(f"{flow} is loaded up to {mark}; run time {run_ts} is already done")
+
+
+def _naive_utc(ts: datetime) -> datetime:
+    return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
 def _promote(wh: Warehouse, staging: str, target: str, staged: DataFrame, run_ts: datetime,
              load: str) -> DataFrame:
     """Overwrite the staging table, then append its distinct rows to the target."""
@@ -45,7 +61,7 @@ def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True,
     load = load_tag("dim_movie", run_ts)
     staged = model.stage_dim_movie(
         wh.read("raw_movie"), wh.read("raw_movie_details"), wh.read("dim_movie", exclude_load=load),
-        _mark(wh, TRANSFORM) if mark is None else mark, cutoff or just_after(run_ts), dedupe=dedupe)
+        _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff or just_after(run_ts), dedupe=dedupe)
     return _promote(wh, "stg_movie", "dim_movie", staged, run_ts, load)
 
 
@@ -53,7 +69,7 @@ def load_dim_genre(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime
     """Insert genres whose id the genre dimension lacks."""
     load = load_tag("dim_genre", run_ts)
     staged = model.stage_dim_genre(wh.read("raw_genre_details"), wh.read("dim_genre", exclude_load=load),
-                                   _mark(wh, TRANSFORM) if mark is None else mark,
+                                   _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
                                    cutoff or just_after(run_ts))
     return _promote(wh, "stg_genre", "dim_genre", staged, run_ts, load)
 
@@ -63,7 +79,7 @@ def load_bridge(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | N
     load = load_tag("bridge", run_ts)
     staged = model.stage_bridge(wh.read("raw_movie_details"),
                                 wh.read("bridge_movie_genre", exclude_load=load),
-                                _mark(wh, TRANSFORM) if mark is None else mark,
+                                _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
                                 cutoff or just_after(run_ts))
     return _promote(wh, "stg_bridge_movie_genre", "bridge_movie_genre", staged, run_ts, load)
 
@@ -73,7 +89,7 @@ def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
     """Append one fact per title, day and movie id; unreadable dates are quarantined.
     Must follow ``load_dim_movie`` of the same run."""
     load = load_tag("fact", run_ts)
-    mark = _mark(wh, TRANSFORM) if mark is None else mark
+    mark = _mark(wh, TRANSFORM, run_ts) if mark is None else mark
     cutoff = cutoff or just_after(run_ts)
     raw = wh.read("raw_movie")
     rows = model.loadable_rows(raw, mark, cutoff)
@@ -91,7 +107,7 @@ def run_transform(wh: Warehouse, run_ts: datetime, dedupe: bool = True) -> DataF
     """Refresh the star schema from new raw rows - movie, genre, bridge, fact - then
     advance the transform watermark. Returns (table_name, n_rows) appended."""
     cutoff = just_after(run_ts)
-    mark = _mark(wh, TRANSFORM)
+    mark = _mark(wh, TRANSFORM, run_ts)
     counts = [
         ("dim_movie", load_dim_movie(wh, run_ts, dedupe, mark, cutoff).count()),
         ("dim_genre", load_dim_genre(wh, run_ts, mark, cutoff).count()),
