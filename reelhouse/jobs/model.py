@@ -13,7 +13,7 @@ from reelhouse.operators.filters import current_mark
 from reelhouse.operators.sketches import quantiles
 from reelhouse.plans import loads, model, reports
 from reelhouse.session import new_work_folder
-from reelhouse.sources.tables import Inputs, conform
+from reelhouse.sources.tables import Inputs, conform, empty_frame
 from reelhouse.sources.warehouse import Warehouse
 from reelhouse.sources import snapshots
 
@@ -25,7 +25,7 @@ def star_model(spark: SparkSession, folder: str, run_ts=RUN_TS) -> model.StarMod
     inp = Inputs(spark, folder)
 
     def empty(name):
-        return spark.createDataFrame([], schemas.WAREHOUSE[name])
+        return empty_frame(spark, schemas.WAREHOUSE[name])
 
     return model.transform_model(
         raw_movie=inp.watch_log(), raw_details=inp.detail_rows(),

@@ -107,10 +107,10 @@ def failed_genre_calls(genre_lists: DataFrame) -> DataFrame:
 
 def latest_genre_names(genre_lists: DataFrame) -> DataFrame:
     """(id_genre, genre) named by the status-200 call with the greatest ``fetched_at``
-    (ties to the greater ``fetch_id``). NULL names are dropped; distinct pairs."""
+    (ties to the greater ``fetch_id``). NULL names are dropped; a name listed twice
+    appears twice, so callers de-duplicate their final result."""
     calls = genre_list_calls(genre_lists).where(F.col("status_code") == 200)
     latest = calls.agg(F.max_by("genres", F.struct("fetched_at", "fetch_id")).alias("genres"))
     return (latest.select(F.explode("genres").alias("g"))
             .select(F.col("g.id").alias("id_genre"), F.col("g.name").alias("genre"))
-            .where(F.col("id_genre").isNotNull() & F.col("genre").isNotNull())
-            .distinct())
+            .where(F.col("id_genre").isNotNull() & F.col("genre").isNotNull()))

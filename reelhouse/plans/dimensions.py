@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import parse_release_date
 from reelhouse.operators.catalogue import genre_list_calls, latest_genre_names
-from reelhouse.operators.sizing import broadcast_if_small
 
 
 def genre_name_events(genre_lists: DataFrame) -> DataFrame:
@@ -78,9 +77,8 @@ def vote_profile_by_genre(known_movies: DataFrame, known_links: DataFrame,
     """Per genre name: linked movies, their mean vote average and total votes, taking each
     movie's newest dimension row."""
     movies = latest_per_movie(known_movies.where(F.col("id_movie").isNotNull()))
-    names = broadcast_if_small(latest_genre_names(genre_lists))
-    pairs = (known_links.select("id_movie", "id_genre").distinct()
-             .join(names, "id_genre").select("id_movie", "genre").distinct())
+    names = latest_genre_names(genre_lists)
+    pairs = known_links.select("id_movie", "id_genre").join(names, "id_genre").select("id_movie", "genre").distinct()
     return (pairs.join(movies, "id_movie").groupBy("genre")
             .agg(F.count(F.lit(1)).alias("n_movies"), F.avg("vote_average").alias("avg_vote"),
                  F.sum("vote_count").alias("total_votes")))

@@ -26,7 +26,7 @@ def pending_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame,
     Titles compare exactly; dimension titles with a NULL id count as known, so a failed
     lookup is not retried by this path. Repeated rows are kept."""
     rows = since_watermark(raw_movie, current_mark(marks, INGEST), cutoff).where(is_loadable_title("title"))
-    known = dim_movie.where(F.col("title").isNotNull()).select("title").distinct()
+    known = dim_movie.where(F.col("title").isNotNull()).select("title")
     return rows.join(known, "title", "left_anti").select("title", "date")
 
 

@@ -59,9 +59,10 @@ def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True,
     ``dedupe=False`` keeps the old loader's behaviour of re-inserting known
     (title, id) rows, such as unmatched titles, on every load."""
     load = load_tag("dim_movie", run_ts)
-    staged = model.stage_dim_movie(
-        wh.read("raw_movie"), wh.read("raw_movie_details"), wh.read("dim_movie", exclude_load=load),
-        _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff or just_after(run_ts), dedupe=dedupe)
+    pairs = model.export_pairs(wh.read("raw_movie"), _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
+                               cutoff or just_after(run_ts))
+    staged = model.stage_dim_movie(pairs, wh.read("raw_movie_details"),
+                                   wh.read("dim_movie", exclude_load=load), dedupe=dedupe)
     return _promote(wh, "stg_movie", "dim_movie", staged, run_ts, load)
 
 
@@ -95,7 +96,7 @@ def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
     rows = model.loadable_rows(raw, mark, cutoff)
     wh.append("quarantine_streaming", model.quarantine_rows(rows), load)
     target = wh.read("fct_streaming", exclude_load=load) if dedupe else None
-    staged = model.stage_fact(raw, wh.read("dim_movie"), target, mark, cutoff)
+    staged = model.stage_fact(model.export_pairs(raw, mark, cutoff), wh.read("dim_movie"), target)
     wh.overwrite("stg_streaming", model.stamp(staged.drop("fct_streaming_id"), run_ts))
     facts = (wh.read("stg_streaming").select("title", "streaming_date", "id_movie").distinct()
              .withColumn("fct_streaming_id", fact_key("title", "streaming_date")))

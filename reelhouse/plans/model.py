@@ -24,13 +24,13 @@ from reelhouse.functions.dates import parse_release_date, parse_view_date
 from reelhouse.functions.keys import fact_key
 from reelhouse.functions.text import is_loadable_title
 from reelhouse.operators.filters import since_watermark
-from reelhouse.operators.sizing import broadcast_if_small
 from reelhouse.sources.tables import conform
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``left`` whose ``cols`` match no row of ``right``, NULL equal to NULL."""
-    r = right.select([F.col(c).alias(f"__r_{c}") for c in cols]).distinct()
+    """Rows of ``left`` whose ``cols`` match no row of ``right``, NULL equal to NULL.
+    An anti join never repeats rows, so the right side is not de-duplicated first."""
+    r = right.select([F.col(c).alias(f"__r_{c}") for c in cols])
     cond = None
     for c in cols:
         eq = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
@@ -47,19 +47,29 @@ def detail_movies(raw_details: DataFrame) -> DataFrame:
         "vote_average", "vote_count").distinct()
 
 
-def stage_dim_movie(raw_movie: DataFrame, raw_details: DataFrame, dim_movie: DataFrame,
-                    mark: Column, cutoff=None, dedupe: bool = True) -> DataFrame:
+def export_pairs(raw_movie: DataFrame, mark: Column | None, cutoff=None) -> DataFrame:
+    """Distinct (title, date) text of the export rows a load considers: stamped at or
+    after the mark (every row when ``mark`` is None), loadable title.
+
+    The movie and fact loads both start from this relation. Its aggregate combines
+    map-side, so a title watched on every day of the year crosses the shuffle as one row
+    per distinct date text, however many rows the export holds for it."""
+    rows = raw_movie if mark is None else since_watermark(raw_movie, mark, cutoff)
+    return rows.where(is_loadable_title("title")).select("title", "date").distinct()
+
+
+def stage_dim_movie(pairs: DataFrame, raw_details: DataFrame, dim_movie: DataFrame,
+                    dedupe: bool = True) -> DataFrame:
     """Movie rows for newly watched titles.
 
-    New titles: export rows stamped at or after the mark, loadable. Each is matched to
-    ALL detail rows (any load time) whose catalogue title equals it exactly; no match
-    gives NULL details. Drops rows whose non-NULL id is already in the dimension and, with
+    ``pairs`` are the new export pairs (``export_pairs``). Each title is matched to ALL
+    detail rows (any load time) whose catalogue title equals it exactly; no match gives
+    NULL details. Drops rows whose non-NULL id is already in the dimension and, with
     ``dedupe``, rows whose (title, id_movie) already is, NULL equal to NULL.
     """
-    titles = (since_watermark(raw_movie, mark, cutoff)
-              .where(is_loadable_title("title")).select("title").distinct())
+    titles = pairs.groupBy("title").agg(F.count(F.lit(1)).alias("n_dates")).select("title")
     staged = titles.join(detail_movies(raw_details), "title", "left")
-    known_ids = dim_movie.where(F.col("id_movie").isNotNull()).select("id_movie").distinct()
+    known_ids = dim_movie.where(F.col("id_movie").isNotNull()).select("id_movie")
     staged = staged.join(known_ids, "id_movie", "left_anti")
     if dedupe:
         staged = _null_safe_anti(staged, dim_movie, ["title", "id_movie"])
@@ -75,7 +85,7 @@ def stage_dim_genre(genre_rows: DataFrame, dim_genre: DataFrame, mark: Column,
     """
     staged = (since_watermark(genre_rows, mark, cutoff)
               .select(F.col("id").alias("id_genre"), "name").distinct())
-    known = broadcast_if_small(dim_genre.select("id_genre").distinct())
+    known = dim_genre.select("id_genre")
     return conform(staged.join(known, "id_genre", "left_anti"), schemas.GENRE_COLS)
 
 
@@ -87,7 +97,7 @@ def stage_bridge(raw_details: DataFrame, bridge: DataFrame, mark: Column, cutoff
               .where(is_loadable_title("title"))
               .select(F.col("id").alias("id_movie"), parse_genre_id("genre_ids").alias("id_genre"))
               .distinct())
-    known = bridge.select("id_movie").distinct()
+    known = bridge.select("id_movie")
     return conform(staged.join(known, "id_movie", "left_anti"), schemas.BRIDGE_COLS)
 
 
@@ -111,20 +121,17 @@ def movie_ids_by_title(dim_movie: DataFrame) -> DataFrame:
     return dim_movie.where(F.col("title").isNotNull()).select("title", "id_movie").distinct()
 
 
-def stage_fact(raw_movie: DataFrame, dim_movie: DataFrame, fact: DataFrame | None,
-               mark: Column | None, cutoff=None) -> DataFrame:
+def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -> DataFrame:
     """One fact per title, viewing day and movie id, minus viewings already in ``fact``.
 
-    Viewings are made distinct before the join, so a title watched on every day of the
-    year joins as one row per day, however many rows the export holds for it. A title
-    with several ids gives several facts with one key.
+    ``pairs`` are the new export pairs (``export_pairs``); dates are parsed once per
+    distinct text. A title with several ids gives several facts with one key.
     """
-    rows = loadable_rows(raw_movie, mark, cutoff)
-    viewings = rows.where(F.col("streaming_date").isNotNull()).select("title", "streaming_date").distinct()
+    viewings = (pairs.select("title", parse_view_date("date").alias("streaming_date"))
+                .where(F.col("streaming_date").isNotNull()).distinct())
     staged = viewings.join(movie_ids_by_title(dim_movie), "title", "left")
     if fact is not None:
-        staged = staged.join(fact.select("title", "streaming_date").distinct(),
-                             ["title", "streaming_date"], "left_anti")
+        staged = staged.join(fact.select("title", "streaming_date"), ["title", "streaming_date"], "left_anti")
     staged = staged.withColumn("fct_streaming_id", fact_key("title", "streaming_date"))
     return conform(staged, schemas.FACT_COLS)
 
@@ -152,11 +159,12 @@ def transform_model(raw_movie: DataFrame, raw_details: DataFrame, genre_rows: Da
                     fact: DataFrame, mark: Column, run_ts) -> StarModel:
     """The whole transform as one lazy plan: movie, genre, bridge, then fact (which sees
     this run's movie rows). Nothing is written."""
-    new_movies = stamp(stage_dim_movie(raw_movie, raw_details, dim_movie, mark), run_ts)
+    pairs = export_pairs(raw_movie, mark)
+    new_movies = stamp(stage_dim_movie(pairs, raw_details, dim_movie), run_ts)
     movies = dim_movie.unionByName(new_movies)
     new_genres = stamp(stage_dim_genre(genre_rows, dim_genre, mark), run_ts)
     new_links = stamp(stage_bridge(raw_details, bridge, mark), run_ts)
-    new_facts = stamp(stage_fact(raw_movie, movies, fact, mark), run_ts)
+    new_facts = stamp(stage_fact(pairs, movies, fact), run_ts)
     return StarModel(
         dim_movie=movies,
         dim_genre=dim_genre.unionByName(new_genres),
@@ -180,7 +188,7 @@ def serving_view(fact: DataFrame, dim_movie: DataFrame, bridge: DataFrame,
     """
     movies = dim_movie.where(F.col("id_movie").isNotNull()).select(
         "id_movie", "release_date", "vote_average", "vote_count")
-    names = broadcast_if_small(dim_genre.select("id_genre", F.col("name").alias("genre")))
+    names = dim_genre.select("id_genre", F.col("name").alias("genre"))
     links = (bridge.where(F.col("id_movie").isNotNull()).select("id_movie", "id_genre")
              .join(names, "id_genre", "left").select("id_movie", "genre"))
     per_movie = movies.join(links, "id_movie", "full_outer")

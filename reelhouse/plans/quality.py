@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import parse_view_day, utc_day
 from reelhouse.functions.text import is_limited_series, normal_title
 from reelhouse.operators.catalogue import genre_list_calls
-from reelhouse.operators.sizing import broadcast_if_small
 
 
 def quarantine_bad_rows(watch_log: DataFrame) -> DataFrame:
@@ -69,10 +68,9 @@ def orphan_bridge_rows(known_links: DataFrame, known_movies: DataFrame,
                        genre_lists: DataFrame) -> DataFrame:
     """Bridge rows pointing at a movie the dimension lacks ('no_movie') or at a genre no
     successful genre list names ('no_genre'); repeats kept."""
-    named = broadcast_if_small(
-        genre_list_calls(genre_lists).where("ok")
-        .select(F.explode("genres.id").alias("id_genre")).where(F.col("id_genre").isNotNull())
-        .distinct().withColumn("named", F.lit(True)))
+    named = (genre_list_calls(genre_lists).where("ok")
+             .select(F.explode("genres.id").alias("id_genre")).where(F.col("id_genre").isNotNull())
+             .distinct().withColumn("named", F.lit(True)))
     movies = (known_movies.where(F.col("id_movie").isNotNull()).select("id_movie").distinct()
               .withColumn("has_movie", F.lit(True)))
     joined = (known_links.select("id_movie", "id_genre")

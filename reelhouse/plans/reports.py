@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import month_start, week_start
 from reelhouse.functions.text import episode_season, episode_show, title_tokens
 from reelhouse.operators.catalogue import latest_genre_names
-from reelhouse.operators.sizing import broadcast_if_small
 from reelhouse.operators.viewings import distinct_viewings, title_day_counts
 
 # ---------------------------------------------------------------------------------------
@@ -27,11 +26,9 @@ def genre_viewings(fact: DataFrame, bridge: DataFrame, dim_genre: DataFrame) ->
     Equal to projecting the serving view on those columns: the movie dimension only
     repeats view rows (the bridge joins on the fact's own id), so it is not joined here.
     """
-    names = broadcast_if_small(dim_genre.where(F.col("name").isNotNull())
-                               .select("id_genre", F.col("name").alias("genre")).distinct())
+    names = dim_genre.where(F.col("name").isNotNull()).select("id_genre", F.col("name").alias("genre"))
     links = (bridge.where(F.col("id_movie").isNotNull() & F.col("id_genre").isNotNull())
-             .select("id_movie", "id_genre").distinct()
-             .join(names, "id_genre").select("id_movie", "genre").distinct())
+             .select("id_movie", "id_genre").join(names, "id_genre").select("id_movie", "genre"))
     return (fact.where(F.col("id_movie").isNotNull()).select("title", "streaming_date", "id_movie")
             .join(links, "id_movie").select("genre", "title", "streaming_date").distinct())
 
@@ -168,10 +165,8 @@ def title_genres(known_movies: DataFrame, known_links: DataFrame, genre_lists: D
     """Distinct (title, genre): names from the latest successful genre list of the ids the
     bridge gives to any movie id the dimension gives the title. Unnamed ids are ignored."""
     ids = (known_movies.where(F.col("id_movie").isNotNull() & F.col("title").isNotNull())
-           .select("title", "id_movie").distinct())
-    names = broadcast_if_small(latest_genre_names(genre_lists))
-    links = (known_links.select("id_movie", "id_genre").distinct()
-             .join(names, "id_genre").select("id_movie", "genre").distinct())
+           .select("title", "id_movie"))
+    links = known_links.select("id_movie", "id_genre").join(latest_genre_names(genre_lists), "id_genre")
     return ids.join(links, "id_movie").select("title", "genre").distinct()
 
 
@@ -188,7 +183,7 @@ def monthly_genre_share(watch_log, known_movies, known_links, genre_lists) -> Da
     genres = title_genres(known_movies, known_links, genre_lists)
     per_genre = (monthly.join(genres, "title").groupBy("month", "genre")
                  .agg(F.sum("n").alias("n_views")))
-    with_any = (monthly.join(genres.select("title").distinct(), "title", "left_semi")
+    with_any = (monthly.join(genres.select("title"), "title", "left_semi")
                 .groupBy("month").agg(F.sum("n").alias("n_month")))
     return (per_genre.join(with_any, "month")
             .select("month", "genre", "n_views", (F.col("n_views") / F.col("n_month")).alias("share")))

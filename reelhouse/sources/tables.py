@@ -19,6 +19,13 @@ INPUT_SCHEMAS = {
 }
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame the optimizer knows is empty, so joins and unions with it
+    simplify away (a filter on ``false`` becomes an empty local relation)."""
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).where(F.lit(False))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to the declared types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -34,13 +41,17 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        schema = INPUT_SCHEMAS[name]
-        return conform(self.spark.read.parquet(self.path(name)), schema)
+        """The table read with its declared schema (no footer sampling), once per folder."""
+        if name not in self._tables:
+            schema = INPUT_SCHEMAS[name]
+            self._tables[name] = self.spark.read.schema(schema).parquet(self.path(name))
+        return self._tables[name]
 
     def watch_log(self) -> DataFrame:
         return self.table("watch_log")

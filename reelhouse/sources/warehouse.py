@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.sources.tables import conform
+from reelhouse.sources.tables import conform, empty_frame
 
 LOAD_COLUMN = "load_id"
 
@@ -53,7 +53,7 @@ class Warehouse:
         return schemas.WAREHOUSE[table]
 
     def empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema(table))
+        return empty_frame(self.spark, self.schema(table))
 
     def _base(self, table: str) -> DataFrame | None:
         src = self.base.get(table)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from reelhouse import schemas
 from reelhouse.functions.dates import parse_view_day, week_start
 from reelhouse.functions.text import is_loadable_title
+from reelhouse.sources.tables import empty_frame
 from reelhouse.sources.warehouse import path_exists
 
 DRAIN = {"availableNow": True}
@@ -66,7 +67,7 @@ def read_counts(spark: SparkSession, path: str, key: str, key_type: T.DataType)
     """The latest version of a count table: (key, n_views)."""
     schema = _count_schema(key, key_type)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).drop("v")
+        return empty_frame(spark, schema).drop("v")
     table = spark.read.schema(schema).parquet(path)
     latest = table.agg(F.max("v")).scalar()
     return table.where(F.col("v") == latest).drop("v")
@@ -82,7 +83,7 @@ def count_upserter(path: str, key: str, key_type: T.DataType) -> Callable[[DataF
             table = spark.read.schema(schema).parquet(path).where(F.col("v") < batch_id)
             previous = table.where(F.col("v") == table.agg(F.max("v")).scalar()).select(key, "n_views")
         else:
-            previous = spark.createDataFrame([], schema).select(key, "n_views")
+            previous = empty_frame(spark, schema).select(key, "n_views")
         merged = (previous.join(inc, key, "full_outer")
                   .select(key, (F.coalesce("n_views", F.lit(0)) + F.coalesce("inc", F.lit(0))).alias("n_views"),
                           F.lit(batch_id).cast("long").alias("v")))
@@ -111,7 +112,7 @@ def stream_genre_counts(batches: DataFrame, title_genres: DataFrame, out: str, c
 def _emitted_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     if not path_exists(spark, path):
-        return spark.createDataFrame([], with_batch)
+        return empty_frame(spark, with_batch)
     return spark.read.schema(with_batch).parquet(path).where(F.col("batch_id") < batch_id)
 
 
@@ -137,7 +138,7 @@ def stream_dedup_viewings(batches: DataFrame, out: str, checkpoint: str, trigger
 def read_emitted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row an emission table holds, over all micro-batches."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
