@@ -79,6 +79,11 @@ def resolvable_null_movies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.resolvable_null_movies(inp.known_movies(), inp.title_lookups())
 
 
+def lookup_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return reports.lookup_retry_queue(inp.known_movies(), inp.title_lookups())
+
+
 def _rewrite_in_place(spark: SparkSession, path: str, table: str, merged: DataFrame) -> DataFrame:
     """Replace a table with a result computed from it: the result is checkpointed to the
     shared checkpoint folder first, so the overwrite never reads the files it deletes."""

@@ -30,6 +30,10 @@ def viewing_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return reports.viewing_streaks(Inputs(spark, folder).watch_log())
 
 
+def rewatch_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rewatch_gaps(Inputs(spark, folder).watch_log())
+
+
 def series_views_by_show(spark: SparkSession, folder: str) -> DataFrame:
     return reports.series_views_by_show(Inputs(spark, folder).watch_log())
 

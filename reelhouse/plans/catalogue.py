@@ -53,3 +53,26 @@ def resolvable_null_movies(known_movies: DataFrame, title_lookups: DataFrame) ->
     return (picked.where(F.col("pick").isNotNull())
             .select("title", "lookup_id", F.col("pick.id").alias("picked_id"),
                     F.size("pick.genre_ids").cast("int").alias("n_genres")))
+
+
+# Statuses worth retrying: rate limiting and server errors; NULL (no answer) as well.
+RETRYABLE = (429, 500, 502, 503, 504)
+
+
+def lookup_retry_queue(known_movies: DataFrame, title_lookups: DataFrame, backoff_hours: int = 24) -> DataFrame:
+    """Titles stuck in the movie dimension without an id whose latest search call failed
+    with a retryable status (or got no answer): the title, the failed call's status and
+    time, the number of calls so far and when a retry is due (``backoff_hours`` later)."""
+    stuck = (known_movies.where(F.col("title").isNotNull()).groupBy("title")
+             .agg(F.max(F.col("id_movie").isNotNull()).alias("has_id"))
+             .where(~F.col("has_id")).select(F.col("title").alias("query_title")))
+    calls = title_lookups.join(stuck, "query_title", "left_semi")
+    latest = calls.groupBy("query_title").agg(
+        F.max_by(F.struct("status_code", "fetched_at", "lookup_id"), F.struct("fetched_at", "lookup_id")).alias("last"),
+        F.count(F.lit(1)).alias("n_calls"))
+    status = F.col("last.status_code")
+    retry = status.isNull() | status.isin(*RETRYABLE)
+    return (latest.where(retry)
+            .select(F.col("query_title").alias("title"), status.alias("status_code"),
+                    F.col("last.fetched_at").alias("failed_at"), "n_calls",
+                    (F.col("last.fetched_at") + F.make_interval(hours=F.lit(backoff_hours))).alias("retry_after")))

@@ -129,6 +129,20 @@ def top_titles_per_month(watch_log: DataFrame, k: int = 5) -> DataFrame:
             .where(F.col("rank") <= k).select("month", "rank", "title", "n_days"))
 
 
+def rewatch_gaps(watch_log: DataFrame) -> DataFrame:
+    """Per title watched on at least two days: the number of returns and the smallest,
+    largest and mean gap in days between consecutive viewing days.
+
+    The window runs per title over its distinct viewing days, a set bounded by the
+    calendar, so even the most watched title is one small window partition."""
+    days = distinct_viewings(watch_log)
+    prev = F.lag("day").over(Window.partitionBy("title").orderBy("day"))
+    gaps = days.withColumn("gap", F.date_diff("day", prev)).where(F.col("gap").isNotNull())
+    return gaps.groupBy("title").agg(
+        F.count(F.lit(1)).alias("n_returns"), F.min("gap").cast("int").alias("min_gap_days"),
+        F.max("gap").cast("int").alias("max_gap_days"), F.avg("gap").alias("avg_gap_days"))
+
+
 # ---------------------------------------------------------------------------------------
 # Catalogue coverage, over the export and the dimension state.
 
