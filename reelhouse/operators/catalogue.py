@@ -22,6 +22,14 @@ def usable_lookups(lookups: DataFrame) -> DataFrame:
     return parsed_lookups(lookups).where("usable").drop("usable")
 
 
+def split_failed_lookups(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable, failed) calls: a non-200 or missing status, or a body that does not parse
+    to a results array, sends the call to ``failed``; the rest carry ``results``."""
+    parsed = parsed_lookups(lookups)
+    return (parsed.where("usable").drop("usable"),
+            parsed.where(~F.col("usable")).drop("usable", "results"))
+
+
 def latest_usable_response(lookups: DataFrame, titles: DataFrame | None = None) -> DataFrame:
     """Per searched title, the usable response with the latest ``fetched_at`` (ties to the
     greater ``lookup_id``): (title, lookup_id, fetched_at, results).
@@ -40,7 +48,7 @@ def latest_usable_response(lookups: DataFrame, titles: DataFrame | None = None)
     return best.select("title", "r.lookup_id", "r.fetched_at", "r.results")
 
 
-def detail_rows_from_pick(picked: DataFrame, run_ts) -> DataFrame:
+def explode_genres(picked: DataFrame, run_ts) -> DataFrame:
     """Raw detail rows of picked candidates: one row per genre id of the pick, the id
     written as decimal text. A pick with no genres gives no rows."""
     fields = [n for n, _ in schemas.CANDIDATE_FIELDS]
@@ -59,7 +67,7 @@ def enrich_titles(titles: DataFrame, lookups: DataFrame, run_ts) -> DataFrame:
     titles = titles.select("title").distinct()
     best = latest_usable_response(lookups, titles)
     picked = best.select("title", pick_last_voted("results").alias("pick")).where(F.col("pick").isNotNull())
-    return detail_rows_from_pick(picked, run_ts)
+    return explode_genres(picked, run_ts)
 
 
 def failed_lookups(titles: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _naive_utc(ts: datetime) -> datetime:
     return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
 
 
-def _promote(wh: Warehouse, staging: str, target: str, staged: DataFrame, run_ts: datetime,
+def promote_staging(wh: Warehouse, staging: str, target: str, staged: DataFrame, run_ts: datetime,
              load: str) -> DataFrame:
     """Overwrite the staging table, then append its distinct rows to the target."""
     wh.overwrite(staging, model.stamp(staged, run_ts))
@@ -63,7 +63,7 @@ def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True,
                                cutoff or just_after(run_ts))
     staged = model.stage_dim_movie(pairs, wh.read("raw_movie_details"),
                                    wh.read("dim_movie", exclude_load=load), dedupe=dedupe)
-    return _promote(wh, "stg_movie", "dim_movie", staged, run_ts, load)
+    return promote_staging(wh, "stg_movie", "dim_movie", staged, run_ts, load)
 
 
 def load_dim_genre(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def load_dim_genre(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime
     staged = model.stage_dim_genre(wh.read("raw_genre_details"), wh.read("dim_genre", exclude_load=load),
                                    _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
                                    cutoff or just_after(run_ts))
-    return _promote(wh, "stg_genre", "dim_genre", staged, run_ts, load)
+    return promote_staging(wh, "stg_genre", "dim_genre", staged, run_ts, load)
 
 
 def load_bridge(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def load_bridge(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | N
                                 wh.read("bridge_movie_genre", exclude_load=load),
                                 _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
                                 cutoff or just_after(run_ts))
-    return _promote(wh, "stg_bridge_movie_genre", "bridge_movie_genre", staged, run_ts, load)
+    return promote_staging(wh, "stg_bridge_movie_genre", "bridge_movie_genre", staged, run_ts, load)
 
 
 def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,

@@ -23,21 +23,11 @@ from reelhouse.functions.catalogue import parse_genre_id
 from reelhouse.functions.dates import parse_release_date, parse_view_date
 from reelhouse.functions.keys import fact_key
 from reelhouse.functions.text import is_loadable_title
+from reelhouse.operators import joins
 from reelhouse.operators.filters import since_watermark
 from reelhouse.sources.tables import conform
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``left`` whose ``cols`` match no row of ``right``, NULL equal to NULL.
-    An anti join never repeats rows, so the right side is not de-duplicated first."""
-    r = right.select([F.col(c).alias(f"__r_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        eq = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
-        cond = eq if cond is None else cond & eq
-    return left.join(r, cond, "left_anti")
-
-
 def detail_movies(raw_details: DataFrame) -> DataFrame:
     """Distinct movie snapshots of the detail rows: (id_movie, title, release_date,
     vote_average, vote_count), title being the catalogue's."""
@@ -68,11 +58,9 @@ def stage_dim_movie(pairs: DataFrame, raw_details: DataFrame, dim_movie: DataFra
     ``dedupe``, rows whose (title, id_movie) already is, NULL equal to NULL.
     """
     titles = pairs.groupBy("title").agg(F.count(F.lit(1)).alias("n_dates")).select("title")
-    staged = titles.join(detail_movies(raw_details), "title", "left")
-    known_ids = dim_movie.where(F.col("id_movie").isNotNull()).select("id_movie")
-    staged = staged.join(known_ids, "id_movie", "left_anti")
+    staged = joins.new_movies(joins.attach_details(titles, detail_movies(raw_details)), dim_movie)
     if dedupe:
-        staged = _null_safe_anti(staged, dim_movie, ["title", "id_movie"])
+        staged = joins.anti_join_null_safe(staged, dim_movie, ["title", "id_movie"])
     return conform(staged, schemas.MOVIE_COLS)
 
 
@@ -85,8 +73,7 @@ def stage_dim_genre(genre_rows: DataFrame, dim_genre: DataFrame, mark: Column,
     """
     staged = (since_watermark(genre_rows, mark, cutoff)
               .select(F.col("id").alias("id_genre"), "name").distinct())
-    known = dim_genre.select("id_genre")
-    return conform(staged.join(known, "id_genre", "left_anti"), schemas.GENRE_COLS)
+    return conform(joins.new_genres(staged, dim_genre), schemas.GENRE_COLS)
 
 
 def stage_bridge(raw_details: DataFrame, bridge: DataFrame, mark: Column, cutoff=None) -> DataFrame:
@@ -97,8 +84,7 @@ def stage_bridge(raw_details: DataFrame, bridge: DataFrame, mark: Column, cutoff
               .where(is_loadable_title("title"))
               .select(F.col("id").alias("id_movie"), parse_genre_id("genre_ids").alias("id_genre"))
               .distinct())
-    known = bridge.select("id_movie")
-    return conform(staged.join(known, "id_movie", "left_anti"), schemas.BRIDGE_COLS)
+    return conform(joins.new_bridge_rows(staged, bridge), schemas.BRIDGE_COLS)
 
 
 def loadable_rows(raw_movie: DataFrame, mark: Column | None, cutoff=None) -> DataFrame:
@@ -116,11 +102,6 @@ def quarantine_rows(rows: DataFrame) -> DataFrame:
             .select("title", "date", "insert_timestamp", reason.alias("reason")))
 
 
-def movie_ids_by_title(dim_movie: DataFrame) -> DataFrame:
-    """Distinct (title, id_movie) of the movie dimension, NULL ids included."""
-    return dim_movie.where(F.col("title").isNotNull()).select("title", "id_movie").distinct()
-
-
 def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -> DataFrame:
     """One fact per title, viewing day and movie id, minus viewings already in ``fact``.
 
@@ -129,7 +110,7 @@ def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -
     """
     viewings = (pairs.select("title", parse_view_date("date").alias("streaming_date"))
                 .where(F.col("streaming_date").isNotNull()).distinct())
-    staged = viewings.join(movie_ids_by_title(dim_movie), "title", "left")
+    staged = joins.resolve_movie_id(viewings, dim_movie)
     if fact is not None:
         staged = staged.join(fact.select("title", "streaming_date"), ["title", "streaming_date"], "left_anti")
     staged = staged.withColumn("fct_streaming_id", fact_key("title", "streaming_date"))

@@ -103,6 +103,19 @@ class Warehouse:
         """Replace a (staging) table with ``df``."""
         conform(df, self.schema(table)).write.mode("overwrite").parquet(self.path(table))
 
+    def init(self, seed_ts: datetime, flows: tuple[str, ...] = ("ingest", "transform")) -> None:
+        """Create every table that does not exist yet (empty, typed) and seed the flows'
+        watermarks at ``seed_ts`` when the control table holds none. Safe to repeat."""
+        for table, schema in schemas.WAREHOUSE.items():
+            if table in self.base or path_exists(self.spark, self.path(table)):
+                continue
+            self.empty(table).write.mode("errorifexists").parquet(f"{self.path(table)}/{LOAD_COLUMN}=init")
+        seeded = self.marks().where(F.col("flow_name").isin(*flows)).limit(1).count()
+        if not seeded:
+            rows = [(flow, seed_ts, seed_ts) for flow in flows]
+            self.append("cfg_flow_manager", self.spark.createDataFrame(rows, schemas.FLOW_MARKS),
+                        load_tag("seed", seed_ts))
+
     # -- watermarks --------------------------------------------------------------------
 
     def marks(self) -> DataFrame:
