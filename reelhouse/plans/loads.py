@@ -95,7 +95,7 @@ def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
     raw = wh.read("raw_movie")
     rows = model.loadable_rows(raw, mark, cutoff)
     wh.append("quarantine_streaming", model.quarantine_rows(rows), load)
-    target = wh.read("fct_streaming", exclude_load=load) if dedupe else None
+    target = wh.read("fct_streaming", exclude_load=load, with_partition=True) if dedupe else None
     staged = model.stage_fact(model.export_pairs(raw, mark, cutoff), wh.read("dim_movie"), target)
     wh.overwrite("stg_streaming", model.stamp(staged.drop("fct_streaming_id"), run_ts))
     facts = (wh.read("stg_streaming").select("title", "streaming_date", "id_movie").distinct()

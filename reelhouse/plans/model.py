@@ -102,6 +102,18 @@ def quarantine_rows(rows: DataFrame) -> DataFrame:
             .select("title", "date", "insert_timestamp", reason.alias("reason")))
 
 
+def facts_in_months_of(fact: DataFrame, viewings: DataFrame) -> DataFrame:
+    """The facts of the months the new viewings fall in.
+
+    When the fact table carries its ``streaming_month`` partition column, the semi join
+    with the (few) months of the new viewings lets Spark prune the fact folders of every
+    other month at run time, so a load reads a window of months, not the whole history."""
+    if "streaming_month" not in fact.columns:
+        return fact
+    months = viewings.select(F.trunc(F.col("streaming_date").cast("date"), "month").alias("streaming_month")).distinct()
+    return fact.join(months, "streaming_month", "left_semi")
+
+
 def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -> DataFrame:
     """One fact per title, viewing day and movie id, minus viewings already in ``fact``.
 
@@ -112,7 +124,8 @@ def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -
                 .where(F.col("streaming_date").isNotNull()).distinct())
     staged = joins.resolve_movie_id(viewings, dim_movie)
     if fact is not None:
-        staged = staged.join(fact.select("title", "streaming_date"), ["title", "streaming_date"], "left_anti")
+        staged = staged.join(facts_in_months_of(fact, viewings).select("title", "streaming_date"),
+                             ["title", "streaming_date"], "left_anti")
     staged = staged.withColumn("fct_streaming_id", fact_key("title", "streaming_date"))
     return conform(staged, schemas.FACT_COLS)
 

@@ -84,6 +84,10 @@ WAREHOUSE = {
     "failed_lookups": struct(("title", S), ("reason", S), ("n_calls", L), ("insert_timestamp", TS)),
 }
 
+# Tables stored with a partition column derived from their rows: facts by viewing month,
+# so that a load reads only the months its new viewings touch.
+PARTITIONED = {"fct_streaming": ("streaming_month", DATE, "streaming_date")}
+
 SERVING_VIEW = struct(("fct_streaming_id", L), ("streaming_date", NTZ), ("title", S),
                       ("release_date", NTZ), ("vote_average", D), ("vote_count", L),
                       ("genre", S), ("flag_movie_detail", B))

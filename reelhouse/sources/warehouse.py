@@ -62,25 +62,40 @@ class Warehouse:
         df = src if isinstance(src, DataFrame) else self.spark.read.parquet(src)
         return conform(df, self.schema(table))
 
-    def own(self, table: str, exclude_load: str | None = None) -> DataFrame | None:
-        """Rows this warehouse wrote to ``table`` (None when it wrote none)."""
+    def _out_schema(self, table: str, with_partition: bool) -> T.StructType:
+        schema = self.schema(table)
+        if with_partition and table in schemas.PARTITIONED:
+            name, dtype, _ = schemas.PARTITIONED[table]
+            schema = T.StructType(schema.fields + [T.StructField(name, dtype)])
+        return schema
+
+    def own(self, table: str, exclude_load: str | None = None,
+            with_partition: bool = False) -> DataFrame | None:
+        """Rows this warehouse wrote to ``table`` (None when it wrote none). With
+        ``with_partition``, a partitioned table keeps its partition column, so filters and
+        semi joins on it prune folders."""
         path = self.path(table)
         if not path_exists(self.spark, path):
             return None
-        schema = self.schema(table)
+        schema = self._out_schema(table, with_partition)
         if path_exists(self.spark, f"{path}/_SUCCESS"):  # an overwritten (staging) table
             return conform(self.spark.read.schema(schema).parquet(path), schema)
-        with_load = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
+        full = self._out_schema(table, True)
+        with_load = T.StructType(full.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
         df = self.spark.read.schema(with_load).option("basePath", path).parquet(path)
         if exclude_load is not None:
             df = df.where(F.col(LOAD_COLUMN) != exclude_load)
         return conform(df, schema)
 
-    def read(self, table: str, exclude_load: str | None = None) -> DataFrame:
+    def read(self, table: str, exclude_load: str | None = None, with_partition: bool = False) -> DataFrame:
         """All rows of ``table``: base rows plus own rows (minus one load if asked)."""
-        parts = [p for p in (self._base(table), self.own(table, exclude_load)) if p is not None]
+        base = self._base(table)
+        if base is not None and with_partition and table in schemas.PARTITIONED:
+            name, _, source = schemas.PARTITIONED[table]
+            base = base.withColumn(name, F.trunc(F.col(source).cast("date"), "month"))
+        parts = [p for p in (base, self.own(table, exclude_load, with_partition)) if p is not None]
         if not parts:
-            return self.empty(table)
+            return empty_frame(self.spark, self._out_schema(table, with_partition))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -92,12 +107,19 @@ class Warehouse:
         if not path_exists(self.spark, path):
             return self.empty(table)
         schema = self.schema(table)
-        return conform(self.spark.read.schema(schema).parquet(path), schema)
+        full = self._out_schema(table, True)
+        return conform(self.spark.read.schema(full).option("basePath", path).parquet(path), schema)
 
     def append(self, table: str, df: DataFrame, load: str) -> None:
-        """Append ``df`` as load ``load``; writing the same load again replaces it."""
+        """Append ``df`` as load ``load``; writing the same load again replaces it.
+        Partitioned tables are split by their partition column inside the load folder."""
         out = conform(df, self.schema(table))
-        out.write.mode("overwrite").parquet(f"{self.path(table)}/{LOAD_COLUMN}={load}")
+        writer = out.write.mode("overwrite")
+        if table in schemas.PARTITIONED:
+            name, _, source = schemas.PARTITIONED[table]
+            out = out.withColumn(name, F.trunc(F.col(source).cast("date"), "month"))
+            writer = out.write.mode("overwrite").partitionBy(name)
+        writer.parquet(f"{self.path(table)}/{LOAD_COLUMN}={load}")
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a (staging) table with ``df``."""
@@ -109,7 +131,7 @@ class Warehouse:
         for table, schema in schemas.WAREHOUSE.items():
             if table in self.base or path_exists(self.spark, self.path(table)):
                 continue
-            self.empty(table).write.mode("errorifexists").parquet(f"{self.path(table)}/{LOAD_COLUMN}=init")
+            self.append(table, self.empty(table), "init")
         seeded = self.marks().where(F.col("flow_name").isin(*flows)).limit(1).count()
         if not seeded:
             rows = [(flow, seed_ts, seed_ts) for flow in flows]
