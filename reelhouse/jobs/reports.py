@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import week_start
 from reelhouse.jobs.settings import HEAVY_SHARE, SEARCH_TEXT, TOP_TITLES, TOP_WORDS

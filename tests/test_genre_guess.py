@@ -3,7 +3,6 @@
 import math
 import re
 
-from pyspark.sql import functions as F
 
 from reelhouse.plans.genre_guess import predict, train
 
