@@ -34,14 +34,14 @@ def _mark(wh: Warehouse, flow: str, run_ts: datetime | None = None):
 
 
 def check_run_time(wh: Warehouse, flow: str, run_ts: datetime) -> None:
-    """Reject a run time earlier than the flow's watermark (that run already finished)."""
-    mark = wh.marks().where(F.col("flow_name") == flow).agg(F.max("last_value")).first()[0]
-    if mark is not None and mark.replace(tzinfo=None) > _naive_utc(run_ts):
-        raise RuntimeError(f"{flow} is loaded up to {mark}; run time {run_ts} is already done")
-
-
-def _naive_utc(ts: datetime) -> datetime:
-    return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+    """Reject a run time earlier than the flow's watermark (that run already finished).
+    Compared in Spark, as instants, whatever the session time zone."""
+    row = (wh.marks().where(F.col("flow_name") == flow)
+           .agg(F.max("last_value").alias("mark"),
+                F.coalesce(F.max("last_value") > F.lit(run_ts).cast("timestamp"), F.lit(False)).alias("done"))
+           .first())
+    if row["done"]:
+        raise RuntimeError(f"{flow} is loaded up to {row['mark']}; run time {run_ts} is already done")
 
 
 def promote_staging(wh: Warehouse, staging: str, target: str, staged: DataFrame, run_ts: datetime,
