@@ -110,10 +110,13 @@ class Warehouse:
         full = self._out_schema(table, True)
         return conform(self.spark.read.schema(full).option("basePath", path).parquet(path), schema)
 
-    def append(self, table: str, df: DataFrame, load: str) -> None:
+    def append(self, table: str, df: DataFrame, load: str, keep: tuple[str, ...] = ()) -> None:
         """Append ``df`` as load ``load``; writing the same load again replaces it.
-        Partitioned tables are split by their partition column inside the load folder."""
-        out = conform(df, self.schema(table))
+        Partitioned tables are split by their partition column inside the load folder.
+        ``keep`` names extra lineage columns stored in the files; table reads, which use
+        the declared schema, do not see them."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        out = df.select(*cols, *[F.col(k) for k in keep])
         writer = out.write.mode("overwrite")
         if table in schemas.PARTITIONED:
             name, _, source = schemas.PARTITIONED[table]
@@ -121,6 +124,19 @@ class Warehouse:
             writer = out.write.mode("overwrite").partitionBy(name)
         writer.parquet(f"{self.path(table)}/{LOAD_COLUMN}={load}")
 
+    def lineage(self, table: str, column: str, load_prefix: str, before_load: str | None = None) -> DataFrame:
+        """Distinct values of a lineage column kept by the loads whose id starts with
+        ``load_prefix`` (and sorts before ``before_load`` when given)."""
+        path = self.path(table)
+        schema = T.StructType([T.StructField(column, T.StringType()), T.StructField(LOAD_COLUMN, T.StringType())])
+        if not path_exists(self.spark, path):
+            return empty_frame(self.spark, schema).select(column)
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        cond = F.col(LOAD_COLUMN).startswith(load_prefix) & F.col(column).isNotNull()
+        if before_load is not None:
+            cond = cond & (F.col(LOAD_COLUMN) < before_load)
+        return df.where(cond).select(column).distinct()
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a (staging) table with ``df``."""
         conform(df, self.schema(table)).write.mode("overwrite").parquet(self.path(table))

@@ -1,4 +1,11 @@
-"""Consume-once ingestion of landed CSV export files into the raw history table."""
+"""Consume-once ingestion of landed CSV export files into the raw history table.
+
+The file stream's checkpoint guarantees each file is loaded once, across runs and
+restarts. Each micro-batch stores the name of every row's source file with its rows;
+once batches are committed, the files they list are moved from the landing folder to
+the archive folder, keeping their relative paths. Files move only after their batch is
+committed, so a replayed batch always finds its files.
+"""
 
 from __future__ import annotations
 
@@ -12,60 +19,105 @@ from reelhouse import schemas
 from reelhouse.sources.landing import CSV_READ
 from reelhouse.sources.warehouse import Warehouse
 
+SOURCE_FILE = "source_file"
 
-def export_file_stream(spark: SparkSession, landing: str, archive: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed export files under ``landing`` (any depth) as a stream of (title, date).
 
-    The schema is declared and the header is checked by name. With ``archive``, files
-    are moved there once their micro-batch has committed."""
+def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed export files under ``landing`` (any depth) as a stream of (title, date)
+    with a declared schema, the header checked by name."""
     reader = (spark.readStream.schema(schemas.EXPORT).options(**CSV_READ)
               .option("multiLine", "true")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.csv(landing)
 
 
-def append_batches_to(wh: Warehouse, table: str, stream_name: str,
-                      stamp: Callable[[int], datetime]) -> Callable[[DataFrame, int], None]:
+def _load_id(stream_name: str, batch_id: int) -> str:
+    return f"{stream_name}-{batch_id:012d}"
+
+
+def archive_consumed(wh: Warehouse, table: str, stream_name: str, landing: str, archive: str,
+                     before_batch: int | None = None) -> int:
+    """Move the landed files that committed loads of ``stream_name`` read to ``archive``.
+    Only files still in the landing folder are touched; returns how many moved. The
+    names collected are those of the landing folder's current files, a bounded list."""
+    spark = wh.spark
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(landing)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return 0
+    root_path = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    present = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        p = files.next().getPath()
+        if p.getName().endswith(".csv"):
+            present.append(p.toUri().getPath())
+    if not present:
+        return 0
+    before = None if before_batch is None else _load_id(stream_name, before_batch)
+    consumed = (wh.lineage(table, SOURCE_FILE, f"{stream_name}-", before)
+                .select(F.parse_url(F.col(SOURCE_FILE), F.lit("PATH")).alias("path")))
+    landed = spark.createDataFrame([(p,) for p in present], "path string")
+    moved = 0
+    for row in landed.join(consumed, "path", "left_semi").collect():
+        src = jvm.org.apache.hadoop.fs.Path(root.toUri().getScheme() + ":" + row.path
+                                             if root.toUri().getScheme() else row.path)
+        rel = row.path[len(root_path):].lstrip("/")
+        dst = jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/{rel}")
+        fs.mkdirs(dst.getParent())
+        if fs.rename(src, dst):
+            moved += 1
+    return moved
+
+
+def append_batches_to(wh: Warehouse, table: str, stream_name: str, stamp: Callable[[int], datetime],
+                      landing: str | None = None, archive: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer appending each micro-batch to ``table``, stamped with
-    ``stamp(batch_id)``. The load id is the stream and batch id, so a replayed batch
-    replaces its own rows."""
+    ``stamp(batch_id)`` and keeping each row's source file. The load id is the stream
+    and batch id, so a replayed batch replaces its own rows. With ``archive``, files of
+    earlier (committed) batches are archived as each batch starts."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("insert_timestamp", F.lit(stamp(batch_id)).cast("timestamp"))
-        wh.append(table, rows, f"{stream_name}-{batch_id:012d}")
+        if archive:
+            archive_consumed(wh, table, stream_name, landing, archive, before_batch=batch_id)
+        rows = (batch.withColumn(SOURCE_FILE, F.input_file_name())
+                .withColumn("insert_timestamp", F.lit(stamp(batch_id)).cast("timestamp")))
+        wh.append(table, rows, _load_id(stream_name, batch_id), keep=(SOURCE_FILE,))
     return write
 
 
 def ingest_new_files(wh: Warehouse, landing: str, archive: str, checkpoint: str,
                      run_ts: datetime, stream_name: str = "history") -> None:
     """Load every export file landed since the last run into ``raw_movie``, stamped with
-    this run's ``run_ts``, then stop. Files already consumed (per the checkpoint) are
-    never read again, and consumed files move to ``archive``."""
-    stream = export_file_stream(wh.spark, landing, archive)
+    this run's ``run_ts``, then stop and archive the consumed files. Files already
+    consumed (per the checkpoint) are never read again."""
+    stream = export_file_stream(wh.spark, landing)
     query = (stream.writeStream
              .foreachBatch(append_batches_to(wh, "raw_movie", stream_name, lambda _id: run_ts))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    archive_consumed(wh, "raw_movie", stream_name, landing, archive)
 
 
 def stream_export_files(wh: Warehouse, landing: str, archive: str, checkpoint: str,
                         trigger: dict | None = None, stream_name: str = "history-live",
                         max_files_per_trigger: int | None = None):
     """Continuously load export files as they land into ``raw_movie``. Each micro-batch is
-    stamped with the time it was loaded. Returns the running query; with
-    ``trigger={"availableNow": True}`` it stops once the folder is drained."""
+    stamped with the time it was loaded; files of committed batches are archived as the
+    next batch starts. Returns the running query; with ``trigger={"availableNow": True}``
+    it stops once the folder is drained (call ``archive_consumed`` afterwards to archive
+    the last batch's files)."""
     loaded_at: dict[int, datetime] = {}
 
     def stamp(batch_id: int) -> datetime:
         return loaded_at.setdefault(batch_id, datetime.now(timezone.utc))
 
-    stream = export_file_stream(wh.spark, landing, archive, max_files_per_trigger)
+    stream = export_file_stream(wh.spark, landing, max_files_per_trigger)
     return (stream.writeStream
-            .foreachBatch(append_batches_to(wh, "raw_movie", stream_name, stamp))
+            .foreachBatch(append_batches_to(wh, "raw_movie", stream_name, stamp, landing, archive))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
