@@ -9,7 +9,7 @@ from reelhouse import schemas
 from reelhouse.functions.dates import week_start
 from reelhouse.jobs.settings import RUN_TS
 from reelhouse.operators.catalogue import genre_rows
-from reelhouse.operators.filters import current_mark
+from reelhouse.operators.filters import mark_literal
 from reelhouse.operators.sketches import quantiles
 from reelhouse.plans import loads, model, reports
 from reelhouse.session import new_work_folder
@@ -31,7 +31,7 @@ def star_model(spark: SparkSession, folder: str, run_ts=RUN_TS) -> model.StarMod
         raw_movie=inp.watch_log(), raw_details=inp.detail_rows(),
         genre_rows=genre_rows(inp.genre_lists()),
         dim_movie=inp.known_movies(), dim_genre=empty("dim_genre"), bridge=inp.known_links(),
-        fact=empty("fct_streaming"), mark=current_mark(inp.flow_marks(), loads.TRANSFORM),
+        fact=empty("fct_streaming"), mark=mark_literal(inp.flow_marks(), loads.TRANSFORM),
         run_ts=run_ts)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.keys import fact_key
 from reelhouse.operators.catalogue import genre_rows
-from reelhouse.operators.filters import current_mark
+from reelhouse.operators.filters import mark_literal
 from reelhouse.plans import model
 from reelhouse.sources.warehouse import Warehouse, just_after, load_tag
 
@@ -25,12 +25,12 @@ INGEST = "ingest"
 
 
 def _mark(wh: Warehouse, flow: str, run_ts: datetime | None = None):
-    """The flow's current watermark as a scalar subquery. With ``run_ts``, first checks
-    that the run is not already behind the watermark: repeating a finished run would
-    replace its loads with nothing."""
+    """The flow's current watermark as a literal. With ``run_ts``, first checks that the
+    run is not already behind the watermark: repeating a finished run would replace its
+    loads with nothing."""
     if run_ts is not None:
         check_run_time(wh, flow, run_ts)
-    return current_mark(wh.marks(), flow)
+    return mark_literal(wh.marks(), flow)
 
 
 def check_run_time(wh: Warehouse, flow: str, run_ts: datetime) -> None:
