@@ -63,27 +63,44 @@ def _count_schema(key: str, key_type: T.DataType) -> T.StructType:
                          T.StructField("v", T.LongType())])
 
 
-def read_counts(spark: SparkSession, path: str, key: str, key_type: T.DataType) -> DataFrame:
-    """The latest version of a count table: (key, n_views)."""
-    schema = _count_schema(key, key_type)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers present in a count table, from its folder names (no data read)."""
     if not path_exists(spark, path):
-        return empty_frame(spark, schema).drop("v")
-    table = spark.read.schema(schema).parquet(path)
-    latest = table.agg(F.max("v")).scalar()
-    return table.where(F.col("v") == latest).drop("v")
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return out
+
+
+def _version(spark: SparkSession, path: str, key: str, key_type: T.DataType, version: int | None) -> DataFrame:
+    schema = _count_schema(key, key_type)
+    if version is None:
+        return empty_frame(spark, schema).select(key, "n_views")
+    return spark.read.schema(schema).parquet(f"{path}/v={version}").select(key, "n_views")
+
+
+def read_counts(spark: SparkSession, path: str, key: str, key_type: T.DataType) -> DataFrame:
+    """The latest complete version of a count table: (key, n_views)."""
+    versions = _versions(spark, path)
+    return _version(spark, path, key, key_type, max(versions) if versions else None)
 
 
 def count_upserter(path: str, key: str, key_type: T.DataType) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer adding a micro-batch's (key, n) increments to the count table."""
+    """``foreachBatch`` writer adding a micro-batch's (key, n) increments to the count table.
+    Version ``N`` is built from the newest complete version before ``N`` only, so the
+    work per batch does not grow with the number of versions kept."""
     def write(increments: DataFrame, batch_id: int) -> None:
         spark = increments.sparkSession
-        schema = _count_schema(key, key_type)
         inc = increments.groupBy(key).agg(F.sum("n").alias("inc"))
-        if path_exists(spark, path):
-            table = spark.read.schema(schema).parquet(path).where(F.col("v") < batch_id)
-            previous = table.where(F.col("v") == table.agg(F.max("v")).scalar()).select(key, "n_views")
-        else:
-            previous = empty_frame(spark, schema).select(key, "n_views")
+        earlier = [v for v in _versions(spark, path) if v < batch_id]
+        previous = _version(spark, path, key, key_type, max(earlier) if earlier else None)
         merged = (previous.join(inc, key, "full_outer")
                   .select(key, (F.coalesce("n_views", F.lit(0)) + F.coalesce("inc", F.lit(0))).alias("n_views"),
                           F.lit(batch_id).cast("long").alias("v")))
