@@ -56,8 +56,8 @@ def promote_staging(wh: Warehouse, staging: str, target: str, staged: DataFrame,
 def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True,
                    mark=None, cutoff: datetime | None = None) -> DataFrame:
     """Insert newly watched titles with catalogue release date and votes (insert-only).
-    ``dedupe=False`` keeps the old loader's behaviour of re-inserting known
-    (title, id) rows, such as unmatched titles, on every load."""
+    ``dedupe=False`` skips the (title, id) check, so known rows such as unmatched
+    titles are inserted again on every load (plain append semantics)."""
     load = load_tag("dim_movie", run_ts)
     pairs = model.export_pairs(wh.read("raw_movie"), _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
                                cutoff or just_after(run_ts))

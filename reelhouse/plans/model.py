@@ -4,8 +4,7 @@ Each ``stage_*`` function returns the rows one load appends, given the raw table
 current targets and the flow's watermark. They write nothing, so the warehouse loads
 (``plans.loads``) and the read-only reports share them.
 
-Semantics kept from the loader being replaced: the dimensions and the bridge are
-insert-only; an unmatched title enters the movie dimension with a NULL id; several vote
+Load semantics: the dimensions and the bridge are insert-only; an unmatched title enters the movie dimension with a NULL id; several vote
 snapshots of one movie all survive; a movie already bridged never gains genres; details
 join back on the catalogue's title exactly. The fact load de-duplicates against its
 target on (title, streaming_date), so reloading an export adds nothing.
