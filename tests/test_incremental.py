@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.plans import loads
+from reelhouse.plans import loads, model
 from reelhouse.sources.warehouse import Warehouse
 
 UTC = dt.timezone.utc
@@ -91,3 +91,14 @@ def test_dedupe_flag_on_first_load(spark, dedupe, expected):
     wh = warehouse(spark, ROWS)
     loads.load_dim_movie(wh, dt.datetime(2025, 1, 4, tzinfo=UTC), dedupe=dedupe)
     assert wh.read("dim_movie").count() == expected
+
+
+def test_fact_load_reads_only_months_of_new_viewings(spark):
+    wh = warehouse(spark, ROWS)
+    loads.run_transform(wh, dt.datetime(2025, 1, 4, tzinfo=UTC))
+    pairs = model.export_pairs(wh.read("raw_movie"), F.lit(MARK), dt.datetime(2025, 1, 4, tzinfo=UTC))
+    target = wh.read("fct_streaming", with_partition=True)
+    staged = model.stage_fact(pairs, wh.read("dim_movie"), target)
+    staged.collect()
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(streaming_month" in plan
