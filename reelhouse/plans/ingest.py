@@ -19,14 +19,27 @@ from reelhouse.streaming.file_ingest import ingest_new_files
 INGEST = "ingest"
 
 
+# Largest set of new titles replicated to every task instead of shuffling export rows.
+BROADCAST_TITLES = 200_000
+
+
 def pending_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame,
-                   cutoff=None) -> DataFrame:
+                   cutoff=None, broadcast_titles: int = BROADCAST_TITLES) -> DataFrame:
     """Export rows since the ingest watermark whose title the movie dimension lacks.
 
     Titles compare exactly; dimension titles with a NULL id count as known, so a failed
-    lookup is not retried by this path. Repeated rows are kept."""
+    lookup is not retried by this path. Repeated rows are kept.
+
+    The new titles of a run are few compared with its rows. They are found first (a
+    distinct, then an anti join) and counted up to ``broadcast_titles``. Within that
+    bound the rows are matched against a broadcast of the set, so no export row is
+    shuffled. Beyond it the rows anti-join the dimension titles in a shuffle, where
+    adaptive execution splits the partition of a very frequent title."""
     rows = since_watermark(raw_movie, current_mark(marks, INGEST), cutoff).where(is_loadable_title("title"))
     known = dim_movie.where(F.col("title").isNotNull()).select("title")
+    new_titles = rows.select("title").distinct().join(known, "title", "left_anti")
+    if new_titles.limit(broadcast_titles + 1).count() <= broadcast_titles:
+        return rows.join(F.broadcast(new_titles), "title", "left_semi").select("title", "date")
     return rows.join(known, "title", "left_anti").select("title", "date")
 
 

@@ -6,6 +6,8 @@ import re
 import pytest
 
 from reelhouse.jobs import catalogue, model, quality, reports
+from reelhouse.plans.ingest import pending_titles
+from reelhouse.sources.tables import Inputs
 from tests import support
 
 JOBS = [
@@ -36,3 +38,12 @@ def test_scan_prunes_columns_and_pushes_watermark(spark):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert any(s.startswith("title:string,date:string,insert_timestamp") for s in schemas)
     assert all("body" not in s for s in schemas)
+
+
+def test_pending_titles_same_rows_with_or_without_broadcast(spark):
+    inp = Inputs(spark, support.tables_folder("sf0.001"))
+    args = (inp.watch_log(), inp.known_movies(), inp.flow_marks())
+    broadcast = pending_titles(*args)
+    shuffled = pending_titles(*args, broadcast_titles=0)
+    assert "BroadcastExchange" in plan(broadcast)
+    assert support.spark_rows(broadcast) == support.spark_rows(shuffled)
