@@ -7,6 +7,7 @@ import pytest
 
 from reelhouse.jobs import catalogue, model, quality, reports
 from reelhouse.plans.ingest import pending_titles
+from reelhouse.plans.quality import catalogue_orphans
 from reelhouse.sources.tables import Inputs
 from tests import support
 
@@ -47,3 +48,11 @@ def test_pending_titles_same_rows_with_or_without_broadcast(spark):
     shuffled = pending_titles(*args, broadcast_titles=0)
     assert "BroadcastExchange" in plan(broadcast)
     assert support.spark_rows(broadcast) == support.spark_rows(shuffled)
+
+
+def test_catalogue_orphans_same_rows_with_or_without_broadcast(spark):
+    inp = Inputs(spark, support.tables_folder("sf0.001"))
+    broadcast = catalogue_orphans(inp.detail_rows(), inp.watch_log())
+    shuffled = catalogue_orphans(inp.detail_rows(), inp.watch_log(), broadcast_titles=0)
+    assert "BroadcastExchange" in plan(broadcast)
+    assert support.spark_rows(broadcast) == support.spark_rows(shuffled)
