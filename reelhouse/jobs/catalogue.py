@@ -34,7 +34,7 @@ def enrich_titles(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     wh = Warehouse(spark, new_work_folder(spark, "enrich_titles"))
     load = load_tag("enrich", RUN_TS)
-    titles = _pending(inp).select("title").distinct()
+    titles = ingest.new_titles(inp.watch_log(), inp.known_movies(), inp.flow_marks())
     answers = StoredResponses(inp.title_lookups()).search(titles)
     wh.append("raw_search_responses", answers.withColumn("insert_timestamp", F.lit(RUN_TS)), load)
     details = cat.enrich_titles(titles, wh.load_rows("raw_search_responses", load), RUN_TS)
@@ -44,7 +44,8 @@ def enrich_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return cat.failed_lookups(_pending(inp), inp.title_lookups())
+    titles = ingest.new_titles(inp.watch_log(), inp.known_movies(), inp.flow_marks())
+    return cat.failed_lookups(titles, inp.title_lookups())
 
 
 def load_genre_lists(spark: SparkSession, folder: str) -> DataFrame:

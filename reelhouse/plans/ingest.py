@@ -36,13 +36,21 @@ def pending_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame,
     shuffled. Beyond it the rows anti-join the dimension titles in a shuffle, where
     adaptive execution splits the partition of a very frequent title."""
     rows = since_watermark(raw_movie, current_mark(marks, INGEST), cutoff).where(is_loadable_title("title"))
+    titles = new_titles(raw_movie, dim_movie, marks, cutoff)
+    if titles.limit(broadcast_titles + 1).count() <= broadcast_titles:
+        return rows.join(F.broadcast(titles), "title", "left_semi").select("title", "date")
     known = dim_movie.where(F.col("title").isNotNull()).select("title")
-    new_titles = rows.select("title").distinct().join(known, "title", "left_anti")
-    if new_titles.limit(broadcast_titles + 1).count() <= broadcast_titles:
-        return rows.join(F.broadcast(new_titles), "title", "left_semi").select("title", "date")
     return rows.join(known, "title", "left_anti").select("title", "date")
 
 
+def new_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame, cutoff=None) -> DataFrame:
+    """The distinct titles of ``pending_titles``: what a run looks up. Export rows are
+    reduced to distinct titles map-side before they meet the dimension's titles."""
+    rows = since_watermark(raw_movie, current_mark(marks, INGEST), cutoff).where(is_loadable_title("title"))
+    known = dim_movie.where(F.col("title").isNotNull()).select("title")
+    return rows.select("title").distinct().join(known, "title", "left_anti")
+
+
 def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFrame,
                run_ts: datetime, landing_root: str, checkpoint_root: str) -> DataFrame:
     """One ingest run. Returns (table_name, n_rows) appended to the raw tables.
@@ -63,8 +71,7 @@ def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFr
     history = wh.own("raw_movie").where(F.col("insert_timestamp") == F.lit(run_ts))
 
     cutoff = just_after(run_ts)
-    titles = pending_titles(wh.read("raw_movie"), wh.read("dim_movie"), wh.marks(), cutoff)
-    titles = titles.select("title").distinct()
+    titles = new_titles(wh.read("raw_movie"), wh.read("dim_movie"), wh.marks(), cutoff)
     wh.append("raw_search_responses",
               catalogue.search(titles).withColumn("insert_timestamp", F.lit(run_ts)), load)
     responses = wh.load_rows("raw_search_responses", load)
