@@ -174,9 +174,10 @@ def stream_new_titles(batches: DataFrame, known_titles: DataFrame, out: str, che
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        per_title = (batch.where(is_loadable_title("title")).join(known, "title", "left_anti")
+        per_title = (batch.where(is_loadable_title("title"))
                      .groupBy("title").agg(F.min("insert_timestamp").alias("first_seen"),
-                                           F.count(F.lit(1)).alias("n_rows")))
+                                           F.count(F.lit(1)).alias("n_rows"))
+                     .join(known, "title", "left_anti"))
         seen = (_emitted_before(spark, out, NEW_TITLE_SCHEMA, batch_id).select("title").distinct()
                 .withColumn("seen", F.lit(True)))
         rows = (per_title.join(seen, "title", "left")
