@@ -37,6 +37,10 @@ def series_views_by_show(spark: SparkSession, folder: str) -> DataFrame:
     return reports.series_views_by_show(Inputs(spark, folder).watch_log())
 
 
+def binge_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.binge_sessions(Inputs(spark, folder).watch_log())
+
+
 def top_titles_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_titles_per_month(Inputs(spark, folder).watch_log(), TOP_TITLES)
 

@@ -116,6 +116,28 @@ def series_views_by_show(watch_log: DataFrame) -> DataFrame:
         F.count_distinct("day").alias("n_days"))
 
 
+def binge_sessions(watch_log: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which episodes of one show were watched: per run the
+    show, first and last day, days, distinct episodes and distinct episode viewings.
+
+    Gaps-and-islands per show over its distinct viewing days; each show's window holds
+    at most one row per calendar day."""
+    episodes = (distinct_viewings(watch_log)
+                .select("title", "day", episode_show("title").alias("show"))
+                .where(F.col("show").isNotNull()))
+    per_day = episodes.groupBy("show", "day").agg(F.count(F.lit(1)).alias("n"))
+    island = F.date_sub("day", F.row_number().over(Window.partitionBy("show").orderBy("day")).cast("int"))
+    days = per_day.withColumn("island", island)
+    runs = days.groupBy("show", "island").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.sum("n").alias("n_views"))
+    titles = (episodes.join(days.select("show", "day", "island"), ["show", "day"])
+              .groupBy("show", "island").agg(F.count_distinct("title").alias("n_episodes")))
+    return (runs.join(titles, ["show", "island"])
+            .select("show", "start_day", "end_day",
+                    (F.date_diff("end_day", "start_day") + 1).cast("int").alias("n_days"),
+                    "n_episodes", "n_views"))
+
+
 def top_titles_per_month(watch_log: DataFrame, k: int = 5) -> DataFrame:
     """Per month, the k titles with the most viewing days (ties by title).
 
