@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import words
 from reelhouse.llm.chunks import ChunkIds, binary_column, encoded, spread
+from reelhouse.llm.storage import bound_batches
 
 #: Splits a text into the pieces that are merged separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,24 +96,34 @@ def _coder(model: bytes) -> tuple[ChunkIds, np.ndarray, np.ndarray]:
     return ChunkIds(tokenize), np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
-def encode(texts: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """``doc_id, n_tokens, ids`` for every row of ``texts(doc_id, text)``.
+def _decoded(ids: np.ndarray, at: np.ndarray, flat: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes that each row's ids stand for."""
+    ids = ids.astype(np.int64)
+    length = edges[ids + 1] - edges[ids]
+    return binary_column(flat[spread(edges[ids], length)], np.concatenate([[0], np.cumsum(length)])[at])
+
+
+def encode(texts: DataFrame, tokens: list[bytes], decoded: bool = False) -> DataFrame:
+    """``doc_id, n_tokens, ids`` for every row of ``texts(doc_id, text)``; with ``decoded``, also the bytes
+    that the ids decode to, in the same pass.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers. A NULL or empty text
     has no ids. Repeated rows and NULL ids pass through; other columns are not read.
     """
+    bound_batches(texts.sparkSession)
     model = texts.sparkSession.sparkContext.broadcast(sentencepiece_model(tokens))  # a fixed vocabulary, about 1 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk_ids = _coder(model.value)[0]
+        chunk_ids, flat, edges = _coder(model.value)
         for batch in batches:
             for first, last, ids, at in encoded(batch, chunk_ids):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:last], pa.array(np.diff(at)), binary_column(ids.astype("<u4").view(np.uint8), at * 4)],
-                    ["doc_id", "n_tokens", "ids"])
+                columns = [batch.column("doc_id")[first:last], pa.array(np.diff(at)), binary_column(ids.astype("<u4").view(np.uint8), at * 4)]
+                if decoded:
+                    columns.append(_decoded(ids, at, flat, edges))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][:len(columns)])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary")
+    return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary{', decoded binary' if decoded else ''}")
 
 
 def decode(encoded_texts: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -123,13 +134,11 @@ def decode(encoded_texts: DataFrame, tokens: list[bytes]) -> DataFrame:
         _, flat, edges = _coder(model.value)
         for batch in batches:
             packed, offsets = words.text_bytes(batch.column("ids").cast(pa.large_binary()))
-            for first, last in words.row_blocks(offsets, 4 << 20):
-                ids = packed[offsets[first]:offsets[last]].view("<u4").astype(np.int64)
-                length = edges[ids + 1] - edges[ids]
-                before = np.concatenate([[0], np.cumsum(length)])
+            for first, last in words.row_blocks(offsets, 1 << 20):
+                ids, at = packed[offsets[first]:offsets[last]].view("<u4"), (offsets[first:last + 1] - offsets[first]) // 4
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, binary_column(flat[spread(edges[ids], length)], before[(offsets[first:last + 1] - offsets[first]) // 4])],
+                    [*part.columns, _decoded(ids, at, flat, edges)],
                     [*part.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded_texts.schema)
@@ -138,5 +147,5 @@ def decode(encoded_texts: DataFrame, tokens: list[bytes]) -> DataFrame:
 
 def round_trip_digests(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     """For each document: how many tokens it has, and SHA-256 digests of its ids and of the decoded bytes."""
-    return decode(encode(documents, tokens), tokens).select(
+    return encode(documents, tokens, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

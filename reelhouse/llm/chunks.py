@@ -16,7 +16,8 @@ import pyarrow as pa
 from reelhouse.llm import words
 
 KNOWN_CHUNKS = 1_000_000  # kept per Python worker; beyond it, the store starts again
-BLOCK = 4 << 20  # bytes of text in one step
+AT_ONCE = 4_096  # new chunks given to a tokenizer together; its own results take far more room than ids
+BLOCK = 1 << 20  # bytes of text in one step
 
 # UTF-8 of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000-200A, U+2028,
 # U+2029, U+202F, U+205F, U+3000.
@@ -54,9 +55,12 @@ class ChunkIds:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
-        found = self.tokenize(chunks)
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for f in found for i in f), np.uint32, int(count.sum()))
+        counts, parts = [], []
+        for at in range(0, len(chunks), AT_ONCE):
+            found = self.tokenize(chunks[at:at + AT_ONCE])
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            parts.append(np.fromiter((i for f in found for i in f), np.uint32, int(counts[-1].sum())))
+        count, ids = np.concatenate(counts), np.concatenate(parts)
         first = np.cumsum(count) - count + len(self.ids)
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")

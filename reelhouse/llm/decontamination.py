@@ -14,7 +14,7 @@ Words are runs of characters without white space and ASCII punctuation, in lower
 
 from __future__ import annotations
 
-import functools
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words
-from reelhouse.llm.storage import stored
+from reelhouse.llm.storage import bound_batches, stored
 
 WINDOW = 32  # words in a passage
 STRIDE = WINDOW // 2
@@ -32,11 +32,11 @@ RANK = 128  # latent dimensions
 SPARE = 16  # more directions sampled by the SVD than it keeps
 POWER_STEPS = 3
 SLOTS = 1 << 16  # hashed words; a bound on the model, whatever the benchmark's size
-COSINE = 0.45
+COSINE = 0.6  # copied passages, short ones among other words too, measure 0.7 and more
 COPY = 0.8
 PARAPHRASE = 0.6
 ANSWER = 0.8  # of the answer's words, in order
-BLOCK = 2 << 20  # bytes of text in one step
+BLOCK = 1 << 20  # bytes of text in one step
 
 SEPARATORS = words.SPACES.copy()
 SEPARATORS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
@@ -72,6 +72,7 @@ class Item:
     item_id: int
     keys: np.ndarray
     answer: np.ndarray
+    counts: dict[int, int]  # how often each word's key occurs
 
 
 def _item(row) -> Item:
@@ -79,8 +80,9 @@ def _item(row) -> Item:
         data = np.frombuffer(text.encode(), np.uint8)
         return word_keys(data, np.array([0, len(data)]))[0]
 
-    sentences = [s for s in row.text.replace("\n", " ").split(". ") if len(keys(s))]
-    return Item(row.item_id, keys(row.text), keys(sentences[-1]))
+    sentences = [s for s in row.text.replace("\n", " ").split(". ") if len(keys(s))] or [""]
+    own = keys(row.text)
+    return Item(row.item_id, own, keys(sentences[-1]), Counter(own.tolist()))
 
 
 def passage_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -162,35 +164,27 @@ def _unit(v: np.ndarray) -> np.ndarray:
 
 @dataclass(eq=False)
 class Index:
-    """What tasks need to search: item words, and projections of words and items."""
+    """What tasks need to search."""
 
     items: list[Item]
+    row: np.ndarray  # of each hashed word in ``projection``; -1 if it tells nothing
     projection: np.ndarray
     vectors: np.ndarray
 
 
-@functools.lru_cache(maxsize=1)
-def _compact(index: Index):
-    """The rows of the projection that aren't zero, and where each hashed word's is."""
-    used = np.flatnonzero(index.projection.any(axis=1))
-    row = np.full(SLOTS, -1, np.int64)
-    row[used] = np.arange(len(used))
-    return row, index.projection[used]
-
-
 def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
     """Row, item, shares of the item and of its answer that are there in order, and the first word."""
-    row, projection = _compact(index)
-    place = row[slots(keys)]
+    place, projection = index.row[slots(keys)], index.projection
     told = np.flatnonzero(place >= 0)
     halves = np.concatenate([np.arange(low, max(high, low + 1), STRIDE) for low, high in zip(rows[:-1], rows[1:], strict=True)])
     owner = np.searchsorted(rows, halves, "right") - 1
     half_of = np.searchsorted(halves, told, "right") - 1
     sums = np.zeros((len(halves) + 1, projection.shape[1]), np.float32)
     edges = np.flatnonzero(np.diff(half_of, prepend=-1))
-    if not len(edges):
-        return
-    sums[half_of[edges]] = np.add.reduceat(projection[place[told]], edges)
+    count = np.diff(np.append(edges, len(told)))
+    for k in range(STRIDE):  # the k-th telling word of every half passage
+        some = edges[count > k]
+        sums[half_of[some]] += projection[place[told[some + k]]]
     joined = np.append(owner[1:] == owner[:-1], False)
     sums[:-1][joined] += sums[1:][joined]
     near = _unit(sums[:-1]) @ index.vectors.T >= COSINE
@@ -201,7 +195,9 @@ def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple
             continue
         low = max(rows[doc], at - len(item.keys))
         around = keys[low:min(rows[doc + 1], at + WINDOW + len(item.keys))]
-        if common_in_order(item.keys, around) < PARAPHRASE * len(item.keys):
+        # Words in common in any order are quicker to count, and never fewer than those in order.
+        there = item.counts.keys() & around.tolist()
+        if sum(map(item.counts.__getitem__, there)) < PARAPHRASE * len(item.keys) or common_in_order(item.keys, around) < PARAPHRASE * len(item.keys):
             continue
         # The best stretch of about the item's length, so that words far apart don't add up.
         span = len(item.keys) + len(item.keys) // 4
@@ -220,6 +216,7 @@ def fit(documents: DataFrame, benchmark: DataFrame) -> Index | None:
     The items are held by the driver and by every task, so a benchmark must fit their memory.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     items = [i for i in map(_item, benchmark.where("text is not null and item_id is not null")
                             .select("item_id", F.lower("text").alias("text")).toLocalIterator()) if len(i.keys)]
     if not items:
@@ -233,7 +230,10 @@ def fit(documents: DataFrame, benchmark: DataFrame) -> Index | None:
         weight[vocabulary] = 1.0
     rows = stored(spark.createDataFrame([(slots(i.keys).tolist(),) for i in items], "slots array<int>"), "items")
     projection = (latent_space(rows, weight) * weight[:, None]).astype(np.float32)
-    return Index(items, projection, _unit(np.stack([projection[slots(i.keys)].sum(axis=0) for i in items])))
+    used = np.flatnonzero(projection.any(axis=1))
+    row = np.full(SLOTS, -1, np.int32)
+    row[used] = np.arange(len(used))
+    return Index(items, row, projection[used], _unit(np.stack([projection[slots(i.keys)].sum(axis=0) for i in items])))
 
 
 def _search(column: pa.Array, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words
+from reelhouse.llm.storage import bound_batches
 
 TABLE = 1 << 16  # hashed letter runs
 SWITCH = 12.0  # what a change of language costs, as a log-likelihood
@@ -107,6 +108,8 @@ def train(labelled: DataFrame) -> Model:
     each of the ``TABLE`` hashed letter runs.
     """
 
+    bound_batches(labelled.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -206,6 +209,7 @@ def label_languages(documents: DataFrame, model: Model, penalty: float = SWITCH)
     """
     if not model.languages:
         return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # TABLE rows, a column for each language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +226,7 @@ def with_known_language(documents: DataFrame, model: Model) -> DataFrame:
     All columns and other rows stay as they were."""
     if not model.languages:
         return documents.where(F.lit(False))
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import words
 from reelhouse.llm.components import components
 from reelhouse.llm.packing import packs
-from reelhouse.llm.storage import stored
+from reelhouse.llm.storage import bound_batches, stored
 
 WIDTH = 5  # words in a shingle
 BANDS, ROWS = 40, 6  # at similarity 0.8, both texts miss all bands once in 200,000 pairs
@@ -50,7 +50,7 @@ VALUES = words.byte_values()
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle keys of each text, in row order."""
     data, offsets = words.text_bytes(column)
-    for first, last in words.row_blocks(offsets, 4 << 20):
+    for first, last in words.row_blocks(offsets, 1 << 20):
         part, at = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         starts = words.word_starts(part, at)
         keys = words.keys(part, starts, VALUES)
@@ -213,6 +213,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.85) -> Data
     rows give repeated rows. Rows with a NULL doc_id take part; a group of them alone
     has a NULL component_id and is kept.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     sketches = stored(texts.mapInArrow(_sketches, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes long, {SKETCH_FIELDS}"), "sketches")
     classes = stored(

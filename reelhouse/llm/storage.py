@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.session import new_work_folder
 
@@ -18,3 +18,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes of rows at a time. Texts are long, and each task
+    holds its batches twice: in the JVM's own memory and in Python's."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

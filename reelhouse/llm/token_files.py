@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from reelhouse.llm.chunks import ChunkIds, binary_column, encoded
 from reelhouse.llm.range_coder import RangeCoder, scaled_frequencies
-from reelhouse.llm.storage import stored
+from reelhouse.llm.storage import bound_batches, stored
 
 BLOCK = 1 << 20  # ids after which a block is closed
 END = 2  # follows the ids of every document
@@ -46,6 +46,7 @@ def _chunk_ids(tokenizer: str) -> ChunkIds:
 
 def token_blocks(documents: DataFrame, tokenizer: str, end_id: int = END) -> DataFrame:
     """Blocks of plain ids (unsigned 32-bit) of whole documents, in ascending doc_id order."""
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)  # a fixed vocabulary, under 2 MB
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -123,6 +124,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document in a token file; a damaged block fails."""
+    bound_batches(spark)
     pairs = spark.read.parquet(f"{path}/frequencies").toPandas()  # as many rows as the vocabulary has tokens
     frequencies = np.zeros(int(pairs["token"].max()) + 1 if len(pairs) else 0, np.uint64)
     frequencies[pairs["token"]] = pairs["frequency"]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.storage import stored
+from reelhouse.llm.storage import bound_batches, stored
 
 SMALLEST_REVISIT = 100  # bytes; a revisit record would take more room than a smaller payload
 RECORDS_PER_FILE = 4_000
@@ -128,6 +128,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield made(rows)
 
+    bound_batches(spark)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
         parse, "page_id long, url string, record_type string, record_id string, refers_to_record string, payload_digest string, payload binary")
 

@@ -19,7 +19,7 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_VALUES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
-BLOCK = 1 << 20  # bytes keyed in one step; bounds the temporary arrays
+BLOCK = 1 << 17  # bytes keyed in one step; bounds the temporary arrays
 
 
 def _powers(base: int, n: int) -> np.ndarray:
