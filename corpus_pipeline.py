@@ -36,7 +36,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables_folder: str) -
     """``doc_id, n_tokens, ids, decoded_sha256``: the token ids (little-endian unsigned 32-bit integers) and a
     digest of the bytes that they decode to, which is that of the text."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens).select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.encode(docs, tokens, decoded=True).select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
