@@ -12,20 +12,17 @@ def components(links: DataFrame) -> DataFrame:
     """The component of every node in ``links(a long, b long)``: ``node, component``, the
     component named by its smallest node.
 
-    Each step gives a node the smallest label among its neighbours, then the label of that
-    label, so the steps grow with the logarithm of the longest path. Labels are written
-    between steps; joins read them from there, so a node with very many links is split.
+    Each step merges every node into its smallest neighbour, if that is smaller, and keeps only the
+    links between what is left, so they soon run out. Tables are written between steps; joins read
+    them from there, so a node with very many links is split.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), "labels")
-    while True:
-        around = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("component").alias("nearest"))
-        nearer = stored(labels.join(around, "node", "left").select(
-            "node", F.col("component").alias("before"), F.least("component", "nearest").alias("component")), "labels")
-        jump = nearer.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        moved = stored(nearer.join(jump, "component", "left").select(
-            "node", "before", F.least("component", "next").alias("component")), "labels")
-        labels = moved.select("node", "component")
-        if moved.where("component <> before").isEmpty():
-            return labels
+    left = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
+    labels = left.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    while not left.isEmpty():
+        merged = stored(left.groupBy("a").agg(F.least("a", F.min("b")).alias("into")), "merged")
+        labels = stored(labels.join(merged.withColumnRenamed("a", "component"), "component", "left")
+                        .select("node", F.coalesce("into", "component").alias("component")), "labels")
+        ends = left.join(merged, "a").select(F.col("into").alias("from"), "b").distinct()
+        left = stored(ends.join(merged.withColumnRenamed("a", "b"), "b").select(F.col("from").alias("a"), F.col("into").alias("b"))
+                      .where("a <> b").distinct(), "links")
+    return labels

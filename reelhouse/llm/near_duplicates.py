@@ -8,13 +8,13 @@ similarity is high.
 
 1. Texts with equal sets form a class; only one sketch of a class goes on.
 2. Classes that agree on a whole band of samples meet in a bucket. Within a bucket, sketches
-   are compared, and a spanning forest of the pairs that may reach the threshold is kept.
-   Its components are families; no two similar texts are in different families.
-3. Within a family, the full sets are compared, and a spanning forest of the similar pairs
-   is kept. Its components are the groups of near duplicates.
+   are compared, and those that may reach the threshold are linked. The components are families; no two similar texts are in different families.
+3. Within a family, the full sets are compared. The components of similar pairs are the
+   groups of near duplicates.
 
-Forests keep the output of a group linear in its size however many pairs are similar, and
-:func:`reelhouse.llm.packing.packs` spreads large buckets and families over many tasks.
+A component's links lead from one member to the others, so a group's output is linear in its
+size however many pairs are similar. :func:`reelhouse.llm.packing.packs` spreads large buckets and
+families over many tasks.
 """
 
 from __future__ import annotations
@@ -126,23 +126,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def forest(n: int, similar) -> list[tuple[int, int]]:
-    """A spanning forest of ``n`` members; ``similar(i, others)`` tells which others link to
-    ``i``. A member that is linked once is not compared with later finds again, so a dense
-    group takes about as many comparisons as it has members."""
+    """The components of ``n`` members, each as links from its first member to all others;
+    ``similar(i, others)`` tells which others link to ``i``. A member that was found is not
+    compared with later finds again, so a dense group takes about as many comparisons as it
+    has members. Buckets of one group mostly share its first members, and so its links."""
     left, found = np.arange(n), []
     while len(left):
-        queue, left = [int(left[0])], left[1:]
+        root, left = int(left[0]), left[1:]
+        queue = [root]
         while queue and len(left):
             i = queue.pop()
             near = similar(i, left)
-            found += [(i, int(j)) for j in left[near]]
+            found += [(root, int(j)) for j in left[near]]
             queue += left[near].tolist()
             left = left[~near]
     return found
 
 
 def _groups(rows: pd.DataFrame, key: str) -> Iterator[pd.DataFrame]:
-    rows = rows.sort_values(key, kind="stable", ignore_index=True)
+    rows = rows.sort_values([key, "class"], ignore_index=True)
     edges = np.flatnonzero(np.diff(rows[key].to_numpy(), prepend=rows[key].iloc[0] - 1, append=rows[key].iloc[-1] - 1))
     for low, high in zip(edges[:-1], edges[1:], strict=True):
         if high - low > 1:
