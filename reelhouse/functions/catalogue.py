@@ -16,15 +16,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole_json(body) -> Column:
+    """The body if it is one JSON value; NULL with other text after it or when cut short."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]"))) == 1, _col(body))
+
+
 def parse_search_results(body) -> Column:
     """The ordered ``results`` array of a search response body; NULL when the body is not
     valid JSON (cut short, HTML, empty) or has no results array."""
-    return F.from_json(_col(body), schemas.SEARCH_BODY).getField("results")
+    return F.from_json(_whole_json(body), schemas.SEARCH_BODY).getField("results")
 
 
 def parse_genre_list(body) -> Column:
     """The ``genres`` array of a genre-list response body; NULL when unparseable."""
-    return F.from_json(_col(body), schemas.GENRE_BODY).getField("genres")
+    return F.from_json(_whole_json(body), schemas.GENRE_BODY).getField("genres")
 
 
 def is_usable_search(status_code, results) -> Column:

@@ -51,4 +51,4 @@ def episode_season(title) -> Column:
 
 def normal_title(title) -> Column:
     """Title with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(_col(title), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_col(title), r"(?U)^\s+|\s+$", ""))

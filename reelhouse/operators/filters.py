@@ -27,9 +27,10 @@ def mark_literal(marks: DataFrame, flow: str) -> Column:
     """A flow's current watermark read once and used as a literal timestamp (NULL when
     the flow has none). One tiny job on the control table; the literal then reaches the
     Parquet scan as a plain pushed filter, and plans that filter the same table by it
-    stay identical, so Spark can reuse their shuffles."""
-    value = marks.where(F.col("flow_name") == F.lit(flow)).agg(F.max("last_value")).first()[0]
-    return F.lit(value).cast("timestamp") if value is not None else F.lit(None).cast("timestamp")
+    stay identical, so Spark can reuse their shuffles. The instant travels as microseconds,
+    which no time zone changes."""
+    value = marks.where(F.col("flow_name") == F.lit(flow)).agg(F.unix_micros(F.max("last_value"))).first()[0]
+    return F.timestamp_micros(F.lit(value).cast("long"))
 
 
 def since_watermark(df: DataFrame, mark: Column, cutoff=None,

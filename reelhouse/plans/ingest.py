@@ -13,37 +13,30 @@ from reelhouse.operators import catalogue as cat
 from reelhouse.operators.filters import current_mark, since_watermark
 from reelhouse.sources.landing import land_snapshot
 from reelhouse.plans.loads import check_run_time
-from reelhouse.session import checkpoint_root
+from reelhouse.session import new_work_folder
 from reelhouse.sources.warehouse import Warehouse, just_after, load_tag
 from reelhouse.streaming.file_ingest import ingest_new_files
 
 INGEST = "ingest"
 
 
-# Largest set of new titles replicated to every task instead of shuffling export rows.
-BROADCAST_TITLES = 200_000
-
-
 def pending_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame,
-                   cutoff=None, broadcast_titles: int = BROADCAST_TITLES) -> DataFrame:
+                   cutoff=None) -> DataFrame:
     """Export rows since the ingest watermark whose title the movie dimension lacks.
 
     Titles compare exactly; dimension titles with a NULL id count as known, so a failed
     lookup is not retried by this path. Repeated rows are kept.
 
     The new titles of a run are few compared with its rows. They are found first (a
-    distinct, then an anti join), written once to the shared checkpoint folder and
-    counted up to ``broadcast_titles``. Within that bound the rows are matched against a
-    broadcast of the set, so no export row is shuffled. Beyond it the rows anti-join the
-    dimension titles in a shuffle, where adaptive execution splits the partition of a
-    very frequent title."""
+    distinct, then an anti join) and written once to the shared checkpoint folder. Spark
+    knows the size of those files, so it matches the rows against a broadcast of a small
+    set, and shuffles them for a large one."""
     rows = since_watermark(raw_movie, current_mark(marks, INGEST), cutoff).where(is_loadable_title("title"))
-    checkpoint_root(raw_movie.sparkSession)
-    titles = new_titles(raw_movie, dim_movie, marks, cutoff).checkpoint(eager=True)
-    if titles.limit(broadcast_titles + 1).count() <= broadcast_titles:
-        return rows.join(F.broadcast(titles), "title", "left_semi").select("title", "date")
-    known = dim_movie.where(F.col("title").isNotNull()).select("title")
-    return rows.join(known, "title", "left_anti").select("title", "date")
+    spark = raw_movie.sparkSession
+    path = new_work_folder(spark, "new-titles")
+    new_titles(raw_movie, dim_movie, marks, cutoff).write.parquet(path)
+    titles = spark.read.schema("title string").parquet(path)
+    return rows.join(titles, "title", "left_semi").select("title", "date")
 
 
 def new_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame, cutoff=None) -> DataFrame:

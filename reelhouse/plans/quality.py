@@ -81,25 +81,14 @@ def orphan_bridge_rows(known_links: DataFrame, known_movies: DataFrame,
             .where(F.col("reason").isNotNull()))
 
 
-# Largest set of catalogue titles replicated to every task instead of shuffling the export.
-BROADCAST_TITLES = 200_000
-
-
-def catalogue_orphans(detail_rows: DataFrame, watch_log: DataFrame,
-                      broadcast_titles: int = BROADCAST_TITLES) -> DataFrame:
+def catalogue_orphans(detail_rows: DataFrame, watch_log: DataFrame) -> DataFrame:
     """Detail (id, title) pairs whose title matches no watched title exactly.
 
-    Catalogue titles are far fewer than export rows. Within ``broadcast_titles`` the
-    export is matched against a broadcast of them, so only the watched catalogue titles
-    reach a shuffle. Beyond it, the export's distinct titles are shuffled instead."""
+    The export is reduced to its distinct titles within each task, so a title watched very
+    often reaches the join once."""
     per_pair = (detail_rows.groupBy("id", "title")
                 .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("genre_ids").alias("n_genres")))
-    titles = detail_rows.where(F.col("title").isNotNull()).select("title").distinct()
-    exported = watch_log.where(F.col("title").isNotNull()).select("title")
-    if titles.limit(broadcast_titles + 1).count() <= broadcast_titles:
-        watched = exported.join(F.broadcast(titles), "title", "left_semi").distinct()
-    else:
-        watched = exported.distinct()
+    watched = watch_log.where(F.col("title").isNotNull()).select("title").distinct()
     return per_pair.join(watched, "title", "left_anti").select("id", "title", "n_rows", "n_genres")
 
 

@@ -31,7 +31,8 @@ class StoredResponses:
 class FetchingCatalogue:
     """A catalogue called through ``fetch(search_key) -> (status_code, body)``.
 
-    Titles are spread over ``parallelism`` tasks, which bounds the number of concurrent
+    A call that raises an error is stored without status and body, as one that got no
+    answer, and the other titles go on. Titles are spread over ``parallelism`` tasks, which bounds the number of concurrent
     calls. Calls have side effects, so callers write the responses once before parsing
     them (Spark may recompute a task)."""
 
@@ -46,7 +47,10 @@ class FetchingCatalogue:
             for batch in batches:
                 out = []
                 for title, key in zip(batch["title"], batch["key"]):
-                    status, body = fetch(key)
+                    try:
+                        status, body = fetch(key)
+                    except Exception:  # whatever a caller's function raises; the title counts as not answered
+                        status, body = None, None
                     out.append((title, status, body, datetime.now(timezone.utc)))
                 yield pd.DataFrame(out, columns=["query_title", "status_code", "body", "fetched_at"])
 

@@ -121,7 +121,8 @@ class Warehouse:
         if table in schemas.PARTITIONED:
             name, _, source = schemas.PARTITIONED[table]
             out = out.withColumn(name, F.trunc(F.col(source).cast("date"), "month"))
-            writer = out.write.mode("overwrite").partitionBy(name)
+            # Static: a retried load with fewer months leaves none of the earlier ones.
+            writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(name)
         writer.parquet(f"{self.path(table)}/{LOAD_COLUMN}={load}")
 
     def lineage(self, table: str, column: str, load_prefix: str, before_load: str | None = None) -> DataFrame:
@@ -143,16 +144,16 @@ class Warehouse:
 
     def init(self, seed_ts: datetime, flows: tuple[str, ...] = ("ingest", "transform")) -> None:
         """Create every table that does not exist yet (empty, typed) and seed the flows'
-        watermarks at ``seed_ts`` when the control table holds none. Safe to repeat."""
+        watermarks at ``seed_ts``, each that the control table lacks. Safe to repeat."""
         for table, schema in schemas.WAREHOUSE.items():
             if table in self.base or path_exists(self.spark, self.path(table)):
                 continue
             self.append(table, self.empty(table), "init")
-        seeded = self.marks().where(F.col("flow_name").isin(*flows)).limit(1).count()
-        if not seeded:
-            rows = [(flow, seed_ts, seed_ts) for flow in flows]
+        seeded = {r[0] for r in self.marks().where(F.col("flow_name").isin(*flows)).select("flow_name").distinct().collect()}
+        rows = [(flow, seed_ts, seed_ts) for flow in flows if flow not in seeded]
+        if rows:
             self.append("cfg_flow_manager", self.spark.createDataFrame(rows, schemas.FLOW_MARKS),
-                        load_tag("seed", seed_ts))
+                        load_tag("seed-" + "-".join(r[0] for r in rows), seed_ts))
 
     # -- watermarks --------------------------------------------------------------------
 

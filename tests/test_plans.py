@@ -41,18 +41,20 @@ def test_scan_prunes_columns_and_pushes_watermark(spark):
     assert all("body" not in s for s in schemas)
 
 
+def same_rows_without_broadcast(spark, job):
+    rows = support.spark_rows(job())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert support.spark_rows(job()) == rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_pending_titles_same_rows_with_or_without_broadcast(spark):
     inp = Inputs(spark, support.tables_folder("sf0.001"))
-    args = (inp.watch_log(), inp.known_movies(), inp.flow_marks())
-    broadcast = pending_titles(*args)
-    shuffled = pending_titles(*args, broadcast_titles=0)
-    assert "BroadcastExchange" in plan(broadcast)
-    assert support.spark_rows(broadcast) == support.spark_rows(shuffled)
+    same_rows_without_broadcast(spark, lambda: pending_titles(inp.watch_log(), inp.known_movies(), inp.flow_marks()))
 
 
 def test_catalogue_orphans_same_rows_with_or_without_broadcast(spark):
     inp = Inputs(spark, support.tables_folder("sf0.001"))
-    broadcast = catalogue_orphans(inp.detail_rows(), inp.watch_log())
-    shuffled = catalogue_orphans(inp.detail_rows(), inp.watch_log(), broadcast_titles=0)
-    assert "BroadcastExchange" in plan(broadcast)
-    assert support.spark_rows(broadcast) == support.spark_rows(shuffled)
+    same_rows_without_broadcast(spark, lambda: catalogue_orphans(inp.detail_rows(), inp.watch_log()))
