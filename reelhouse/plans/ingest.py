@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import is_loadable_title
 from reelhouse.operators import catalogue as cat
-from reelhouse.operators.filters import current_mark, since_watermark
+from reelhouse.operators.filters import current_mark, mark_literal, since_watermark
 from reelhouse.sources.landing import land_snapshot
 from reelhouse.plans.loads import check_run_time
 from reelhouse.session import new_work_folder
-from reelhouse.sources.warehouse import Warehouse, just_after, load_tag
+from reelhouse.sources.warehouse import Warehouse, just_after, load_tag, path_exists
 from reelhouse.streaming.file_ingest import ingest_new_files
 
 INGEST = "ingest"
@@ -47,6 +47,18 @@ def new_titles(raw_movie: DataFrame, dim_movie: DataFrame, marks: DataFrame, cut
     return rows.select("title").distinct().join(known, "title", "left_anti")
 
 
+def not_yet_loaded(wh: Warehouse, export: DataFrame) -> DataFrame:
+    """The export's lines without those that a broken-off run has loaded: rows of this
+    warehouse stamped after the ingest watermark. After a finished run there are none, and
+    the export is not shuffled. A line repeated n times counts n times."""
+    lines = export.select("title", "date")
+    own = wh.own("raw_movie")
+    if own is None:
+        return lines
+    loaded = since_watermark(own, mark_literal(wh.marks(), INGEST)).select("title", "date")
+    return lines if loaded.isEmpty() else lines.exceptAll(loaded)
+
+
 def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFrame,
                run_ts: datetime, landing_root: str, checkpoint_root: str) -> DataFrame:
     """One ingest run. Returns (table_name, n_rows) appended to the raw tables.
@@ -57,13 +69,20 @@ def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFr
     3. Detail rows of the picked candidates are appended; failed lookups are stored.
     4. Genre-list answers are stored and their genres appended; a failed call fails the run.
     5. The ingest watermark moves to just after ``run_ts``, last.
+
+    A run that broke off can be repeated at the same or a later run time. Files it landed are
+    loaded first, and lines it loaded are not landed again, so each line is loaded once.
+    ``checkpoint_root`` belongs to this warehouse: with another one, batches would be numbered anew.
     """
     check_run_time(wh, INGEST, run_ts)
     load = load_tag("ingest", run_ts)
     root = landing_root.rstrip("/")
-    land_snapshot(export.select("title", "date"), f"{root}/landing", "history", run_ts)
-    ingest_new_files(wh, f"{root}/landing/history", f"{root}/archive/history",
-                     f"{checkpoint_root.rstrip('/')}/history", run_ts, stream_name=load)
+    landed = f"{root}/landing/history"
+    files = (landed, f"{root}/archive/history", f"{checkpoint_root.rstrip('/')}/history")
+    if path_exists(wh.spark, landed):
+        ingest_new_files(wh, *files, run_ts)
+    land_snapshot(not_yet_loaded(wh, export), f"{root}/landing", "history", run_ts)
+    ingest_new_files(wh, *files, run_ts)
     history = wh.own("raw_movie").where(F.col("insert_timestamp") == F.lit(run_ts))
 
     cutoff = just_after(run_ts)

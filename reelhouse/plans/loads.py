@@ -33,15 +33,17 @@ def _mark(wh: Warehouse, flow: str, run_ts: datetime | None = None):
     return mark_literal(wh.marks(), flow)
 
 
+def is_finished(wh: Warehouse, flow: str, run_ts: datetime) -> bool:
+    """Whether the flow's watermark is past a run time. Compared in Spark, as instants,
+    whatever the session time zone."""
+    past = F.max("last_value") > F.lit(run_ts).cast("timestamp")
+    return wh.marks().where(F.col("flow_name") == flow).agg(F.coalesce(past, F.lit(False))).first()[0]
+
+
 def check_run_time(wh: Warehouse, flow: str, run_ts: datetime) -> None:
-    """Reject a run time earlier than the flow's watermark (that run already finished).
-    Compared in Spark, as instants, whatever the session time zone."""
-    row = (wh.marks().where(F.col("flow_name") == flow)
-           .agg(F.max("last_value").alias("mark"),
-                F.coalesce(F.max("last_value") > F.lit(run_ts).cast("timestamp"), F.lit(False)).alias("done"))
-           .first())
-    if row["done"]:
-        raise RuntimeError(f"{flow} is loaded up to {row['mark']}; run time {run_ts} is already done")
+    """Reject a run time earlier than the flow's watermark (that run already finished)."""
+    if is_finished(wh, flow, run_ts):
+        raise RuntimeError(f"{flow} is loaded past run time {run_ts}")
 
 
 def promote_staging(wh: Warehouse, staging: str, target: str, staged: DataFrame, run_ts: datetime,
@@ -106,9 +108,13 @@ def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
 
 def run_transform(wh: Warehouse, run_ts: datetime, dedupe: bool = True) -> DataFrame:
     """Refresh the star schema from new raw rows - movie, genre, bridge, fact - then
-    advance the transform watermark. Returns (table_name, n_rows) appended."""
+    advance the transform watermark. Returns (table_name, n_rows) appended; repeating a
+    finished run appends nothing."""
+    if is_finished(wh, TRANSFORM, run_ts):
+        tables = ("dim_movie", "dim_genre", "bridge_movie_genre", "fct_streaming")
+        return wh.spark.createDataFrame([(t, 0) for t in tables], "table_name string, n_rows long")
     cutoff = just_after(run_ts)
-    mark = _mark(wh, TRANSFORM, run_ts)
+    mark = _mark(wh, TRANSFORM)
     counts = [
         ("dim_movie", load_dim_movie(wh, run_ts, dedupe, mark, cutoff).count()),
         ("dim_genre", load_dim_genre(wh, run_ts, mark, cutoff).count()),

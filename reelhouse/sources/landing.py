@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reelhouse import schemas
+from reelhouse.sources.warehouse import path_exists
 
 # Read-side NULL marker that no exported field holds, so that only an unquoted empty
 # field becomes NULL and a quoted empty field stays ''.
@@ -36,12 +37,16 @@ def snapshot_name(run_ts: datetime) -> str:
 
 
 def land_snapshot(df: DataFrame, landing_root: str, feed: str, run_ts: datetime) -> str:
-    """Write a feed as CSV with a header into ``<landing_root>/<feed>/<run time>``."""
+    """Write a feed as CSV with a header into ``<landing_root>/<feed>/<run time>``.
+
+    A snapshot that is already complete stays as it is, so a run can be repeated."""
     path = f"{landing_root.rstrip('/')}/{feed}/{snapshot_name(run_ts)}"
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return path
     out = df
     if feed == "history":
         out = df.select([df[c].alias(EXPORT_HEADER.get(c, c)) for c in df.columns])
-    out.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
+    out.write.mode("append").options(**CSV_WRITE).csv(path)
     return path
 
 

@@ -50,23 +50,23 @@ def archive_consumed(wh: Warehouse, table: str, stream_name: str, landing: str,
     if not fs.exists(root):
         return 0
     root_path = fs.makeQualified(root).toUri().getPath().rstrip("/")
-    present = []
+    present = []  # as stored with the rows (percent-encoded), and as the file system names it
     files = fs.listFiles(root, True)
     while files.hasNext():
         p = files.next().getPath()
         if p.getName().endswith(".csv"):
-            present.append(p.toUri().getPath())
+            present.append((p.toUri().getRawPath(), p.toUri().getPath()))
     if not present:
         return 0
     before = None if before_batch is None else _load_id(stream_name, before_batch)
     consumed = (wh.lineage(table, SOURCE_FILE, f"{stream_name}-", before)
                 .select(F.parse_url(F.col(SOURCE_FILE), F.lit("PATH")).alias("path")))
-    landed = spark.createDataFrame([(p,) for p in present], "path string")
+    landed = spark.createDataFrame(present, "path string, name string")
     moved = 0
     for row in landed.join(consumed, "path", "left_semi").collect():
-        src = jvm.org.apache.hadoop.fs.Path(root.toUri().getScheme() + ":" + row.path
-                                             if root.toUri().getScheme() else row.path)
-        rel = row.path[len(root_path):].lstrip("/")
+        src = jvm.org.apache.hadoop.fs.Path(root.toUri().getScheme() + ":" + row.name
+                                             if root.toUri().getScheme() else row.name)
+        rel = row.name[len(root_path):].lstrip("/")
         dst = jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/{rel}")
         fs.mkdirs(dst.getParent())
         if fs.rename(src, dst):

@@ -128,6 +128,11 @@ def test_rerun_after_failure_appends_nothing_new(spark, loaded):
     assert sorted(map(str, wh.read("dim_movie").collect())) == movies
 
 
-def test_finished_run_is_not_repeated(loaded):
+def test_repeating_a_finished_run_adds_nothing(loaded):
+    wh = loaded[0]
+    before = sorted(map(str, wh.read("fct_streaming").collect()))
+    again = loads.run_transform(wh, TRANSFORM_RUN)
+    assert as_dict(again) == {"dim_movie": 0, "dim_genre": 0, "bridge_movie_genre": 0, "fct_streaming": 0}
+    assert sorted(map(str, wh.read("fct_streaming").collect())) == before
     with pytest.raises(RuntimeError):
-        loads.run_transform(loaded[0], TRANSFORM_RUN)
+        loads.load_fact(wh, TRANSFORM_RUN)
