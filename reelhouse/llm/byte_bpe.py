@@ -12,6 +12,7 @@ import base64
 import functools
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,11 +88,13 @@ def _coder(model: bytes) -> tuple[ChunkIds, np.ndarray, np.ndarray]:
     whole = {mapped(t): i for i, t in enumerate(tokens)}
     split = regex.compile(SPLIT).findall
 
-    def tokenize(chunks: list[str]) -> list[list[int]]:
+    def tokenize(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [[mapped(p.encode()) for p in split(c)] for c in chunks]
         new = list({p for c in pieces for p in c if p not in whole})
         ids = dict(zip(new, processor.encode(new, num_threads=1), strict=True)) if new else {}
-        return [[i for p in c for i in ([whole[p]] if p in whole else ids[p])] for c in pieces]
+        found = [[i for p in c for i in ([whole[p]] if p in whole else ids[p])] for c in pieces]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        return count, np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
 
     return ChunkIds(tokenize), np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 

@@ -1,13 +1,15 @@
 """Token ids of many texts, each distinct stretch of text tokenised once.
 
-Byte-level BPE splits a text before it merges, and a run of white space that follows
-other text always begins a new piece. A text may therefore be cut there into chunks (white
-space and the word after it), and the ids of the chunks, put together, are those of the text.
+Byte-level BPE splits a text before it merges. A run of white space that follows other text
+always begins a new piece, and so does a punctuation mark that follows a letter. A text may
+therefore be cut there into chunks (mostly a space and a word, or marks), and the ids of the
+chunks, put together, are those of the text.
 Chunks repeat, so a tokenizer only sees those that a task hasn't met before.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,13 +21,18 @@ KNOWN_CHUNKS = 1_000_000  # kept per Python worker; beyond it, the store starts
 AT_ONCE = 4_096  # new chunks given to a tokenizer together; its own results take far more room than ids
 BLOCK = 1 << 20  # bytes of text in one step
 
+ASCII_SPACES = " \t\n\v\f\r"
+LETTERS, MARKS = np.zeros((2, 256), bool)
+LETTERS[[*string.ascii_letters.encode()]] = True
+MARKS[[*string.punctuation.encode()]] = True
+
 # UTF-8 of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000-200A, U+2028,
 # U+2029, U+202F, U+205F, U+3000.
 WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Row starts, and ASCII white space that follows other text."""
+    """Row starts, ASCII white space that follows other text, and ASCII marks that follow ASCII letters."""
     space = words.SPACES[data]
     after = space.copy()
     for lead in {s[0] for s in WIDE_SPACES}:
@@ -35,10 +42,18 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
                     after[at:at + len(s)] = True
     begins = space.copy()
     begins[1:] &= ~after[:-1]
+    begins[1:] |= MARKS[data[1:]] & LETTERS[data[:-1]]
     begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(begins)
 
 
+def joined(chunks: list[str]) -> list[str]:
+    """The chunks put together to fewer texts, which split where the chunks begin: at white space
+    that follows other text. A tokenizer takes a long text sooner than many short ones."""
+    breaks = [i for i in range(1, len(chunks)) if chunks[i][0] not in ASCII_SPACES or chunks[i - 1][-1].isspace()]
+    return ["".join(chunks[low:high]) for low, high in zip([0, *breaks], [*breaks, len(chunks)], strict=True)]
+
+
 def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The positions first[i], first[i] + 1, ... of ``count[i]`` items each, in order."""
     ends = np.cumsum(count)
@@ -46,21 +61,18 @@ def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 class ChunkIds:
-    """Ids of chunks met so far, over a function that tokenises a list of new chunks."""
+    """Ids of chunks met so far, over a function that tokenises a list of new chunks: it returns how
+    many ids each has, and all ids."""
 
-    def __init__(self, tokenize: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.tokenize = tokenize
         self.keys = np.zeros(0, np.uint64)
         self.first = self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
-        counts, parts = [], []
-        for at in range(0, len(chunks), AT_ONCE):
-            found = self.tokenize(chunks[at:at + AT_ONCE])
-            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-            parts.append(np.fromiter((i for f in found for i in f), np.uint32, int(counts[-1].sum())))
-        count, ids = np.concatenate(counts), np.concatenate(parts)
+        found = [self.tokenize(chunks[at:at + AT_ONCE]) for at in range(0, len(chunks), AT_ONCE)]
+        count, ids = (np.concatenate(part) for part in zip(*found, strict=True))
         first = np.cumsum(count) - count + len(self.ids)
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelhouse.llm.chunks import ChunkIds, binary_column, encoded
+from reelhouse.llm.chunks import ChunkIds, binary_column, encoded, joined
 from reelhouse.llm.range_coder import RangeCoder, scaled_frequencies
 from reelhouse.llm.storage import bound_batches, stored
 
@@ -41,7 +41,19 @@ def _chunk_ids(tokenizer: str) -> ChunkIds:
 
     t = Tokenizer.from_str(tokenizer)
     t.encode_special_tokens = True  # their strings in a text are ordinary text
-    return ChunkIds(lambda chunks: [e.ids for e in t.encode_batch_fast(chunks, add_special_tokens=False)])
+    width = np.zeros(max(t.get_vocab().values()) + 1, np.int64)  # in bytes, each written as one character
+    for token, i in t.get_vocab().items():
+        width[i] = len(token)
+
+    def tokenize(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in t.encode_batch_fast(joined(chunks), add_special_tokens=False)])
+        ends, at = np.cumsum([len(c.encode()) for c in chunks]), np.cumsum(width[ids])
+        last = np.searchsorted(at, ends)
+        if at[-1] != ends[-1] or (at[last] != ends).any():
+            raise ValueError("the tokenizer isn't byte-level, or changes texts before it splits them")
+        return np.diff(last + 1, prepend=0), ids
+
+    return ChunkIds(tokenize)
 
 
 def token_blocks(documents: DataFrame, tokenizer: str, end_id: int = END) -> DataFrame:
@@ -88,7 +100,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = END) -> None:
-    """Tokenise ``documents(doc_id, text)`` with a tokenizer given as JSON and write ``path``.
+    """Tokenise ``documents(doc_id, text)`` with a byte-level tokenizer given as JSON and write ``path``.
 
     A NULL or empty text has the end id alone. Documents with equal or NULL doc_ids are each
     written; NULLs come first. No documents give empty datasets.

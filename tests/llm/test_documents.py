@@ -15,7 +15,7 @@ from reelhouse.llm import byte_bpe, decontamination, language_id, near_duplicate
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, score double, class string"
-ODD = [None, "", " ", "\n\t ", "word", "A  b", "a\t  b \n\n c  ", "　 x  y", "it's 12½ 中文 日本", "\x00 \x1c a", "...", "x" * 5000, "naïve \U0001f600 café " * 3000]
+ODD = [None, "", " ", "\n\t ", "word", "A  b", "a\t  b \n\n c  ", "　 x  y", "it's 12½ 中文 日本", "\x00 \x1c a", "...", "end.Next a.b's, x_y!? don't \x85 z;", "x" * 5000, "naïve \U0001f600 café " * 3000]
 
 
 def made_texts() -> list[tuple]:
