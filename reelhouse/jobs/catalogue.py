@@ -16,7 +16,7 @@ from reelhouse.session import new_work_folder
 from reelhouse.sources import landing
 from reelhouse.sources.catalogue import StoredResponses
 from reelhouse.sources.tables import Inputs, conform
-from reelhouse.sources.warehouse import Warehouse, load_tag, path_exists
+from reelhouse.sources.warehouse import Warehouse, load_tag, merge_into
 from reelhouse.plans.loads import warehouse_over_inputs
 
 
@@ -85,32 +85,20 @@ def lookup_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lookup_retry_queue(inp.known_movies(), inp.title_lookups())
 
 
-def _rewrite_in_place(spark: SparkSession, path: str, table: str, merged: DataFrame) -> DataFrame:
-    """Replace a table with a result computed from it: the result is checkpointed to the
-    shared checkpoint folder first, so the overwrite never reads the files it deletes."""
-    out = conform(merged, schemas.WAREHOUSE[table]).checkpoint(eager=True)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.WAREHOUSE[table]).parquet(path)
-
-
 def merge_genre_names(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the genre-name dimension (empty at first) from every genre-list call."""
-    path = f"{new_work_folder(spark, 'genre_names')}/genre_names"
-    current = (spark.read.schema(schemas.WAREHOUSE["genre_names"]).parquet(path)
-               if path_exists(spark, path) else None)
-    merged = dimensions.merge_genre_names(current, Inputs(spark, folder).genre_lists())
-    return _rewrite_in_place(spark, path, "genre_names", merged)
+    calls = Inputs(spark, folder).genre_lists()
+    return merge_into(spark, new_work_folder(spark, "genre_names"), "genre_names",
+                      lambda current: dimensions.merge_genre_names(current, calls))
 
 
 def upsert_dim_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a one-row-per-movie dimension, starting from the stored movie rows and
     merging in every catalogue detail row."""
     inp = Inputs(spark, folder)
-    path = f"{new_work_folder(spark, 'movie_current')}/movie_current"
-    current = (spark.read.schema(schemas.WAREHOUSE["movie_current"]).parquet(path)
-               if path_exists(spark, path) else inp.known_movies())
-    merged = dimensions.upsert_dim_movie(current, inp.detail_rows())
-    return conform(_rewrite_in_place(spark, path, "movie_current", merged), schemas.MOVIE_COLS)
+    merged = merge_into(spark, new_work_folder(spark, "movie_current"), "movie_current", lambda current:
+                        dimensions.upsert_dim_movie(inp.known_movies() if current is None else current, inp.detail_rows()))
+    return conform(merged, schemas.MOVIE_COLS)
 
 
 def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,11 @@ def attach_details(titles: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def new_movies(staged: DataFrame, dim_movie: DataFrame) -> DataFrame:
-    """Rows whose movie id the dimension lacks; NULL ids always pass."""
-    known = dim_movie.where(F.col("id_movie").isNotNull()).select("id_movie")
-    return staged.join(known, "id_movie", "left_anti")
+    """Rows whose movie id the dimension lacks; NULL ids always pass. Most new titles have
+    none, so a second key spreads those over all tasks of the join."""
+    known = dim_movie.where(F.col("id_movie").isNotNull()).select("id_movie", F.lit(0).cast("long").alias("_spread"))
+    spread = F.when(F.col("id_movie").isNull(), F.xxhash64(*staged.columns)).otherwise(0)
+    return staged.withColumn("_spread", spread).join(known, ["id_movie", "_spread"], "left_anti").drop("_spread")
 
 
 def new_genres(staged: DataFrame, dim_genre: DataFrame) -> DataFrame:

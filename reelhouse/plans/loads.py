@@ -9,7 +9,7 @@ joins make a re-run after it a no-op.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,8 +148,8 @@ RAW_TABLES = ("raw_movie", "raw_movie_details", "raw_genre_details")
 def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Warehouse:
     """Backfill: rebuild dimensions, bridge and facts from every raw row of ``wh`` into a
     new warehouse at ``new_root``, ignoring watermarks and existing targets, then set
-    its transform watermark to the rebuild time. The new warehouse replaces the model
-    as a whole; its raw zone reads the old one's raw tables. Detail rows without a
+    its transform watermark to the rebuild time; other flows keep their marks. The new
+    warehouse replaces the model as a whole; its raw zone reads the old one's raw tables. Detail rows without a
     movie id identify no movie, so a rebuild resolves titles to non-NULL ids only (NULL
     when a title has none)."""
     base = {t: wh.read(t) for t in RAW_TABLES}
@@ -160,6 +160,7 @@ def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Ware
     load_dim_genre(fresh, run_ts, mark=mark, cutoff=LATEST)
     load_bridge(fresh, run_ts, mark=mark, cutoff=LATEST)
     load_fact(fresh, run_ts, mark=mark, cutoff=LATEST)
+    fresh.append("cfg_flow_manager", wh.marks().where(F.col("flow_name") != TRANSFORM), load_tag("kept-marks", run_ts))
     fresh.advance_watermark(TRANSFORM, just_after(run_ts), run_ts)
     return fresh
 
@@ -169,11 +170,13 @@ def replay_batches(wh: Warehouse) -> DataFrame:
     or after the transform mark, run the movie and fact loads on exactly that stamp's
     rows, then move the mark just past it. Returns the fact table afterwards.
 
-    The stamps are few (one per daily load), so they are listed on the driver."""
-    mark = wh.marks().where(F.col("flow_name") == TRANSFORM).agg(F.max("last_value")).first()[0]
-    stamps = [r[0] for r in (wh.read("raw_movie").where(F.col("insert_timestamp") >= F.lit(mark))
-                             .select("insert_timestamp").distinct().orderBy("insert_timestamp")
-                             .collect())] if mark is not None else []
+    The stamps are few (one per daily load), so they are listed on the driver, as
+    microseconds, which no time zone shifts."""
+    mark = wh.marks().where(F.col("flow_name") == TRANSFORM).agg(F.unix_micros(F.max("last_value"))).first()[0]
+    found = (wh.read("raw_movie").where(F.col("insert_timestamp") >= F.timestamp_micros(F.lit(mark)))
+             .select(F.unix_micros("insert_timestamp").alias("micros")).distinct().orderBy("micros")
+             .collect()) if mark is not None else []
+    stamps = [datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=r.micros) for r in found]
     for ts in stamps:
         cutoff = just_after(ts)
         load_dim_movie(wh, ts, mark=F.lit(ts), cutoff=cutoff)

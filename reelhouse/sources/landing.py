@@ -7,12 +7,18 @@ inner quotes are doubled.
 
 from __future__ import annotations
 
+import csv
+import re
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
+from reelhouse.operators.joins import union_batches
+from reelhouse.sources.tables import empty_frame
 from reelhouse.sources.warehouse import path_exists
 
 # Read-side NULL marker that no exported field holds, so that only an unquoted empty
@@ -50,9 +56,33 @@ def land_snapshot(df: DataFrame, landing_root: str, feed: str, run_ts: datetime)
     return path
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read viewing-export CSV files (header Title,Date) as (title, date) text."""
-    return scan_landing(spark, path, schemas.EXPORT)
+def _exact(path: str) -> str:
+    """A path whose name holds no wildcards for Spark's readers."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def read_history(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The lines of viewing-export CSV files as (title, date) text.
+
+    Columns are found by the names in each file's header line, in any case and order, with
+    or without other columns. A file without lines adds nothing; a header that lacks a name
+    is an error. Files with the same header are read together."""
+    columns = schemas.EXPORT.fieldNames()
+    parts = [empty_frame(spark, schemas.EXPORT)]
+    if files:
+        # A file's first line is the first that the task reading its start meets.
+        lines = (spark.read.text([_exact(f) for f in files])
+                 .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+                 .where((F.col("start") == 0) & (F.trim("value") != "")).withColumn("line", F.monotonically_increasing_id()))
+        headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+        for header, same in headers.groupBy("header").agg(F.collect_list("file")).collect():
+            names = [n.strip().lower() for n in next(csv.reader([header.removeprefix("\ufeff")]))]
+            if not set(columns) <= set(names):
+                raise ValueError(f"the header {header!r} of {same[0]} lacks a column of {columns}")
+            schema = T.StructType([T.StructField(n if n in columns else f"_{i}", T.StringType()) for i, n in enumerate(names)])
+            parts.append(spark.read.schema(schema).options(**CSV_READ | {"enforceSchema": "true"}).option("multiLine", "true")
+                         .csv([_exact(unquote(f)) for f in same]).select(*columns))
+    return union_batches(parts)
 
 
 def scan_landing(spark: SparkSession, folder: str, schema: T.StructType = schemas.EXPORT) -> DataFrame:

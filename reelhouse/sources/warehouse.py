@@ -10,6 +10,7 @@ only ever touch the warehouse's own folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
+from reelhouse.operators.joins import union_batches
 from reelhouse.sources.tables import conform, empty_frame
 
 LOAD_COLUMN = "load_id"
@@ -29,6 +31,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """The versions ``v=<n>`` of a table that are wholly written, from its folder names (no data read)."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return [int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
+def merge_into(spark: SparkSession, path: str, table: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Replace a current-state table with what ``merge`` makes of it (None at first).
+
+    The result is written as the next version beside the others, and the newest complete
+    version is the table. A merge that breaks off therefore leaves the table as it was."""
+    schema = schemas.WAREHOUSE[table]
+    last = max(complete_versions(spark, path), default=0)
+    current = spark.read.schema(schema).parquet(f"{path}/v={last}") if last else None
+    conform(merge(current), schema).write.mode("overwrite").parquet(f"{path}/v={last + 1}")
+    return spark.read.schema(schema).parquet(f"{path}/v={last + 1}")
+
+
 def load_tag(name: str, ts: datetime) -> str:
     """A folder-safe load id such as ``dim_movie-20250110T000000000000``."""
     return f"{name}-{ts.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
@@ -96,10 +120,7 @@ class Warehouse:
         parts = [p for p in (base, self.own(table, exclude_load, with_partition)) if p is not None]
         if not parts:
             return empty_frame(self.spark, self._out_schema(table, with_partition))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return union_batches(parts)
 
     def load_rows(self, table: str, load: str) -> DataFrame:
         """The rows one load appended."""
@@ -110,13 +131,10 @@ class Warehouse:
         full = self._out_schema(table, True)
         return conform(self.spark.read.schema(full).option("basePath", path).parquet(path), schema)
 
-    def append(self, table: str, df: DataFrame, load: str, keep: tuple[str, ...] = ()) -> None:
+    def append(self, table: str, df: DataFrame, load: str) -> None:
         """Append ``df`` as load ``load``; writing the same load again replaces it.
-        Partitioned tables are split by their partition column inside the load folder.
-        ``keep`` names extra lineage columns stored in the files; table reads, which use
-        the declared schema, do not see them."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
-        out = df.select(*cols, *[F.col(k) for k in keep])
+        Partitioned tables are split by their partition column inside the load folder."""
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields])
         writer = out.write.mode("overwrite")
         if table in schemas.PARTITIONED:
             name, _, source = schemas.PARTITIONED[table]
@@ -125,19 +143,6 @@ class Warehouse:
             writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(name)
         writer.parquet(f"{self.path(table)}/{LOAD_COLUMN}={load}")
 
-    def lineage(self, table: str, column: str, load_prefix: str, before_load: str | None = None) -> DataFrame:
-        """Distinct values of a lineage column kept by the loads whose id starts with
-        ``load_prefix`` (and sorts before ``before_load`` when given)."""
-        path = self.path(table)
-        schema = T.StructType([T.StructField(column, T.StringType()), T.StructField(LOAD_COLUMN, T.StringType())])
-        if not path_exists(self.spark, path):
-            return empty_frame(self.spark, schema).select(column)
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        cond = F.col(LOAD_COLUMN).startswith(load_prefix) & F.col(column).isNotNull()
-        if before_load is not None:
-            cond = cond & (F.col(LOAD_COLUMN) < before_load)
-        return df.where(cond).select(column).distinct()
-
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a (staging) table with ``df``."""
         conform(df, self.schema(table)).write.mode("overwrite").parquet(self.path(table))

@@ -1,10 +1,11 @@
 """Consume-once ingestion of landed CSV export files into the raw history table.
 
-The file stream's checkpoint guarantees each file is loaded once, across runs and
-restarts. Each micro-batch stores the name of every row's source file with its rows;
-once batches are committed, the files they list are moved from the landing folder to
-the archive folder, keeping their relative paths. Files move only after their batch is
-committed, so a replayed batch always finds its files.
+The file stream carries file names only, and its checkpoint guarantees that each file is
+taken once, across runs and restarts. Each micro-batch reads its files, appends their rows,
+and then stores the list of files beside the table. Files on the lists of finished batches
+are moved from the landing folder to the archive folder, keeping their relative paths, so a
+replayed batch always finds its files, and a file with only a header is archived like any
+other. Spark lists no files of zero bytes, so those stay where they are.
 """
 
 from __future__ import annotations
@@ -15,77 +16,78 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse import schemas
-from reelhouse.sources.landing import CSV_READ
-from reelhouse.sources.warehouse import Warehouse
-
-SOURCE_FILE = "source_file"
+from reelhouse.sources.landing import read_history
+from reelhouse.sources.warehouse import LOAD_COLUMN, Warehouse, path_exists
 
 
 def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed export files under ``landing`` (any depth) as a stream of (title, date)
-    with a declared schema, the header checked by name."""
-    reader = (spark.readStream.schema(schemas.EXPORT).options(**CSV_READ)
-              .option("multiLine", "true")
+    """The ``path`` of each export file landed under ``landing`` (any depth), as a stream.
+    The files' content is not read."""
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(landing)
+    return reader.load(landing).select("path")
 
 
 def _load_id(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}-{batch_id:012d}"
 
 
+def _file_lists(wh: Warehouse, table: str) -> str:
+    return f"{wh.path(table)}_files"
+
+
 def archive_consumed(wh: Warehouse, table: str, stream_name: str, landing: str, archive: str,
-                     before_batch: int | None = None) -> int:
-    """Move the landed files that committed loads of ``stream_name`` read to ``archive``.
-    Only files still in the landing folder are touched; returns how many moved. The
-    names collected are those of the landing folder's current files, a bounded list."""
+                     batch_id: int | None = None) -> int:
+    """Move the landed files that finished batches of ``stream_name`` read to ``archive``; with
+    ``batch_id``, those of that batch alone. Only files still in the landing folder are
+    touched; returns how many moved. The names collected are those of the landing folder's
+    current files, a bounded list."""
     spark = wh.spark
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(landing)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    lists = _file_lists(wh, table)
+    if not fs.exists(root) or not path_exists(spark, lists):
         return 0
     root_path = fs.makeQualified(root).toUri().getPath().rstrip("/")
-    present = []  # as stored with the rows (percent-encoded), and as the file system names it
+    present = []
     files = fs.listFiles(root, True)
     while files.hasNext():
-        p = files.next().getPath()
-        if p.getName().endswith(".csv"):
-            present.append((p.toUri().getRawPath(), p.toUri().getPath()))
+        path = files.next().getPath()
+        if path.getName().endswith(".csv"):
+            present.append((path.toString(), path.toUri().getPath()[len(root_path):].lstrip("/")))
     if not present:
         return 0
-    before = None if before_batch is None else _load_id(stream_name, before_batch)
-    consumed = (wh.lineage(table, SOURCE_FILE, f"{stream_name}-", before)
-                .select(F.parse_url(F.col(SOURCE_FILE), F.lit("PATH")).alias("path")))
+    consumed = spark.read.schema(f"path string, {LOAD_COLUMN} string").parquet(lists)
+    load = F.col(LOAD_COLUMN)
+    consumed = consumed.where(load.startswith(f"{stream_name}-") if batch_id is None else load == _load_id(stream_name, batch_id))
     landed = spark.createDataFrame(present, "path string, name string")
     moved = 0
     for row in landed.join(consumed, "path", "left_semi").collect():
-        src = jvm.org.apache.hadoop.fs.Path(root.toUri().getScheme() + ":" + row.name
-                                             if root.toUri().getScheme() else row.name)
-        rel = row.name[len(root_path):].lstrip("/")
-        dst = jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/{rel}")
-        fs.mkdirs(dst.getParent())
-        if fs.rename(src, dst):
+        target = jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/{row.name}")
+        fs.mkdirs(target.getParent())
+        if fs.rename(jvm.org.apache.hadoop.fs.Path(row.path), target):
             moved += 1
     return moved
 
 
 def append_batches_to(wh: Warehouse, table: str, stream_name: str, stamp: Callable[[int], datetime],
                       landing: str | None = None, archive: str | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer appending each micro-batch to ``table``, stamped with
-    ``stamp(batch_id)`` and keeping each row's source file. The load id is the stream
-    and batch id, so a replayed batch replaces its own rows. With ``archive``, files of
-    earlier (committed) batches are archived as each batch starts."""
+    """A ``foreachBatch`` writer appending the rows of each micro-batch's files to ``table``,
+    stamped with ``stamp(batch_id)``. The load id is the stream and batch id, so a replayed
+    batch replaces its own rows. With ``archive``, the files of the batch before, which is
+    committed, are archived as each batch starts."""
     def write(batch: DataFrame, batch_id: int) -> None:
         if archive:
-            archive_consumed(wh, table, stream_name, landing, archive, before_batch=batch_id)
-        rows = (batch.withColumn(SOURCE_FILE, F.input_file_name())
-                .withColumn("insert_timestamp", F.lit(stamp(batch_id)).cast("timestamp")))
-        wh.append(table, rows, _load_id(stream_name, batch_id), keep=(SOURCE_FILE,))
+            archive_consumed(wh, table, stream_name, landing, archive, batch_id - 1)
+        load = _load_id(stream_name, batch_id)
+        files = [row.path for row in batch.collect()]  # the stream's own list of the batch
+        rows = read_history(wh.spark, files)
+        wh.append(table, rows.withColumn("insert_timestamp", F.lit(stamp(batch_id)).cast("timestamp")), load)
+        batch.write.mode("overwrite").parquet(f"{_file_lists(wh, table)}/{LOAD_COLUMN}={load}")
     return write
 
 

@@ -27,7 +27,7 @@ from reelhouse import schemas
 from reelhouse.functions.dates import parse_view_day, week_start
 from reelhouse.functions.text import is_loadable_title
 from reelhouse.sources.tables import empty_frame
-from reelhouse.sources.warehouse import path_exists
+from reelhouse.sources.warehouse import complete_versions, path_exists
 
 DRAIN = {"availableNow": True}
 
@@ -63,22 +63,6 @@ def _count_schema(key: str, key_type: T.DataType) -> T.StructType:
                          T.StructField("v", T.LongType())])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers present in a count table, from its folder names (no data read)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return out
-
-
 def _version(spark: SparkSession, path: str, key: str, key_type: T.DataType, version: int | None) -> DataFrame:
     schema = _count_schema(key, key_type)
     if version is None:
@@ -88,7 +72,7 @@ def _version(spark: SparkSession, path: str, key: str, key_type: T.DataType, ver
 
 def read_counts(spark: SparkSession, path: str, key: str, key_type: T.DataType) -> DataFrame:
     """The latest complete version of a count table: (key, n_views)."""
-    versions = _versions(spark, path)
+    versions = complete_versions(spark, path)
     return _version(spark, path, key, key_type, max(versions) if versions else None)
 
 
@@ -99,7 +83,7 @@ def count_upserter(path: str, key: str, key_type: T.DataType) -> Callable[[DataF
     def write(increments: DataFrame, batch_id: int) -> None:
         spark = increments.sparkSession
         inc = increments.groupBy(key).agg(F.sum("n").alias("inc"))
-        earlier = [v for v in _versions(spark, path) if v < batch_id]
+        earlier = [v for v in complete_versions(spark, path) if v < batch_id]
         previous = _version(spark, path, key, key_type, max(earlier) if earlier else None)
         merged = (previous.join(inc, key, "full_outer")
                   .select(key, (F.coalesce("n_views", F.lit(0)) + F.coalesce("inc", F.lit(0))).alias("n_views"),

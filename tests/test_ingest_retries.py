@@ -10,7 +10,7 @@ import pytest
 from reelhouse import schemas
 from reelhouse.plans import ingest
 from reelhouse.sources.catalogue import StoredResponses
-from reelhouse.sources.landing import land_snapshot
+from reelhouse.sources.landing import land_snapshot, read_history
 from reelhouse.sources.warehouse import Warehouse
 from reelhouse.streaming.file_ingest import ingest_new_files
 
@@ -62,3 +62,25 @@ def test_files_with_spaces_in_their_names_are_archived(spark):
     assert loaded(wh) == [("Blue Door", "05/02/2023")] * 2
     assert [n for n in os.listdir(f"{root}/landing") if n.endswith(".csv")] == []
     assert {"viewing history (1).csv", "50% ü.csv"} <= set(os.listdir(f"{root}/archive"))
+
+
+def test_columns_are_found_by_name_and_every_file_is_archived(spark):
+    # Export files made up for this test.
+    files = {"plain.csv": "Title,Date\nBlue Door,05/02/2023\n", "turned [1].csv": '\ufeffDate,"Title"\r\n06/02/2023,"Quiet, Field"\r\n',
+             "wide.csv": "Profile,title,Country,DATE\nA,Blue Door,NO,07/02/2023\n", "header.csv": "Title,Date\n"}
+    root = tempfile.mkdtemp(prefix="reelhouse-headers-")
+    os.mkdir(f"{root}/landing")
+    for name, text in files.items():
+        with open(f"{root}/landing/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    wh = Warehouse(spark, f"{root}/wh")
+    for _ in range(2):
+        ingest_new_files(wh, f"{root}/landing", f"{root}/archive", f"{root}/ck", RUN)
+        assert loaded(wh) == [("Blue Door", "05/02/2023"), ("Blue Door", "07/02/2023"), ("Quiet, Field", "06/02/2023")]
+        assert {n for n in os.listdir(f"{root}/archive") if n.endswith("csv")} == set(files)
+
+
+def test_a_header_without_a_title_is_an_error(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("Name,Date\nBlue Door,05/02/2023\n")  # made up
+    with pytest.raises(ValueError, match="Name,Date"):
+        read_history(spark, [str(tmp_path / "other.csv")])
