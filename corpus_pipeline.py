@@ -47,9 +47,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_folder: str) -> DataFrame:
+def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table; the last one's result."""
-    docs = spark.read.parquet(f"{tables_folder.rstrip('/')}/documents.parquet")
+    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_folder), name)
+        docs = stored(stage(spark, docs, folder), name)
     return docs
