@@ -1,11 +1,12 @@
-"""Benchmark passages in a corpus, found by latent semantic retrieval and confirmed in the words.
-
-1. Every benchmark item becomes a TF-IDF vector over the benchmark's words, with document
-   frequencies from the whole corpus. A randomised SVD, whose products are computed by
-   tasks over the items, gives the latent space.
-2. Every passage of a document (``WINDOW`` words, each overlapping the next by half) is projected and
-   compared with all items; those above ``COSINE`` are candidates.
-3. A candidate's surrounding words are compared with the item's in order. A longest common
+"""Benchmark passages in a corpus: found by their rarer words and confirmed in word order.
+
+A match has at least ``PARAPHRASE`` of an item's words, in order. Every step before the last only
+leaves out what can't be one, so no match is lost on the way:
+
+1. Of an item's words, a match lacks too few to lack all of the rarest ones (the item's signs, one
+   more than may be missing). Each place where a document has a sign is a candidate.
+2. A candidate stays if a stretch of about the item's length has enough of its words in any order.
+3. Its surrounding words are compared with the item's in order. A longest common
    subsequence of ``COPY`` of the item is a copy. One of at least ``PARAPHRASE`` is a
    paraphrase if the item's answer, its last sentence, is there too.
 
@@ -24,15 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words
-from reelhouse.llm.storage import bound_batches, stored
-
-WINDOW = 32  # words in a passage
-STRIDE = WINDOW // 2
-RANK = 128  # latent dimensions
-SPARE = 16  # more directions sampled by the SVD than it keeps
-POWER_STEPS = 3
-SLOTS = 1 << 16  # hashed words; a bound on the model, whatever the benchmark's size
-COSINE = 0.6  # copied passages, short ones among other words too, measure 0.7 and more
+from reelhouse.llm.storage import bound_batches
+
+STRIDE = 16  # words; signs this close together are one candidate
+SLOTS = 1 << 16  # hashed words
 COPY = 0.8
 PARAPHRASE = 0.6
 ANSWER = 0.8  # of the answer's words, in order
@@ -85,122 +81,64 @@ def _item(row) -> Item:
     return Item(row.item_id, own, keys(sentences[-1]), Counter(own.tolist()))
 
 
-def passage_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many passages of all documents each hashed word of a vocabulary occurs, and the
-    number of passages. (Frequencies count passages side by side, without overlap.)"""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(SLOTS, bool)
-        known[vocabulary] = True
-        total, passages = np.zeros(SLOTS, np.int64), 0
-        for batch in batches:
-            data, offsets = words.text_bytes(batch.column("text"))
-            for first, last in words.row_blocks(offsets, BLOCK):
-                keys, rows = word_keys(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-                place = slots(keys)
-                passage = np.arange(len(keys)) // WINDOW
-                seen = known[place]
-                pairs = np.unique(passage[seen] * SLOTS + place[seen])
-                total += np.bincount(pairs % SLOTS, minlength=SLOTS)
-                passages += len(keys) // WINDOW + 1
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], passages))], ["slot", "n"])
-
-    counts = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(SLOTS + 1, np.int64)
-    out[counts["slot"]] = counts["n"]
-    return out[:SLOTS], int(out[-1])
-
-
-def latent_space(items: DataFrame, weight: np.ndarray) -> np.ndarray:
-    """The leading right singular vectors (hashed word, dimension) of the items' TF-IDF matrix.
-
-    ``items`` has ``slots array<int>``, an item's hashed words; ``weight`` is each word's inverse
-    document frequency. Tasks multiply their rows of the matrix with a random sample of directions and
-    with its transpose; only sums with a row per word reach the driver, ``SLOTS`` at most.
-    """
-    used = np.flatnonzero(weight)
-    size = min(RANK + SPARE, len(used))
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(used), size)))[0]
-    row_of = np.zeros(SLOTS, np.int64)
-    row_of[used] = np.arange(len(used))
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        shared = items.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shared.value.shape)
-            seen = np.zeros(len(total), bool)
-            for batch in batches:
-                for found in batch.column("slots"):
-                    own = found.values.to_numpy()
-                    own = own[weight[own] > 0]
-                    if len(own):
-                        v = weight[own] / np.sqrt(np.square(np.bincount(own, weight[own])).sum())
-                        at = row_of[own]
-                        np.add.at(total, at, np.outer(v, v @ shared.value[at]))
-                        seen[at] = True
-            rows = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(list(total[rows]), pa.list_(pa.float64()))], ["row", "sums"])
-
-        parts = items.mapInArrow(multiply, "row long, sums array<double>")
-        added = parts.groupBy("row").agg(*[F.sum(F.col("sums")[i]).alias(f"c{i}") for i in range(basis.shape[1])]).toPandas()
-        out = np.zeros(basis.shape)
-        out[added["row"]] = added.drop(columns="row")
-        return out
-
-    for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(product(basis))[0]
-    inner = basis.T @ product(basis)
-    values, vectors = np.linalg.eigh((inner + inner.T) / 2)
-    out = np.zeros((SLOTS, min(RANK, size)), np.float32)
-    out[used] = basis @ vectors[:, np.argsort(-values)[:RANK]]
-    return out
-
-
-def _unit(v: np.ndarray) -> np.ndarray:
-    return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
-
-
 @dataclass(eq=False)
 class Index:
     """What tasks need to search."""
 
     items: list[Item]
-    row: np.ndarray  # of each hashed word in ``projection``; -1 if it tells nothing
-    projection: np.ndarray
-    vectors: np.ndarray
+    lengths: np.ndarray  # words of each item
+    first: np.ndarray  # where each hashed word's items begin in ``signed``, and the end
+    signed: np.ndarray  # the items that have the word as a sign
+    word: np.ndarray  # row of each hashed word in ``held``; 0 if no item has it
+    held: np.ndarray  # (word, item) as packed bits: whether the item has the word
+
+
+def _span(length):
+    """Words of a text in which an item is looked for, so that words far apart don't add up."""
+    return length + length // 4
+
+
+def _with_enough_words(place: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, index: Index) -> np.ndarray:
+    """Which candidates can match: some stretch between ``low`` and ``high`` has ``PARAPHRASE`` of the item's
+    words in any order. A match always has, so this loses none. ``place`` is each word's row in ``held``."""
+    lengths = index.lengths[item]
+    out = np.zeros(len(item), bool)
+    for length in np.unique(lengths).tolist():
+        span, own = _span(length), np.flatnonzero(lengths == length)
+        width = STRIDE + 2 * span
+        for some in np.array_split(own, len(own) * width // BLOCK + 1):
+            at = low[some, None] + np.arange(width)
+            bits = index.held[place[np.minimum(at, len(place) - 1)], item[some, None] >> 3] >> (7 - (item[some, None] & 7)).astype(np.uint8) & 1
+            hits = np.cumsum(bits * (at < high[some, None]), axis=1, dtype=np.int32)
+            hits[:, span:] -= hits[:, :-span].copy()
+            out[some] = hits.max(axis=1) >= PARAPHRASE * length
+    return out
 
 
 def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
     """Row, item, shares of the item and of its answer that are there in order, and the first word."""
-    place, projection = index.row[slots(keys)], index.projection
-    told = np.flatnonzero(place >= 0)
-    halves = np.concatenate([np.arange(low, max(high, low + 1), STRIDE) for low, high in zip(rows[:-1], rows[1:], strict=True)])
-    owner = np.searchsorted(rows, halves, "right") - 1
-    half_of = np.searchsorted(halves, told, "right") - 1
-    sums = np.zeros((len(halves) + 1, projection.shape[1]), np.float32)
-    edges = np.flatnonzero(np.diff(half_of, prepend=-1))
-    count = np.diff(np.append(edges, len(told)))
-    for k in range(STRIDE):  # the k-th telling word of every half passage
-        some = edges[count > k]
-        sums[half_of[some]] += projection[place[told[some + k]]]
-    joined = np.append(owner[1:] == owner[:-1], False)
-    sums[:-1][joined] += sums[1:][joined]
-    near = _unit(sums[:-1]) @ index.vectors.T >= COSINE
+    place = slots(keys)
+    count = index.first[place + 1] - index.first[place]
+    told = np.repeat(np.arange(len(keys)), count)
+    near = index.signed[np.arange(len(told)) + np.repeat(index.first[place] - np.cumsum(count) + count, count)]
+    owner = np.searchsorted(rows, told, "right") - 1
+    begin = rows[owner] + (told - rows[owner]) // STRIDE * STRIDE
+    _, once = np.unique(begin * len(index.items) + near, return_index=True)
+    near, owner, begin = near[once], owner[once], begin[once]
+    spans = _span(index.lengths[near])
+    lows, highs = np.maximum(rows[owner], begin - spans), np.minimum(rows[owner + 1], begin + STRIDE + spans)
+    able = _with_enough_words(index.word[place], lows, highs, near, index)
     seen: set[tuple[int, int]] = set()
-    for h, i in zip(*np.nonzero(near), strict=True):
-        item, doc, at = index.items[i], int(owner[h]), int(halves[h])
+    for doc, i, low, high in zip(*(a[able].tolist() for a in (owner, near, lows, highs)), strict=True):
+        item = index.items[i]
         if (doc, i) in seen:
             continue
-        low = max(rows[doc], at - len(item.keys))
-        around = keys[low:min(rows[doc + 1], at + WINDOW + len(item.keys))]
+        around = keys[low:high]
         # Words in common in any order are quicker to count, and never fewer than those in order.
         there = item.counts.keys() & around.tolist()
         if sum(map(item.counts.__getitem__, there)) < PARAPHRASE * len(item.keys) or common_in_order(item.keys, around) < PARAPHRASE * len(item.keys):
             continue
-        # The best stretch of about the item's length, so that words far apart don't add up.
-        span = len(item.keys) + len(item.keys) // 4
+        span = _span(len(item.keys))
         step = max(1, len(item.keys) // 8)
         starts = range(0, max(1, len(around) - span + step), step)
         share, best = max((common_in_order(item.keys, around[s:s + span]) / len(item.keys), -s) for s in starts)
@@ -210,30 +148,30 @@ def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple
             yield doc, item, share, answer, int(low - best - rows[doc])
 
 
-def fit(documents: DataFrame, benchmark: DataFrame) -> Index | None:
-    """The search index of a benchmark, weighted by a corpus; None if no item has words.
+def fit(benchmark: DataFrame) -> Index | None:
+    """The search index of a benchmark; None if no item has words.
 
     The items are held by the driver and by every task, so a benchmark must fit their memory.
     """
-    spark = documents.sparkSession
-    bound_batches(spark)
+    bound_batches(benchmark.sparkSession)
     items = [i for i in map(_item, benchmark.where("text is not null and item_id is not null")
                             .select("item_id", F.lower("text").alias("text")).toLocalIterator()) if len(i.keys)]
     if not items:
         return None
-    vocabulary = np.unique(np.concatenate([slots(i.keys) for i in items]))
-    frequency, passages = passage_frequencies(documents.select(F.lower("text").alias("text")), vocabulary)
-    weight = np.zeros(SLOTS)
-    weight[vocabulary] = np.log((passages + 1) / (frequency[vocabulary] + 1))
-    weight[weight < 1.5] = 0  # words in over a fifth of all passages tell nothing
-    if not weight.any():  # a corpus of a few passages, in which every word is frequent
-        weight[vocabulary] = 1.0
-    rows = stored(spark.createDataFrame([(slots(i.keys).tolist(),) for i in items], "slots array<int>"), "items")
-    projection = (latent_space(rows, weight) * weight[:, None]).astype(np.float32)
-    used = np.flatnonzero(projection.any(axis=1))
-    row = np.full(SLOTS, -1, np.int32)
-    row[used] = np.arange(len(used))
-    return Index(items, row, projection[used], _unit(np.stack([projection[slots(i.keys)].sum(axis=0) for i in items])))
+    common = np.bincount(np.concatenate([np.unique(slots(i.keys)) for i in items]), minlength=SLOTS)  # items with the word
+    vocabulary = np.flatnonzero(common)
+    word = np.zeros(SLOTS, np.int32)
+    word[vocabulary] = np.arange(len(vocabulary)) + 1
+    held = np.zeros((len(vocabulary) + 1, -(-len(items) // 8)), np.uint8)
+    signs = []
+    for n, i in enumerate(items):
+        own = slots(i.keys)
+        held[word[own], n >> 3] |= 128 >> (n & 7)
+        least = sum(k < PARAPHRASE * len(own) for k in range(len(own)))  # words that a match has
+        rarest = own[np.argsort(common[own], kind="stable")][:len(own) - least + 1]
+        signs += [(slot, n) for slot in np.unique(rarest).tolist()]
+    slot, signed = np.array(sorted(signs)).T
+    return Index(items, np.array([len(i.keys) for i in items]), np.searchsorted(slot, np.arange(SLOTS + 1)), signed, word, held)
 
 
 def _search(column: pa.Array, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
@@ -256,7 +194,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
     spark = documents.sparkSession
     id_kind, doc_kind = (t.schema[c].dataType.simpleString() for t, c in ((benchmark, "item_id"), (documents, "doc_id")))
     schema = f"doc_id {doc_kind}, item_id {id_kind}, kind string, share double, answer_share double, first_word long"
-    index = fit(documents, benchmark)
+    index = fit(benchmark)
     if index is None:
         return spark.createDataFrame([], schema)
     shared = spark.sparkContext.broadcast(index)
@@ -275,7 +213,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows that hold a benchmark item; all other rows and all columns stay as they were."""
-    index = fit(documents, benchmark)
+    index = fit(benchmark)
     if index is None:
         return documents
     shared = documents.sparkSession.sparkContext.broadcast(index)

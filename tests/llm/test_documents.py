@@ -157,6 +157,23 @@ def test_copied_and_paraphrased_benchmark_items_are_found(spark):
     assert {d[0] for d in docs} - {d.doc_id for d in left.collect()} == {100, 103}
 
 
+def test_short_paraphrases_between_other_items_are_found(spark):
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(5, 9))) for _ in range(2000)]
+    items = [(i, " ".join(r.choices(words, k=12)) + ". " + " ".join(r.choices(words, k=3))) for i in range(60)]
+    docs = [(1000 + i, " ".join(r.choices(words, k=300))) for i in range(100)]
+    want = []
+    for i in range(0, 60, 3):
+        changed = items[i + 1][1].split()
+        for at in r.sample(range(12), 6):  # 9 of 15 words stay
+            changed[at] = "other"
+        docs.append((i, " ".join([items[i][1], *changed, items[i + 2][1]])))
+        want += [(i, i, "copy"), (i, i + 1, "paraphrase"), (i, i + 2, "copy")]
+    frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated_passages(frame, benchmark).collect()
+    assert sorted((f.doc_id, f.item_id, f.kind) for f in found) == want
+
+
 def test_tables_without_rows(spark, docs, tmp_path):
     none = docs.where("false")
     tokens = byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
