@@ -174,6 +174,16 @@ def test_short_paraphrases_between_other_items_are_found(spark):
     assert sorted((f.doc_id, f.item_id, f.kind) for f in found) == want
 
 
+def test_an_item_in_half_of_all_passages_is_found_in_each(spark):
+    r = random.Random(5)
+    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(5, 9))) for _ in range(500)]
+    items = [(i, " ".join(r.choices(words, k=14)) + ".") for i in range(20)]
+    docs = [(i, items[0][1] if i % 2 else " ".join(r.choices(words, k=30))) for i in range(200)]
+    frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated_passages(frame, benchmark).collect()
+    assert sorted((f.doc_id, f.item_id, f.kind) for f in found) == [(i, 0, "copy") for i in range(1, 200, 2)]
+
+
 def test_tables_without_rows(spark, docs, tmp_path):
     none = docs.where("false")
     tokens = byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
