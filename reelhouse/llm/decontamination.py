@@ -8,13 +8,15 @@ leaves out what can't be one, so no match is lost on the way:
 2. A candidate stays if a stretch of about the item's length has enough of its words in any order.
 3. Its surrounding words are compared with the item's in order. A longest common
    subsequence of ``COPY`` of the item is a copy. One of at least ``PARAPHRASE`` is a
-   paraphrase if the item's answer, its last sentence, is there too.
+   paraphrase if the item's answer, its last sentence or line, is there too. An item of one
+   sentence has no answer of its own, and ``PARAPHRASE`` of it is enough.
 
 Words are runs of characters without white space and ASCII punctuation, in lower case.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +39,7 @@ BLOCK = 1 << 20  # bytes of text in one step
 SEPARATORS = words.SPACES.copy()
 SEPARATORS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 VALUES = words.byte_values(SEPARATORS)
+SENTENCE_END = re.compile(r"[.?!]+[\"')\]”’»]*\s+|[。？！]|[\r\n]+")
 
 
 def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +70,8 @@ def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
 class Item:
     item_id: int
     keys: np.ndarray
-    answer: np.ndarray
+    answer: np.ndarray  # the whole item if it is one sentence
+    answered: bool  # whether the answer is a sentence of its own
     counts: dict[int, int]  # how often each word's key occurs
 
 
@@ -76,9 +80,9 @@ def _item(row) -> Item:
         data = np.frombuffer(text.encode(), np.uint8)
         return word_keys(data, np.array([0, len(data)]))[0]
 
-    sentences = [s for s in row.text.replace("\n", " ").split(". ") if len(keys(s))] or [""]
+    sentences = [s for s in SENTENCE_END.split(row.text) if len(keys(s))] or [""]
     own = keys(row.text)
-    return Item(row.item_id, own, keys(sentences[-1]), Counter(own.tolist()))
+    return Item(row.item_id, own, keys(sentences[-1]), len(sentences) > 1, Counter(own.tolist()))
 
 
 @dataclass(eq=False)
@@ -143,7 +147,7 @@ def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple
         starts = range(0, max(1, len(around) - span + step), step)
         share, best = max((common_in_order(item.keys, around[s:s + span]) / len(item.keys), -s) for s in starts)
         answer = common_in_order(item.answer, around[-best:-best + span]) / max(1, len(item.answer))
-        if share >= COPY or share >= PARAPHRASE and answer >= ANSWER:
+        if share >= COPY or share >= PARAPHRASE and (answer >= ANSWER or not item.answered):
             seen.add((doc, i))
             yield doc, item, share, answer, int(low - best - rows[doc])
 

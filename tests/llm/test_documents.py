@@ -184,6 +184,14 @@ def test_an_item_in_half_of_all_passages_is_found_in_each(spark):
     assert sorted((f.doc_id, f.item_id, f.kind) for f in found) == [(i, 0, "copy") for i in range(1, 200, 2)]
 
 
+def test_paraphrases_need_the_answer_of_items_that_have_one(spark):
+    items = [(1, "a1 a2 a3 a4 a5 a6 a7 a8 a9 a10"), (2, "b1 b2 b3 b4 b5 b6 b7 b8? b9 b10"), (3, "c1 c2 c3 c4 c5 c6 c7 c8\nc9 c10")]
+    docs = [(1, "a1 a2 a3 x a5 a6 x a8 a9 x"), (2, "b1 b2 x b4 x b6 b7 x b9 b10"), (3, "c1 c2 x c4 x c6 c7 x c9 c10"), (4, "b1 b2 b3 b4 b5 b6 b7 x x x")]
+    frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated_passages(frame, benchmark).collect()
+    assert sorted((f.doc_id, f.item_id, f.kind) for f in found) == [(i, i, "paraphrase") for i in (1, 2, 3)]
+
+
 def test_tables_without_rows(spark, docs, tmp_path):
     none = docs.where("false")
     tokens = byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
