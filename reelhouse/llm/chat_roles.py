@@ -6,12 +6,14 @@ themselves; the model learns from the assistant's words alone. System messages s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.storage import stored
+
 SYSTEM = "system"
 UNNAMED = "unknown"
-TURNS_PER_PART = 512  # turn numbers in one example; a longer dialogue goes on in further parts
+TURNS_PER_PART = 512  # turn numbers, and messages, in one example; a longer dialogue goes on in further parts
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
@@ -39,6 +41,35 @@ def _head(message: Column) -> Column:
     return F.concat(F.lit(OPEN), message["role"], name, F.lit("\n"))
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """``conv_id, part, turn, role, text`` with at most ``TURNS_PER_PART`` different rows in a part.
+
+    Turn numbers alone make the parts of most dialogues. Where many rows share turn numbers, the dialogue's
+    rows are sorted over all tasks, and counts per task tell each row's place.
+    """
+    block = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0))
+    rows = turns.select("conv_id", block.alias("part"), "turn", "role", "text")
+    crowded = stored(rows.groupBy("conv_id", "part").count().where(F.col("count") > TURNS_PER_PART)
+                     .select(F.col("conv_id").alias("_conv")).distinct(), "crowded")
+    same = F.col("conv_id").eqNullSafe(F.col("_conv"))
+    order = ["conv_id", "part", "turn", "role", "text"]
+    placed = stored(rows.join(crowded, same, "left_semi").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.spark_partition_id()), "placed")
+
+    of_part = Window.partitionBy("_conv", "_part")
+    earlier = of_part.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    more = F.ceil(F.col("_all") / TURNS_PER_PART) - 1  # parts that a block of turn numbers takes beyond its own
+    so_far = F.sum(F.when(F.col("_before") == 0, more).otherwise(0)).over(Window.partitionBy("_conv").orderBy("_part", "_task"))
+    counts = (placed.groupBy(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), F.col("_task").alias("_in"))
+              .agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).withColumnRenamed("_in", "_task")
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn("_all", F.sum("_n").over(of_part))
+              .withColumn("_shift", so_far - more).withColumnRenamed("_task", "_in"))
+    place = F.col("_before") + F.col("_at") - F.col("_first")
+    cut = placed.join(counts, same & (F.col("part") == F.col("_part")) & (F.col("_task") == F.col("_in"))).withColumn(
+        "part", F.col("part") + F.col("_shift") + F.floor(place / TURNS_PER_PART))
+    return rows.join(crowded, same, "left_anti").union(cut.select(rows.columns))
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """An example for every participant of every dialogue in ``turns(conv_id, turn, role, text)``.
 
@@ -50,13 +81,13 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     * ``learn_spans``: ``begin, end`` in characters of what the model should learn to write in it,
       the assistant's contents with their end markers.
 
-    Turn numbers from 0 to ``TURNS_PER_PART - 1`` are part 0, and so on, so no row grows without bound.
+    Turn numbers from 0 to ``TURNS_PER_PART - 1`` are part 0, and so on. If more messages than that share
+    them, they take several parts and later ones move up, so no row grows without bound.
     Rows repeated exactly count once. A NULL text is empty; a NULL role is a user named ``unknown`` and
     no participant; a NULL turn comes first; rows with a NULL conv_id form one dialogue. A dialogue of
     system messages alone gives no example.
     """
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0))
-    said = turns.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("said"))
+    said = _in_parts(turns).groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("said"))
     speakers = turns.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("_conv"), F.col("role").alias("perspective")).distinct()
     rotated = said.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
         "conv_id", "perspective", "part", F.transform("said", lambda m: _message(m, F.col("perspective"))).alias("messages"))

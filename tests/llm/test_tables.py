@@ -57,6 +57,18 @@ def test_every_participant_has_an_example(spark):
     assert ann.text.endswith("<|im_start|>user name=Cy\nYes.<|im_end|>\n")
 
 
+def test_no_part_grows_when_turn_numbers_repeat(spark):
+    # Invented messages: many without a conversation or a turn number, and one dialogue that goes on after them.
+    turns = [(c, t, "Ann" if i % 2 else "Bo", f"message {i:05}") for c, t, n in ((None, 1, 1300), (None, 2, 300), (1, None, 600), (1, 600, 3), (2, 0, 2)) for i in range(n)]
+    rows = chat_roles.rotate_perspectives(spark.createDataFrame(turns * 2, "conv_id long, turn long, role string, text string")).where("perspective = 'Ann'").collect()
+    parts = {(r.conv_id, r.part): [m.content for m in r.messages] for r in rows}
+    assert {k: len(m) for k, m in parts.items()} == {(None, 0): 512, (None, 1): 512, (None, 2): 512, (None, 3): 64, (1, 0): 512, (1, 1): 88, (1, 2): 3, (2, 0): 2}
+    for conv in (None, 1, 2):
+        got = [m for (c, _), said in sorted(parts.items(), key=lambda p: p[0][1]) if c == conv for m in said]
+        want = sorted({t for t in turns if t[0] == conv}, key=lambda t: (t[1] or 0, t[2], t[3]))
+        assert got == [t[3] for t in want]
+
+
 def test_graph_search_finds_nearly_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "SHARD", 700)
     r = np.random.default_rng(2)
