@@ -120,9 +120,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(parts.view(np.int64))
             sketches.append(odd_sketch(samples).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
+            [batch.column("doc_id"), batch.column("n_bytes"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
              pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-            ["doc_id", "n_bytes", "n_shingles", "class", "bands", "sketch"])
+            ["doc_id", "n_bytes", "text_key", "n_shingles", "class", "bands", "sketch"])
 
 
 def forest(n: int, similar) -> list[tuple[int, int]]:
@@ -180,9 +180,6 @@ def _by_full_sets(threshold: float):
         out = []
         for group in _groups(rows, "family"):
             sets = list(shingle_sets(pa.array(group["text"], pa.large_string())))
-            # A doc_id that other texts repeat also brings those; they belong to other classes.
-            own_text = [class_of(s) == c for s, c in zip(sets, group["class"], strict=True)]
-            sets, group = [s for s, yes in zip(sets, own_text, strict=True) if yes], group[own_text]
             sketch = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
             ids = group["class"].tolist()
 
@@ -216,12 +213,12 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.85) -> Data
     has a NULL component_id and is kept.
     """
     bound_batches(documents.sparkSession)
-    texts = documents.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    sketches = stored(texts.mapInArrow(_sketches, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes long, {SKETCH_FIELDS}"), "sketches")
+    texts = documents.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.md5("text").alias("text_key"))
+    sketches = stored(texts.mapInArrow(_sketches, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes long, text_key string, {SKETCH_FIELDS}"), "sketches")
     classes = stored(
         sketches.where("class is not null").groupBy("class").agg(
-            F.min("doc_id").alias("first_id"), F.max("n_bytes").alias("n_bytes"), F.max(F.struct("bands", "sketch")).alias("made"))
-        .select("class", "first_id", "n_bytes", "made.bands", "made.sketch"), "classes")
+            F.min("doc_id").alias("first_id"), F.max("n_bytes").alias("n_bytes"), F.min("text_key").alias("text_key"), F.max(F.struct("bands", "sketch")).alias("made"))
+        .select("class", "first_id", "n_bytes", "text_key", "made.bands", "made.sketch"), "classes")
 
     bucket = F.posexplode("bands").alias("band", "value")
     members = classes.select("class", "sketch", bucket).select(
@@ -232,10 +229,11 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.85) -> Data
     met = packs(members.join(chosen, "bucket"), "bucket", "class", "one", BUCKET_LIMIT)
     families = components(met.groupBy("pack").applyInPandas(_by_sketch(threshold), "a long, b long"))
 
-    # The text of a class is that of its first document.
+    # One text stands for a class. It is found by its own key, since a doc_id can be missing or repeated.
     related = classes.join(families.select(F.col("node").alias("class"), F.col("component").alias("family")), "class")
-    packed = packs(related.select("class", "family", "first_id", "n_bytes", "sketch"), "family", "class", "n_bytes", FAMILY_LIMIT)
-    with_text = packed.join(texts.select("doc_id", "text"), F.col("first_id").eqNullSafe(F.col("doc_id")))
+    packed = packs(related.select("class", "family", "text_key", "n_bytes", "sketch"), "family", "class", "n_bytes", FAMILY_LIMIT)
+    wanted = texts.select("text_key", "text").join(related.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    with_text = packed.join(wanted, "text_key")
     linked = components(with_text.select("pack", "family", "class", "sketch", "text").groupBy("pack")
                         .applyInPandas(_by_full_sets(threshold), "a long, b long"))
 

@@ -66,6 +66,25 @@ def test_near_duplicates_are_the_components_of_similar_pairs(spark, docs, percen
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_each_class_brings_one_text_when_ids_are_missing_or_repeated(spark, monkeypatch):
+    real = near_duplicates._by_full_sets
+
+    def checked(threshold):
+        link = real(threshold)
+
+        def run(rows):
+            assert len(rows) <= 40, "more texts than classes"
+            return link(rows)
+
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_by_full_sets", checked)
+    texts = [" ".join(f"w{i}x{k}" for k in range(60 + more)) for i in range(20) for more in (0, 1)]
+    rows = [(i, t) for n, t in enumerate(texts) for i in ([None] * 3 if n < 20 else [7])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in got), key=key) == [(7, 7)] * 20 + [(None, None)] * 60
+
+
 def test_one_document_of_each_group_stays_with_its_columns(docs):
     left = near_duplicates.without_near_duplicates(docs, 0.8)
     assert left.columns == docs.columns
