@@ -16,20 +16,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _whole_json(body) -> Column:
-    """The body if it is one JSON value; NULL with other text after it or when cut short."""
-    return F.when(F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]"))) == 1, _col(body))
+# Spark's reader takes single quotes and NaN by default; JSON has neither.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(body) -> Column:
+    """Whether a body is exactly one JSON value. False for NULL.
+
+    Spark's readers stop after the first value and ignore what follows. So the body is read as
+    the first element of a list whose second is a digest of the body: it is only found there if
+    the body is one whole value."""
+    digest = F.md5(_col(body))
+    items = F.from_json(F.concat(F.lit("["), _col(body), F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(F.get(items, F.lit(1)) == digest, F.lit(False))
 
 
 def parse_search_results(body) -> Column:
     """The ordered ``results`` array of a search response body; NULL when the body is not
     valid JSON (cut short, HTML, empty) or has no results array."""
-    return F.from_json(_whole_json(body), schemas.SEARCH_BODY).getField("results")
+    return F.from_json(F.when(is_json(body), _col(body)), schemas.SEARCH_BODY, STRICT_JSON).getField("results")
 
 
 def parse_genre_list(body) -> Column:
     """The ``genres`` array of a genre-list response body; NULL when unparseable."""
-    return F.from_json(_whole_json(body), schemas.GENRE_BODY).getField("genres")
+    return F.from_json(F.when(is_json(body), _col(body)), schemas.GENRE_BODY, STRICT_JSON).getField("genres")
 
 
 def is_usable_search(status_code, results) -> Column:

@@ -43,10 +43,11 @@ def episode_show(title) -> Column:
 
 
 def episode_season(title) -> Column:
-    """Season number of an episode title, as a decimal number; NULL for other titles."""
+    """Season number of an episode title: its digits without leading zeros, as text, since a
+    title may hold any number of digits. NULL for other titles."""
     title = _col(title)
     return F.when(title.rlike(EPISODE_PATTERN),
-                  F.regexp_extract(title, EPISODE_PATTERN, 2).cast("decimal(38,0)"))
+                  F.ltrim(F.regexp_extract(title, EPISODE_PATTERN, 2), F.lit("0")))
 
 
 def normal_title(title) -> Column:

@@ -5,6 +5,9 @@ Loads are safe to repeat. A load excludes its own earlier attempt (same load id)
 the target it anti-joins against and then replaces that attempt, so a retry after a
 crash leaves the same rows as one clean run. The watermark moves last, and the anti
 joins make a re-run after it a no-op.
+
+A single load takes every row at or after the watermark. ``run_transform`` also sets an upper
+``cutoff``, since it moves the watermark there: rows that arrive during the run wait for the next.
 """
 
 from __future__ import annotations
@@ -61,8 +64,7 @@ def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True,
     ``dedupe=False`` skips the (title, id) check, so known rows such as unmatched
     titles are inserted again on every load (plain append semantics)."""
     load = load_tag("dim_movie", run_ts)
-    pairs = model.export_pairs(wh.read("raw_movie"), _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
-                               cutoff or just_after(run_ts))
+    pairs = model.export_pairs(wh.read("raw_movie"), _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff)
     staged = model.stage_dim_movie(pairs, wh.read("raw_movie_details"),
                                    wh.read("dim_movie", exclude_load=load), dedupe=dedupe)
     return promote_staging(wh, "stg_movie", "dim_movie", staged, run_ts, load)
@@ -72,8 +74,7 @@ def load_dim_genre(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime
     """Insert genres whose id the genre dimension lacks."""
     load = load_tag("dim_genre", run_ts)
     staged = model.stage_dim_genre(wh.read("raw_genre_details"), wh.read("dim_genre", exclude_load=load),
-                                   _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
-                                   cutoff or just_after(run_ts))
+                                   _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff)
     return promote_staging(wh, "stg_genre", "dim_genre", staged, run_ts, load)
 
 
@@ -82,8 +83,7 @@ def load_bridge(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | N
     load = load_tag("bridge", run_ts)
     staged = model.stage_bridge(wh.read("raw_movie_details"),
                                 wh.read("bridge_movie_genre", exclude_load=load),
-                                _mark(wh, TRANSFORM, run_ts) if mark is None else mark,
-                                cutoff or just_after(run_ts))
+                                _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff)
     return promote_staging(wh, "stg_bridge_movie_genre", "bridge_movie_genre", staged, run_ts, load)
 
 
@@ -93,7 +93,6 @@ def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
     Must follow ``load_dim_movie`` of the same run."""
     load = load_tag("fact", run_ts)
     mark = _mark(wh, TRANSFORM, run_ts) if mark is None else mark
-    cutoff = cutoff or just_after(run_ts)
     raw = wh.read("raw_movie")
     rows = model.loadable_rows(raw, mark, cutoff)
     wh.append("quarantine_streaming", model.quarantine_rows(rows), load)
@@ -139,9 +138,8 @@ def warehouse_over_inputs(spark, root: str, inputs) -> Warehouse:
     })
 
 
-# Bounds of a rebuild: every row, whatever its load time.
+# Mark of a rebuild: every row, whatever its load time.
 EARLIEST = datetime(1, 1, 1, tzinfo=timezone.utc)
-LATEST = datetime(9999, 12, 31, tzinfo=timezone.utc)
 RAW_TABLES = ("raw_movie", "raw_movie_details", "raw_genre_details")
 
 
@@ -149,17 +147,15 @@ def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Ware
     """Backfill: rebuild dimensions, bridge and facts from every raw row of ``wh`` into a
     new warehouse at ``new_root``, ignoring watermarks and existing targets, then set
     its transform watermark to the rebuild time; other flows keep their marks. The new
-    warehouse replaces the model as a whole; its raw zone reads the old one's raw tables. Detail rows without a
-    movie id identify no movie, so a rebuild resolves titles to non-NULL ids only (NULL
-    when a title has none)."""
-    base = {t: wh.read(t) for t in RAW_TABLES}
-    base["raw_movie_details"] = base["raw_movie_details"].where(F.col("id").isNotNull())
-    fresh = Warehouse(wh.spark, new_root, base=base)
+    warehouse replaces the model as a whole; its raw zone reads the old one's raw tables. The
+    facts are those of a first transform on an empty model: a title whose detail rows
+    come both with and without a movie id gets a fact for each id and one without."""
+    fresh = Warehouse(wh.spark, new_root, base={t: wh.read(t) for t in RAW_TABLES})
     mark = F.lit(EARLIEST)
-    load_dim_movie(fresh, run_ts, mark=mark, cutoff=LATEST)
-    load_dim_genre(fresh, run_ts, mark=mark, cutoff=LATEST)
-    load_bridge(fresh, run_ts, mark=mark, cutoff=LATEST)
-    load_fact(fresh, run_ts, mark=mark, cutoff=LATEST)
+    load_dim_movie(fresh, run_ts, mark=mark)
+    load_dim_genre(fresh, run_ts, mark=mark)
+    load_bridge(fresh, run_ts, mark=mark)
+    load_fact(fresh, run_ts, mark=mark)
     fresh.append("cfg_flow_manager", wh.marks().where(F.col("flow_name") != TRANSFORM), load_tag("kept-marks", run_ts))
     fresh.advance_watermark(TRANSFORM, just_after(run_ts), run_ts)
     return fresh

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.catalogue import is_json
 from reelhouse.functions.dates import parse_view_day, utc_day
 from reelhouse.functions.text import is_limited_series, normal_title
 from reelhouse.operators.catalogue import genre_list_calls
@@ -42,11 +43,10 @@ def repeated_export_rows(watch_log: DataFrame) -> DataFrame:
 
 def lookup_status_summary(title_lookups: DataFrame) -> DataFrame:
     """Per UTC day and status code: calls, distinct titles and bodies that are not JSON."""
-    unparsed = F.col("body").isNull() | F.try_parse_json("body").isNull()
     return (title_lookups.groupBy(utc_day("fetched_at").alias("day"), "status_code")
             .agg(F.count(F.lit(1)).alias("n_calls"),
                  F.count_distinct("query_title").alias("n_titles"),
-                 F.count_if(unparsed).alias("n_unparsed")))
+                 F.count_if(~is_json("body")).alias("n_unparsed")))
 
 
 def late_arrivals(watch_log: DataFrame, late_after_days: int = 7) -> DataFrame:

@@ -3,6 +3,6 @@ SELECT "show", count(*) AS n_views, count(DISTINCT season) AS n_seasons, count(D
        count(DISTINCT day) AS n_days
 FROM (SELECT title, day,
              regexp_extract(title, '^(.*?): Season ([0-9]+)(:|$)', 1) AS "show",
-             CAST(regexp_extract(title, '^(.*?): Season ([0-9]+)(:|$)', 2) AS DECIMAL(38, 0)) AS season
+             ltrim(regexp_extract(title, '^(.*?): Season ([0-9]+)(:|$)', 2), '0') AS season
       FROM viewings WHERE regexp_matches(title, '^(.*?): Season ([0-9]+)(:|$)'))
 GROUP BY "show"

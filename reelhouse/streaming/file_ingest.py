@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from reelhouse.sources.landing import read_history
 from reelhouse.sources.warehouse import LOAD_COLUMN, Warehouse, path_exists
 
+#: Copied exports often keep an old modification time. By default a file stream passes over files
+#: a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``path`` of each export file landed under ``landing`` (any depth), as a stream.
-    The files' content is not read."""
+    """The ``path`` of each export file landed under ``landing`` (any depth, any modification
+    time), as a stream. The files' content is not read."""
     reader = (spark.readStream.format("binaryFile")
               .schema("path string, modificationTime timestamp, length long, content binary")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+              .options(**ANY_AGE).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing).select("path")

@@ -28,13 +28,15 @@ from reelhouse.functions.dates import parse_view_day, week_start
 from reelhouse.functions.text import is_loadable_title
 from reelhouse.sources.tables import empty_frame
 from reelhouse.sources.warehouse import complete_versions, path_exists
+from reelhouse.streaming.file_ingest import ANY_AGE
 
 DRAIN = {"availableNow": True}
 
 
 def watch_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export rows landed as Parquet files under ``folder``, streamed in arrival order."""
-    reader = spark.readStream.schema(schemas.WATCH_LOG)
+    """Export rows landed as Parquet files under ``folder``, streamed in arrival order,
+    whatever the files' age."""
+    reader = spark.readStream.schema(schemas.WATCH_LOG).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
