@@ -64,6 +64,10 @@ def genre_views_per_week(spark: SparkSession, folder: str) -> DataFrame:
     return reports.genre_views_per_week(*_genre_inputs(spark, folder))
 
 
+def genre_first_views(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.genre_first_views(*_genre_inputs(spark, folder))
+
+
 def monthly_genre_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_genre_share(*_genre_inputs(spark, folder))
 

@@ -3,7 +3,9 @@ joins, which never repeat left rows, so their right sides are not de-duplicated.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +54,20 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def union_batches(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; missing columns become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+def union_batches(frames: Iterable[DataFrame], like: DataFrame | None = None) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; missing columns become NULL.
+
+    With ``like``, the result has the columns of that table, in its order, and no frames at all
+    give an empty table. Frames are joined up in pairs, so thousands of them make a shallow plan."""
+    parts = list(frames)
+    if like is not None:
+        parts = [like.where(F.lit(False)), *parts]
+    if not parts:
+        raise ValueError("without frames, `like` has to name the columns")
+    while len(parts) > 1:
+        pairs = zip_longest(parts[::2], parts[1::2])
+        parts = [a if b is None else a.unionByName(b, allowMissingColumns=True) for a, b in pairs]
+    return parts[0] if like is None else parts[0].select(*like.columns)
 
 
 def project_with_audit(df: DataFrame, mapping: dict[str, str], run_ts) -> DataFrame:

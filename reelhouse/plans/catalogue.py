@@ -42,13 +42,17 @@ def explode_candidate_genres(title_lookups: DataFrame) -> DataFrame:
                         F.explode("c.genre_ids").alias("genre_id"))
 
 
+def unmatched_titles(dim_movie: DataFrame) -> DataFrame:
+    """The titles whose dimension rows all lack a movie id."""
+    return (dim_movie.where(F.col("title").isNotNull()).groupBy("title")
+            .agg(F.max(F.col("id_movie").isNotNull()).alias("has_id"))
+            .where(~F.col("has_id")).select("title"))
+
+
 def resolvable_null_movies(known_movies: DataFrame, title_lookups: DataFrame) -> DataFrame:
     """Titles whose dimension rows all lack an id but whose latest stored response has a
     pick: the title, the response, the picked id and its number of genres."""
-    stuck = (known_movies.where(F.col("title").isNotNull()).groupBy("title")
-             .agg(F.max(F.col("id_movie").isNotNull()).alias("has_id"))
-             .where(~F.col("has_id")).select("title"))
-    best = latest_usable_response(title_lookups, stuck)
+    best = latest_usable_response(title_lookups, unmatched_titles(known_movies))
     picked = best.select("title", "lookup_id", pick_last_voted("results").alias("pick"))
     return (picked.where(F.col("pick").isNotNull())
             .select("title", "lookup_id", F.col("pick.id").alias("picked_id"),
@@ -63,9 +67,7 @@ def lookup_retry_queue(known_movies: DataFrame, title_lookups: DataFrame, backof
     """Titles stuck in the movie dimension without an id whose latest search call failed
     with a retryable status (or got no answer): the title, the failed call's status and
     time, the number of calls so far and when a retry is due (``backoff_hours`` later)."""
-    stuck = (known_movies.where(F.col("title").isNotNull()).groupBy("title")
-             .agg(F.max(F.col("id_movie").isNotNull()).alias("has_id"))
-             .where(~F.col("has_id")).select(F.col("title").alias("query_title")))
+    stuck = unmatched_titles(known_movies).withColumnRenamed("title", "query_title")
     calls = title_lookups.join(stuck, "query_title", "left_semi")
     latest = calls.groupBy("query_title").agg(
         F.max_by(F.struct("status_code", "fetched_at", "lookup_id"), F.struct("fetched_at", "lookup_id")).alias("last"),

@@ -12,7 +12,8 @@ from reelhouse.functions.text import is_loadable_title
 from reelhouse.operators import catalogue as cat
 from reelhouse.operators.filters import current_mark, mark_literal, since_watermark
 from reelhouse.sources.landing import land_snapshot
-from reelhouse.plans.loads import check_run_time
+from reelhouse.plans.loads import check_run_time, is_finished, run_transform
+from reelhouse.plans.model import serving_view
 from reelhouse.session import new_work_folder
 from reelhouse.sources.warehouse import Warehouse, just_after, load_tag, path_exists
 from reelhouse.streaming.file_ingest import ingest_new_files
@@ -59,6 +60,32 @@ def not_yet_loaded(wh: Warehouse, export: DataFrame) -> DataFrame:
     return lines if loaded.isEmpty() else lines.exceptAll(loaded)
 
 
+def look_up_new_titles(wh: Warehouse, catalogue, run_ts: datetime, load: str) -> None:
+    """Search each new title once, store the responses as written, then append the detail rows of
+    the picked candidates and list the titles that got none."""
+    titles = new_titles(wh.read("raw_movie"), wh.read("dim_movie"), wh.marks(), just_after(run_ts))
+    wh.append("raw_search_responses",
+              catalogue.search(titles).withColumn("insert_timestamp", F.lit(run_ts)), load)
+    responses = wh.load_rows("raw_search_responses", load)
+    wh.append("raw_movie_details", cat.enrich_titles(titles, responses, run_ts), load)
+    wh.append("failed_lookups", cat.failed_lookups(titles, responses)
+              .withColumn("insert_timestamp", F.lit(run_ts)), load)
+
+
+def run_daily_refresh(wh: Warehouse, catalogue, run_ts: datetime) -> DataFrame:
+    """From newly loaded export rows to the dashboard's view: look up the new titles, move the
+    ingest watermark, run the transform, and return the serving view, so that today's viewings
+    show the details found today.
+
+    The watermarks say which half is done. A run that broke off is repeated with the same
+    ``run_ts``: a finished half is skipped, and an unfinished one replaces its own rows."""
+    if not is_finished(wh, INGEST, run_ts):
+        look_up_new_titles(wh, catalogue, run_ts, load_tag("refresh", run_ts))
+        wh.advance_watermark(INGEST, just_after(run_ts), run_ts)
+    run_transform(wh, run_ts)
+    return serving_view(*[wh.read(t) for t in ("fct_streaming", "dim_movie", "bridge_movie_genre", "dim_genre")])
+
+
 def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFrame,
                run_ts: datetime, landing_root: str, checkpoint_root: str) -> DataFrame:
     """One ingest run. Returns (table_name, n_rows) appended to the raw tables.
@@ -85,14 +112,7 @@ def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFr
     ingest_new_files(wh, *files, run_ts)
     history = wh.own("raw_movie").where(F.col("insert_timestamp") == F.lit(run_ts))
 
-    cutoff = just_after(run_ts)
-    titles = new_titles(wh.read("raw_movie"), wh.read("dim_movie"), wh.marks(), cutoff)
-    wh.append("raw_search_responses",
-              catalogue.search(titles).withColumn("insert_timestamp", F.lit(run_ts)), load)
-    responses = wh.load_rows("raw_search_responses", load)
-    wh.append("raw_movie_details", cat.enrich_titles(titles, responses, run_ts), load)
-    wh.append("failed_lookups", cat.failed_lookups(titles, responses)
-              .withColumn("insert_timestamp", F.lit(run_ts)), load)
+    look_up_new_titles(wh, catalogue, run_ts, load)
 
     wh.append("raw_genre_responses", genre_answer.withColumn("insert_timestamp", F.lit(run_ts)), load)
     answers = wh.load_rows("raw_genre_responses", load)
@@ -107,5 +127,5 @@ def run_ingest(wh: Warehouse, export: DataFrame, catalogue, genre_answer: DataFr
     counts = [("raw_movie", history.count()),
               ("raw_movie_details", wh.load_rows("raw_movie_details", load).count()),
               ("raw_genre_details", wh.load_rows("raw_genre_details", load).count())]
-    wh.advance_watermark(INGEST, cutoff, run_ts)
+    wh.advance_watermark(INGEST, just_after(run_ts), run_ts)
     return wh.spark.createDataFrame(counts, "table_name string, n_rows long")

@@ -213,6 +213,23 @@ def genre_views_per_week(watch_log, known_movies, known_links, genre_lists) -> D
             .groupBy("week_start", "genre").agg(F.sum("n").alias("n_views")))
 
 
+def genre_first_views(watch_log, known_movies, known_links, genre_lists) -> DataFrame:
+    """Each genre's weekly viewings from the first week it was watched, with the change since the
+    week before. Later weeks without the genre count zero; weeks without any viewing are absent.
+
+    The weeks in which anything was watched are one short list, bounded by the calendar, from which
+    each genre takes those since its first."""
+    weekly = _per_title(watch_log, week_start("day").alias("week_start"))
+    weeks = weekly.agg(F.collect_set("week_start")).scalar()
+    views = (weekly.join(title_genres(known_movies, known_links, genre_lists), "title")
+             .groupBy("week_start", "genre").agg(F.sum("n").alias("n_views")))
+    series = (views.groupBy("genre").agg(F.min("week_start").alias("first_week"))
+              .withColumn("week_start", F.explode(weeks)).where("week_start >= first_week"))
+    filled = series.join(views, ["genre", "week_start"], "left").withColumn("n_views", F.coalesce("n_views", F.lit(0)))
+    before = F.lag("n_views").over(Window.partitionBy("genre").orderBy("week_start"))
+    return filled.select("genre", "first_week", "week_start", "n_views", (F.col("n_views") - before).alias("growth"))
+
+
 def monthly_genre_share(watch_log, known_movies, known_links, genre_lists) -> DataFrame:
     """Per month and genre: viewings, and their share of the month's viewings with a genre."""
     monthly = _per_title(watch_log, month_start("day").alias("month"))

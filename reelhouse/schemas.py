@@ -81,6 +81,9 @@ WAREHOUSE = {
                                  ("insert_timestamp", TS)),
     "genre_names": struct(("id_genre", L), ("name", S), ("first_seen", TS), ("last_seen", TS)),
     "movie_current": with_audit(MOVIE_COLS),
+    # What a correction of the movie dimension changes, one row per title.
+    "movie_corrections": struct(("title", S), ("id_movie", L), ("n_replaced", L), ("release_date", NTZ), ("vote_average", D),
+                                ("vote_count", L), ("genre_ids", T.ArrayType(L)), ("n_links", L), ("n_facts", L)),
     "failed_lookups": struct(("title", S), ("reason", S), ("n_calls", L), ("insert_timestamp", TS)),
 }
 

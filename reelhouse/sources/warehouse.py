@@ -6,6 +6,10 @@ a replayed micro-batch - replaces its own rows instead of adding them twice. A t
 be layered over a read-only *base* (an existing dataset or DataFrame, for example the
 state earlier loads left elsewhere); reads return base and own rows together, writes
 only ever touch the warehouse's own folder.
+
+A table can also be rewritten as a whole (``Warehouse.rewrite``). The new rows form the next
+generation of the table, a folder beside the old one, which readers take once it is complete.
+A rewrite that breaks off therefore changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +26,16 @@ from reelhouse.operators.joins import union_batches
 from reelhouse.sources.tables import conform, empty_frame
 
 LOAD_COLUMN = "load_id"
+REWRITTEN = "rewritten"  # load id of the rows that a rewrite left
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder (none if it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -33,12 +47,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def complete_versions(spark: SparkSession, path: str) -> list[int]:
     """The versions ``v=<n>`` of a table that are wholly written, from its folder names (no data read)."""
-    if not path_exists(spark, path):
-        return []
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return [int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return [int(n[2:]) for n in folder_names(spark, path) if n.startswith("v=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
 
 
 def merge_into(spark: SparkSession, path: str, table: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
@@ -73,6 +82,17 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def generation(self, table: str) -> int:
+        """How often the table was rewritten: its newest complete generation."""
+        numbers = [n.rpartition(".")[2] for n in folder_names(self.spark, self.root) if n.rpartition(".")[0] == table]
+        return max((int(n) for n in numbers if path_exists(self.spark, f"{self.path(table)}.{n}/{LOAD_COLUMN}={REWRITTEN}/_SUCCESS")),
+                   default=0)
+
+    def data_path(self, table: str) -> str:
+        """The folder of the table's current generation."""
+        n = self.generation(table)
+        return f"{self.path(table)}.{n}" if n else self.path(table)
+
     def schema(self, table: str) -> T.StructType:
         return schemas.WAREHOUSE[table]
 
@@ -81,7 +101,7 @@ class Warehouse:
 
     def _base(self, table: str) -> DataFrame | None:
         src = self.base.get(table)
-        if src is None:
+        if src is None or self.generation(table):
             return None
         df = src if isinstance(src, DataFrame) else self.spark.read.parquet(src)
         return conform(df, self.schema(table))
@@ -98,7 +118,7 @@ class Warehouse:
         """Rows this warehouse wrote to ``table`` (None when it wrote none). With
         ``with_partition``, a partitioned table keeps its partition column, so filters and
         semi joins on it prune folders."""
-        path = self.path(table)
+        path = self.data_path(table)
         if not path_exists(self.spark, path):
             return None
         schema = self._out_schema(table, with_partition)
@@ -122,9 +142,13 @@ class Warehouse:
             return empty_frame(self.spark, self._out_schema(table, with_partition))
         return union_batches(parts)
 
+    def has_load(self, table: str, load: str) -> bool:
+        """Whether a load's rows are wholly written."""
+        return path_exists(self.spark, f"{self.data_path(table)}/{LOAD_COLUMN}={load}/_SUCCESS")
+
     def load_rows(self, table: str, load: str) -> DataFrame:
         """The rows one load appended."""
-        path = f"{self.path(table)}/{LOAD_COLUMN}={load}"
+        path = f"{self.data_path(table)}/{LOAD_COLUMN}={load}"
         if not path_exists(self.spark, path):
             return self.empty(table)
         schema = self.schema(table)
@@ -134,6 +158,14 @@ class Warehouse:
     def append(self, table: str, df: DataFrame, load: str) -> None:
         """Append ``df`` as load ``load``; writing the same load again replaces it.
         Partitioned tables are split by their partition column inside the load folder."""
+        self._write_load(table, df, f"{self.data_path(table)}/{LOAD_COLUMN}={load}")
+
+    def rewrite(self, table: str, df: DataFrame) -> None:
+        """Replace all rows of ``table``, base rows included, by ``df``, which may read the table.
+        The old generation's files stay until someone removes them."""
+        self._write_load(table, df, f"{self.path(table)}.{self.generation(table) + 1}/{LOAD_COLUMN}={REWRITTEN}")
+
+    def _write_load(self, table: str, df: DataFrame, path: str) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields])
         writer = out.write.mode("overwrite")
         if table in schemas.PARTITIONED:
@@ -141,7 +173,7 @@ class Warehouse:
             out = out.withColumn(name, F.trunc(F.col(source).cast("date"), "month"))
             # Static: a retried load with fewer months leaves none of the earlier ones.
             writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(name)
-        writer.parquet(f"{self.path(table)}/{LOAD_COLUMN}={load}")
+        writer.parquet(path)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a (staging) table with ``df``."""
@@ -151,7 +183,7 @@ class Warehouse:
         """Create every table that does not exist yet (empty, typed) and seed the flows'
         watermarks at ``seed_ts``, each that the control table lacks. Safe to repeat."""
         for table, schema in schemas.WAREHOUSE.items():
-            if table in self.base or path_exists(self.spark, self.path(table)):
+            if table in self.base or path_exists(self.spark, self.data_path(table)):
                 continue
             self.append(table, self.empty(table), "init")
         seeded = {r[0] for r in self.marks().where(F.col("flow_name").isin(*flows)).select("flow_name").distinct().collect()}

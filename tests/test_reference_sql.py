@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from reelhouse.jobs import catalogue, model, quality, reports
+from reelhouse.jobs import catalogue, model, quality, reports, upkeep
 from reelhouse.plans.sql import available, reference_sql
 from tests import support
 
-MODULES = [model, reports, quality, catalogue]
+MODULES = [model, reports, quality, catalogue, upkeep]
 
 
 def job(name):
