@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_bpe, chat_roles, decontamination, language_id, near_duplicates, sharding, token_files, vector_graph, warc
+from reelhouse.llm import (byte_bpe, chat_roles, decontamination, fill_in_middle, language_id, main_text, near_duplicates, page_layouts, sharding,
+                           token_files, vector_graph, warc, whitening)
 from reelhouse.session import new_work_folder
 
 SHARDS = 40
@@ -82,3 +83,22 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours, by inner product, of one embedding in twenty among all."""
     return vector_graph.nearest_neighbours(_table(spark, folder, "embeddings"), QUERY_EVERY, NEIGHBOURS)
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text
+    rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 strongest principal components of all, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, found by a model of labelled page layouts."""
+    model = main_text.train(page_layouts.labelled_pages(spark))
+    return main_text.extract(_table(spark, folder, "pages"), model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
