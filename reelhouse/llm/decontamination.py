@@ -1,15 +1,16 @@
-"""Benchmark passages in a corpus: found by their rarer words and confirmed in word order.
-
-A match has at least ``PARAPHRASE`` of an item's words, in order. Every step before the last only
-leaves out what can't be one, so no match is lost on the way:
-
-1. Of an item's words, a match lacks too few to lack all of the rarest ones (the item's signs, one
-   more than may be missing). Each place where a document has a sign is a candidate.
-2. A candidate stays if a stretch of about the item's length has enough of its words in any order.
-3. Its surrounding words are compared with the item's in order. A longest common
-   subsequence of ``COPY`` of the item is a copy. One of at least ``PARAPHRASE`` is a
-   paraphrase if the item's answer, its last sentence or line, is there too. An item of one
-   sentence has no answer of its own, and ``PARAPHRASE`` of it is enough.
+"""Benchmark passages in a corpus, found by latent semantic retrieval and confirmed in the words.
+
+1. Every benchmark item becomes a TF-IDF vector, with frequencies from the passages of the whole corpus. A
+   randomised SVD, whose products are computed by tasks over the items, gives the latent space.
+2. Every passage of a document (``WINDOW`` words, each overlapping the next by half) is projected and
+   compared with all items; those above ``COSINE`` are candidates.
+3. Places with one of an item's rarest words are candidates too, if the words around them have enough of the
+   item's in any order. Every match with ``PARAPHRASE`` of an item's words has such a place, also one that
+   is short, lies among other items' words, or has words too common to tell passages apart.
+4. A candidate's surrounding words are compared with the item's in order. A longest common subsequence of
+   ``COPY`` of the item is a copy. One of ``PARAPHRASE`` is a paraphrase if the item's answer, its last
+   sentence or line, is there too, and for a passage close in the latent space ``REWORDED`` is enough. An item
+   of one sentence has no answer of its own, and ``PARAPHRASE`` of it is needed.
 
 Words are runs of characters without white space and ASCII punctuation, in lower case.
 """
@@ -20,19 +21,28 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words
-from reelhouse.llm.storage import bound_batches
-
-STRIDE = 16  # words; signs this close together are one candidate
+from reelhouse.llm.storage import bound_batches, stored
+
+WINDOW = 32  # words in a passage
+STRIDE = WINDOW // 2  # signs this close together are one candidate
+RANK = 128  # latent dimensions
+SPARE = 16  # more directions sampled by the SVD than it keeps
+POWER_STEPS = 3
+COSINE = 0.5
+ITEMS = 5_000  # searched for in one pass; a larger benchmark takes more passes
 SLOTS = 1 << 16  # hashed words
 COPY = 0.8
 PARAPHRASE = 0.6
+REWORDED = 0.4
 ANSWER = 0.8  # of the answer's words, in order
 BLOCK = 1 << 20  # bytes of text in one step
 
@@ -85,6 +95,78 @@ def _item(row) -> Item:
     return Item(row.item_id, own, keys(sentences[-1]), len(sentences) > 1, Counter(own.tolist()))
 
 
+def passage_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many passages of all documents each hashed word occurs, and the number of passages.
+    (Frequencies count passages side by side, without overlap.)"""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, passages = np.zeros(SLOTS, np.int64), 0
+        for batch in batches:
+            data, offsets = words.text_bytes(batch.column("text"))
+            for first, last in words.row_blocks(offsets, BLOCK):
+                keys, _ = word_keys(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+                pairs = np.sort(np.arange(len(keys)) // WINDOW * SLOTS + slots(keys))
+                total += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % SLOTS, minlength=SLOTS)
+                passages += len(keys) // WINDOW + 1
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], passages))], ["slot", "n"])
+
+    counts = documents.select(F.lower("text").alias("text")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(SLOTS + 1, np.int64)
+    out[counts["slot"]] = counts["n"]
+    return out[:SLOTS], int(out[-1])
+
+
+def latent_space(items: DataFrame, weight: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors (hashed word, dimension) of the items' TF-IDF matrix.
+
+    ``items`` has ``slots array<int>``, an item's hashed words; ``weight`` is each word's inverse
+    document frequency. Tasks multiply their rows of the matrix with a random sample of directions and
+    with its transpose; only sums with a row per word reach the driver, ``SLOTS`` at most.
+    """
+    used = np.flatnonzero(weight)
+    size = min(RANK + SPARE, len(used))
+    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(used), size)))[0]
+    row_of = np.zeros(SLOTS, np.int64)
+    row_of[used] = np.arange(len(used))
+
+    def product(basis: np.ndarray) -> np.ndarray:
+        shared = items.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shared.value.shape)
+            seen = np.zeros(len(total), bool)
+            for batch in batches:
+                for found in batch.column("slots"):
+                    own = found.values.to_numpy()
+                    own = own[weight[own] > 0]
+                    if len(own):
+                        v = weight[own] / np.sqrt(np.square(np.bincount(own, weight[own])).sum())
+                        at = row_of[own]
+                        np.add.at(total, at, np.outer(v, v @ shared.value[at]))
+                        seen[at] = True
+            rows = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(list(total[rows]), pa.list_(pa.float64()))], ["row", "sums"])
+
+        parts = items.mapInArrow(multiply, "row long, sums array<double>")
+        added = parts.groupBy("row").agg(*[F.sum(F.col("sums")[i]).alias(f"c{i}") for i in range(basis.shape[1])]).toPandas()
+        out = np.zeros(basis.shape)
+        out[added["row"]] = added.drop(columns="row")
+        return out
+
+    for _ in range(POWER_STEPS):
+        basis = np.linalg.qr(product(basis))[0]
+    inner = basis.T @ product(basis)
+    values, vectors = np.linalg.eigh((inner + inner.T) / 2)
+    out = np.zeros((SLOTS, min(RANK, size)), np.float32)
+    out[used] = basis @ vectors[:, np.argsort(-values)[:RANK]]
+    return out
+
+
+def _unit(v: np.ndarray) -> np.ndarray:
+    return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
+
+
 @dataclass(eq=False)
 class Index:
     """What tasks need to search."""
@@ -95,6 +177,10 @@ class Index:
     signed: np.ndarray  # the items that have the word as a sign
     word: np.ndarray  # row of each hashed word in ``held``; 0 if no item has it
     held: np.ndarray  # (word, item) as packed bits: whether the item has the word
+    telling: np.ndarray  # row of each hashed word in ``projection``; -1 if it tells nothing
+    projection: np.ndarray  # to the latent space
+    answered: np.ndarray  # items with an answer of their own
+    vectors: np.ndarray  # their places in the latent space
 
 
 def _span(length):
@@ -119,8 +205,10 @@ def _with_enough_words(place: np.ndarray, low: np.ndarray, high: np.ndarray, ite
     return out
 
 
-def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
-    """Row, item, shares of the item and of its answer that are there in order, and the first word."""
+Candidates = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # row, item, and the first and last word around
+
+
+def _by_rare_words(keys: np.ndarray, rows: np.ndarray, index: Index) -> Candidates:
     place = slots(keys)
     count = index.first[place + 1] - index.first[place]
     told = np.repeat(np.arange(len(keys)), count)
@@ -132,36 +220,69 @@ def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple
     spans = _span(index.lengths[near])
     lows, highs = np.maximum(rows[owner], begin - spans), np.minimum(rows[owner + 1], begin + STRIDE + spans)
     able = _with_enough_words(index.word[place], lows, highs, near, index)
+    return owner[able], near[able], lows[able], highs[able]
+
+
+def _by_meaning(keys: np.ndarray, rows: np.ndarray, index: Index) -> Candidates:
+    """Passages close to an item in the latent space. Only items with an answer: the others need a share of
+    words that the rare words find."""
+    place = index.telling[slots(keys)]
+    told = np.flatnonzero(place >= 0)
+    halves = np.concatenate([np.arange(low, max(high, low + 1), STRIDE) for low, high in zip(rows[:-1], rows[1:], strict=True)])
+    owner = np.searchsorted(rows, halves, "right") - 1
+    half_of = np.searchsorted(halves, told, "right") - 1
+    sums = np.zeros((len(halves) + 1, index.projection.shape[1]), np.float32)
+    edges = np.flatnonzero(np.diff(half_of, prepend=-1))
+    count = np.diff(np.append(edges, len(told)))
+    for k in range(STRIDE):  # the k-th telling word of every half passage
+        some = edges[count > k]
+        sums[half_of[some]] += index.projection[place[told[some + k]]]
+    joined = np.append(owner[1:] == owner[:-1], False)
+    sums[:-1][joined] += sums[1:][joined]
+    half, near = np.nonzero(_unit(sums[:-1]) @ index.vectors.T >= COSINE)
+    near, owner = index.answered[near], owner[half]
+    spans = _span(index.lengths[near])
+    return owner, near, np.maximum(rows[owner], halves[half] - spans), np.minimum(rows[owner + 1], halves[half] + WINDOW + spans)
+
+
+def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
+    """Row, item, shares of the item and of its answer that are there in order, and the first word."""
     seen: set[tuple[int, int]] = set()
-    for doc, i, low, high in zip(*(a[able].tolist() for a in (owner, near, lows, highs)), strict=True):
-        item = index.items[i]
-        if (doc, i) in seen:
-            continue
-        around = keys[low:high]
-        # Words in common in any order are quicker to count, and never fewer than those in order.
-        there = item.counts.keys() & around.tolist()
-        if sum(map(item.counts.__getitem__, there)) < PARAPHRASE * len(item.keys) or common_in_order(item.keys, around) < PARAPHRASE * len(item.keys):
-            continue
-        span = _span(len(item.keys))
-        step = max(1, len(item.keys) // 8)
-        starts = range(0, max(1, len(around) - span + step), step)
-        share, best = max((common_in_order(item.keys, around[s:s + span]) / len(item.keys), -s) for s in starts)
-        answer = common_in_order(item.answer, around[-best:-best + span]) / max(1, len(item.answer))
-        if share >= COPY or share >= PARAPHRASE and (answer >= ANSWER or not item.answered):
-            seen.add((doc, i))
-            yield doc, item, share, answer, int(low - best - rows[doc])
-
-
-def fit(benchmark: DataFrame) -> Index | None:
-    """The search index of a benchmark; None if no item has words.
-
-    The items are held by the driver and by every task, so a benchmark must fit their memory.
-    """
-    bound_batches(benchmark.sparkSession)
-    items = [i for i in map(_item, benchmark.where("text is not null and item_id is not null")
-                            .select("item_id", F.lower("text").alias("text")).toLocalIterator()) if len(i.keys)]
-    if not items:
-        return None
+    for search, least in ((_by_rare_words, PARAPHRASE), (_by_meaning, REWORDED)):
+        for doc, i, low, high in zip(*(a.tolist() for a in search(keys, rows, index)), strict=True):
+            item = index.items[i]
+            if (doc, i) in seen:
+                continue
+            around = keys[low:high]
+            # Words in common in any order are quicker to count, and never fewer than those in order.
+            there = item.counts.keys() & around.tolist()
+            if sum(map(item.counts.__getitem__, there)) < least * len(item.keys) or common_in_order(item.keys, around) < least * len(item.keys):
+                continue
+            span = _span(len(item.keys))
+            step = max(1, len(item.keys) // 8)
+            starts = range(0, max(1, len(around) - span + step), step)
+            share, best = max((common_in_order(item.keys, around[s:s + span]) / len(item.keys), -s) for s in starts)
+            answer = common_in_order(item.answer, around[-best:-best + span]) / max(1, len(item.answer))
+            if share >= COPY or share >= least and (answer >= ANSWER or not item.answered):
+                seen.add((doc, i))
+                yield doc, item, share, answer, int(low - best - rows[doc])
+
+
+def fit(documents: DataFrame, benchmark: DataFrame) -> Iterator[Index]:
+    """The search indexes of a benchmark, weighted by a corpus: one for each ``ITEMS`` items with words, which
+    is what the driver and every task hold at once."""
+    spark = documents.sparkSession
+    bound_batches(spark)
+    rows = benchmark.where("text is not null and item_id is not null").select("item_id", F.lower("text").alias("text")).toLocalIterator()
+    weight = None
+    for items in batched((i for i in map(_item, rows) if len(i.keys)), ITEMS):
+        if weight is None:
+            frequency, passages = passage_frequencies(documents)
+            weight = np.log((passages + 1) / (frequency + 1))
+        yield _index(spark, list(items), weight)
+
+
+def _index(spark: SparkSession, items: list[Item], weight: np.ndarray) -> Index:
     common = np.bincount(np.concatenate([np.unique(slots(i.keys)) for i in items]), minlength=SLOTS)  # items with the word
     vocabulary = np.flatnonzero(common)
     word = np.zeros(SLOTS, np.int32)
@@ -175,7 +296,20 @@ def fit(benchmark: DataFrame) -> Index | None:
         rarest = own[np.argsort(common[own], kind="stable")][:len(own) - least + 1]
         signs += [(slot, n) for slot in np.unique(rarest).tolist()]
     slot, signed = np.array(sorted(signs)).T
-    return Index(items, np.array([len(i.keys) for i in items]), np.searchsorted(slot, np.arange(SLOTS + 1)), signed, word, held)
+
+    tells = np.zeros(SLOTS)
+    tells[vocabulary] = np.where(weight[vocabulary] < 1.5, 0, weight[vocabulary])  # words in over a fifth of all passages tell nothing
+    if not tells.any():  # a corpus of a few passages, in which every word is frequent
+        tells[vocabulary] = 1.0
+    matrix = stored(spark.createDataFrame([(slots(i.keys).tolist(),) for i in items], "slots array<int>"), "items")
+    projection = (latent_space(matrix, tells) * tells[:, None]).astype(np.float32)
+    used = np.flatnonzero(projection.any(axis=1))
+    telling = np.full(SLOTS, -1, np.int32)
+    telling[used] = np.arange(len(used))
+    answered = np.flatnonzero([i.answered for i in items])
+    vectors = _unit(np.array([projection[slots(items[n].keys)].sum(axis=0) for n in answered]).reshape(-1, projection.shape[1]))
+    return Index(items, np.array([len(i.keys) for i in items]), np.searchsorted(slot, np.arange(SLOTS + 1)), signed, word, held,
+                 telling, projection[used], answered, vectors)
 
 
 def _search(column: pa.Array, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
@@ -198,11 +332,12 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
     spark = documents.sparkSession
     id_kind, doc_kind = (t.schema[c].dataType.simpleString() for t, c in ((benchmark, "item_id"), (documents, "doc_id")))
     schema = f"doc_id {doc_kind}, item_id {id_kind}, kind string, share double, answer_share double, first_word long"
-    index = fit(benchmark)
-    if index is None:
-        return spark.createDataFrame([], schema)
-    shared = spark.sparkContext.broadcast(index)
+    texts = documents.select("doc_id", F.lower("text").alias("text"))
+    found = [texts.mapInArrow(_finder(spark.sparkContext.broadcast(index)), schema) for index in fit(documents, benchmark)]
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+
 
+def _finder(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if found := list(_search(batch.column("text"), shared.value)):
@@ -212,20 +347,23 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
                      pa.array(["copy" if s >= COPY else "paraphrase" for s in shares]), pa.array(shares), pa.array(answers), pa.array(begins)],
                     ["doc_id", "item_id", "kind", "share", "answer_share", "first_word"])
 
-    return documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(run, schema)
+    return run
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows that hold a benchmark item; all other rows and all columns stay as they were."""
-    index = fit(benchmark)
-    if index is None:
-        return documents
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    left = documents
+    for index in fit(documents, benchmark):
+        clean = _cleaner(documents.sparkSession.sparkContext.broadcast(index))
+        left = left.select("*", F.lower("text").alias("_lower_case_text")).mapInArrow(clean, documents.schema)
+    return left
+
 
+def _cleaner(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             clean = np.ones(len(batch), bool)
             clean[[row for row, *_ in _search(batch.column(batch.num_columns - 1), shared.value)]] = False
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(clean))
 
-    return documents.select("*", F.lower("text").alias("_lower_case_text")).mapInArrow(run, documents.schema)
+    return run

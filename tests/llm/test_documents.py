@@ -211,6 +211,26 @@ def test_paraphrases_need_the_answer_of_items_that_have_one(spark):
     assert sorted((f.doc_id, f.item_id, f.kind) for f in found) == [(i, i, "paraphrase") for i in (1, 2, 3)]
 
 
+def test_reworded_items_are_found_by_their_meaning(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS", 25)  # the benchmark takes two passes
+    r = random.Random(8)
+    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(5, 9))) for _ in range(3000)]
+    common = ["of", "the", "and", "to", "in"]
+    items = [(i, " ".join(r.choices(words, k=20) + r.choices(common, k=10)) + "? " + " ".join(r.choices(words, k=3))) for i in range(40)]
+    docs, want = [(1000 + i, " ".join(r.choices(words + common * 200, k=300))) for i in range(200)], []
+    for i, text in items:
+        body, answer = text.split("? ")
+        changed = body.split()
+        for at in r.sample(range(30), 16):  # made up: 14 of 30 words stay, with or without the answer
+            changed[at] = r.choice(words)
+        docs.append((i, " ".join([*r.choices(words, k=50), *changed, answer if i % 2 else "", *r.choices(words, k=50)])))
+        want += [(i, i, "paraphrase")] * (i % 2)
+    frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((f.doc_id, f.item_id, f.kind) for f in decontamination.contaminated_passages(frame, benchmark).collect())
+    assert set(found) <= set(want) and len(found) >= 0.9 * len(want)
+    assert decontamination.without_contaminated(frame, benchmark).count() == len(docs) - len(found)
+
+
 def test_tables_without_rows(spark, docs, tmp_path):
     none = docs.where("false")
     tokens = byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
