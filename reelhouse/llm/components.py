@@ -9,7 +9,7 @@ from reelhouse.llm.storage import stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The component of every node in ``links(a long, b long)``: ``node, component``, the
+    """The component of every node in ``links(a, b)``, two columns of one type: ``node, component``, the
     component named by its smallest node.
 
     Each step merges every node into its smallest neighbour, if that is smaller, and keeps only the

@@ -10,7 +10,7 @@ Letter runs are hashed to a table of fixed size, so the model stays small whatev
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from reelhouse.llm import words
 from reelhouse.llm.storage import bound_batches
 
 TABLE = 1 << 16  # hashed letter runs
+MAIN_SHARE = 0.3  # of a document's letters, in its main language
 SWITCH = 12.0  # what a change of language costs, as a log-likelihood
 USED = 0.001  # a language uses a script that at least this share of its letters belongs to
 BLOCK = 1 << 20  # bytes of text in one step
@@ -221,17 +222,21 @@ def label_languages(documents: DataFrame, model: Model, penalty: float = SWITCH)
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, spans {SPANS}")
 
 
-def with_known_language(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` without the rows whose text is in no language: NULL, empty or without letters.
-    All columns and other rows stay as they were."""
-    if not model.languages:
+def with_known_language(documents: DataFrame, model: Model, languages: Collection[str] | None = None, least: float = MAIN_SHARE) -> DataFrame:
+    """``documents`` mainly in one of ``languages`` (by default any that the model has learned): that language has
+    most letters, and at least a share ``least`` of them. All columns and the rows left stay as they were.
+
+    Texts that are NULL, empty or without letters are in no language and go, as do those that mix several languages
+    without a main one."""
+    wanted = pa.array(sorted(set(model.languages) & set(model.languages if languages is None else languages)), pa.string())
+    if not len(wanted):
         return documents.where(F.lit(False))
     bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, (langs, _, _) in _labels(batch.column("text"), shared.value, SWITCH):
-                yield batch.slice(first, last - first).filter(pc.not_equal(langs, UNKNOWN))
+            for first, last, (langs, scores, _) in _labels(batch.column("text"), shared.value, SWITCH):
+                yield batch.slice(first, last - first).filter(pc.and_(pc.is_in(langs, wanted), pc.greater_equal(scores, least)))
 
     return documents.mapInArrow(run, documents.schema)

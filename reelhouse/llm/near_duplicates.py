@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words
+from reelhouse.llm.bloom import with_possible
 from reelhouse.llm.components import components
 from reelhouse.llm.packing import packs
 from reelhouse.llm.storage import bound_batches, stored
@@ -69,9 +70,9 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def class_of(shingles: np.ndarray) -> int:
-    """A key that equal sets share."""
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+def class_of(shingles: np.ndarray) -> bytes:
+    """A key that equal sets share, and no others even among very many."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def least_estimate(threshold: float) -> float:
     return threshold - 5 * np.sqrt(threshold * (1 - threshold) / SAMPLES)
 
 
-SKETCH_FIELDS = "n_shingles long, class long, bands array<long>, sketch binary"
+SKETCH_FIELDS = "n_shingles long, class binary, bands array<long>, sketch binary"
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(parts.view(np.int64))
             sketches.append(odd_sketch(samples).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_bytes"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
+            [batch.column("doc_id"), batch.column("n_bytes"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(classes, pa.binary()),
              pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
             ["doc_id", "n_bytes", "text_key", "n_shingles", "class", "bands", "sketch"])
 
@@ -145,14 +146,14 @@ def forest(n: int, similar) -> list[tuple[int, int]]:
 
 def _groups(rows: pd.DataFrame, key: str) -> Iterator[pd.DataFrame]:
     rows = rows.sort_values([key, "class"], ignore_index=True)
-    edges = np.flatnonzero(np.diff(rows[key].to_numpy(), prepend=rows[key].iloc[0] - 1, append=rows[key].iloc[-1] - 1))
+    edges = np.append(np.flatnonzero(rows[key].ne(rows[key].shift())), len(rows))
     for low, high in zip(edges[:-1], edges[1:], strict=True):
         if high - low > 1:
             yield rows.iloc[low:high]
 
 
-def _links(pairs: list[tuple[int, int]]) -> pd.DataFrame:
-    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+def _links(pairs: list[tuple[bytes, bytes]]) -> pd.DataFrame:
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype=object)
 
 
 def _by_sketch(threshold: float):
@@ -227,15 +228,16 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.85) -> Data
     same = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("who")).where("n > 1")
     chosen = stored(same.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket"), "buckets")
     met = packs(members.join(chosen, "bucket"), "bucket", "class", "one", BUCKET_LIMIT)
-    families = components(met.groupBy("pack").applyInPandas(_by_sketch(threshold), "a long, b long"))
+    families = components(met.groupBy("pack").applyInPandas(_by_sketch(threshold), "a binary, b binary"))
 
-    # One text stands for a class. It is found by its own key, since a doc_id can be missing or repeated.
-    related = classes.join(families.select(F.col("node").alias("class"), F.col("component").alias("family")), "class")
+    # One text stands for a class. It is found by its own key, since a doc_id can be missing or repeated. Only
+    # possible ones are shuffled, and one copy of each from a task.
+    related = stored(classes.join(families.select(F.col("node").alias("class"), F.col("component").alias("family")), "class"), "related")
     packed = packs(related.select("class", "family", "text_key", "n_bytes", "sketch"), "family", "class", "n_bytes", FAMILY_LIMIT)
-    wanted = texts.select("text_key", "text").join(related.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    wanted = with_possible(texts.select("text_key", "text"), "text_key", related.select("text_key")).where("possible").dropDuplicates(["text_key"])
     with_text = packed.join(wanted, "text_key")
     linked = components(with_text.select("pack", "family", "class", "sketch", "text").groupBy("pack")
-                        .applyInPandas(_by_full_sets(threshold), "a long, b long"))
+                        .applyInPandas(_by_full_sets(threshold), "a binary, b binary"))
 
     groups = classes.select("class", "first_id").join(linked.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
@@ -251,8 +253,14 @@ def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> Dat
     """``documents`` with one document of each group left, all columns as they were.
 
     Documents without words stand alone and stay. Of rows that repeat both doc_id and text, one stays.
+
+    Which ids go is decided without the texts. Only documents that may have such an id, or a repeated one,
+    are shuffled; the others are copied.
     """
-    kept = stored(near_duplicate_groups(documents, threshold).where("kept").select(F.col("doc_id").alias("_kept")), "kept")
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id"))
-    left = keyed.join(kept.select(F.xxhash64("_kept").alias("_key")), "_key", "left_semi")
-    return left.dropDuplicates(["_key", "text"]).select(documents.columns)
+    groups = near_duplicate_groups(documents, threshold).select(F.xxhash64("doc_id").alias("key"), "kept")
+    ids = groups.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    doubtful = stored(ids.where("not kept or n > 1").select("key", "kept"), "doubtful")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("key"), F.md5("text").alias("text_key"))
+    rows = with_possible(rows, "key", doubtful.select("key"))
+    judged = rows.where("possible").join(doubtful, "key", "left").where("coalesce(kept, true)").dropDuplicates(["key", "text_key"])
+    return rows.where("not possible").select("row.*").union(judged.select("row.*"))

@@ -1,9 +1,7 @@
 """URL filtering: host rules first, then a list of URLs behind a blocked Bloom filter.
 
-A list may hold billions of URLs. Its Bloom filter has a fixed size: each URL sets bits in one
-64-bit block, so a lookup reads one block. URLs that the filter passes may be listed; only they
-are shuffled, to an exact join with the list, which removes the false positives. A longer list
-makes more of them, never a wrong verdict.
+A list may hold billions of URLs. Those that its Bloom filter passes may be listed; only they are
+shuffled, to an exact join with the list, which removes the false positives.
 """
 
 from __future__ import annotations
@@ -13,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 1 << 17  # of 64 bits; the filter is broadcast, a megabyte of bits and their block numbers
-HASHES = 5
+from reelhouse.llm.bloom import with_possible
+from reelhouse.llm.storage import stored
 
 
 class Rule(NamedTuple):
@@ -46,24 +44,6 @@ def canonical(url: Column) -> Column:
     return F.when(host != "", full)
 
 
-def _block(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(BLOCKS))
-
-
-def _mask(url: Column) -> Column:
-    """The bits of a URL in its block."""
-    h = F.xxhash64(url, F.lit("bits"))
-    mask = F.lit(0).cast("long")
-    for i in range(HASHES):
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 6 * i), F.lit(64)).cast("int")))
-    return mask
-
-
-def bloom_filter(urls: DataFrame) -> DataFrame:
-    """``block, bits`` of all canonical URLs in ``urls(listed)``, at most ``BLOCKS`` rows."""
-    return urls.groupBy(_block(F.col("listed")).alias("block")).agg(F.bit_or(_mask(F.col("listed"))).alias("bits"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataFrame:
     """A verdict for every row of ``pages(page_id, url)``.
 
@@ -82,10 +62,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataFr
     columns = ["page_id", "host", "path", "rule", "verdict", "is_listed"]
 
     ruled = judged.where("rule is not null").withColumn("is_listed", F.lit(None).cast("boolean")).select(columns)
-    names = listed.select(canonical(F.col("url")).alias("listed")).where("listed is not null").distinct()
-    looked_up = judged.where("rule is null").withColumn("block", _block(F.col("listed"))).join(F.broadcast(bloom_filter(names)), "block", "left")
-    passes = F.coalesce(F.col("bits").bitwiseAND(_mask(F.col("listed"))) == _mask(F.col("listed")), F.lit(False))
-    clear = looked_up.where(~passes).withColumn("is_listed", F.lit(False))
-    possible = looked_up.where(passes).join(names.withColumn("is_listed", F.lit(True)), "listed", "left").withColumn("is_listed", F.coalesce("is_listed", F.lit(False)))
+    names = stored(listed.select(canonical(F.col("url")).alias("listed")).where("listed is not null").distinct(), "listed-urls")
+    looked_up = with_possible(judged.where("rule is null"), "listed", names)
+    clear = looked_up.where("not possible").withColumn("is_listed", F.lit(False))
+    possible = looked_up.where("possible").join(names.withColumn("is_listed", F.lit(True)), "listed", "left").withColumn("is_listed", F.coalesce("is_listed", F.lit(False)))
     method = F.when(F.col("is_listed"), "block").otherwise("allow")
     return ruled.union(clear.withColumn("verdict", method).select(columns)).union(possible.withColumn("verdict", method).select(columns))

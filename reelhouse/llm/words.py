@@ -6,6 +6,8 @@ there costs a few array passes per batch, where a Python loop over words costs f
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,7 @@ BYTE_VALUES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.u
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 BLOCK = 1 << 17  # bytes keyed in one step; bounds the temporary arrays
+LONG = 256  # bytes; longer words could be made up so that their polynomials agree
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -77,7 +80,9 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
 
 
 def keys(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each stretch from one start to the next; bytes valued 0 don't count."""
+    """A 64-bit key for each stretch from one start to the next; bytes valued 0 don't count.
+
+    Those of more than ``LONG`` bytes are keyed by a cryptographic hash."""
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -88,7 +93,13 @@ def keys(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray
         at = starts[first:last] - low
         out[first:last] = np.add.reduceat(values[data[low:high]] * up[:high - low], at) * down[at]
         first = last
-    return mixed(out)
+    out = mixed(out)
+    for i in np.flatnonzero(np.diff(starts, append=len(data)) > LONG).tolist():
+        own = values[data[starts[i]:starts[i + 1] if i + 1 < len(starts) else len(data)]]
+        own = own[own != 0]
+        if len(own) > LONG:
+            out[i] = int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little")
+    return out
 
 
 def byte_values(separators: np.ndarray = SPACES, fold_case: bool = True) -> np.ndarray:

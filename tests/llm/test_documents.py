@@ -7,15 +7,19 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm import byte_bpe, decontamination, language_id, near_duplicates, sharding, token_files
+from reelhouse.llm import byte_bpe, decontamination, language_id, near_duplicates, sharding, token_files, words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, score double, class string"
-ODD = [None, "", " ", "\n\t ", "word", "A  b", "a\t  b \n\n c  ", "　 x  y", "it's 12½ 中文 日本", "\x00 \x1c a", "...", "end.Next a.b's, x_y!? don't \x85 z;", "x" * 5000, "naïve \U0001f600 café " * 3000]
+#: Two words whose polynomials modulo 2 ** 64 agree, made up to collide.
+TWINS = ["".join("ab"[i.bit_count() & 1 ^ k] for i in range(1024)) for k in (0, 1)]
+ODD = [*TWINS, None, "", " ", "\n\t ", "word", "A  b", "a\t  b \n\n c  ", "　 x  y", "it's 12½ 中文 日本", "\x00 \x1c a", "...", "end.Next a.b's, x_y!? don't \x85 z;", "x" * 5000, "naïve \U0001f600 café " * 3000]
 
 
 def made_texts() -> list[tuple]:
@@ -92,6 +96,22 @@ def test_one_document_of_each_group_stays_with_its_columns(docs):
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in groups.collect()}
 
 
+def test_columns_named_like_ours_survive(docs):
+    named = docs.withColumn("_key", F.lit("mine")).withColumn("key", F.lit("own")).withColumn("possible", F.lit(5))
+    left = near_duplicates.without_near_duplicates(named)
+    assert left.columns == named.columns and {(r._key, r.key, r.possible) for r in left.collect()} == {("mine", "own", 5)}
+
+
+def test_long_words_made_to_collide_differ():
+    # Complementary Thue-Morse words, whose polynomials modulo 2 ** 64 are equal whatever the factor.
+    one = "".join("ab"[i.bit_count() & 1] for i in range(2048))
+    two = one.translate(str.maketrans("ab", "ba"))
+    texts = pa.array([one, two, one.upper() + " " * 400, "x" + " " * 400, "X"])
+    data, offsets = words.text_bytes(texts)
+    found = words.keys(data, words.word_starts(data, offsets), words.byte_values())
+    assert found[0] != found[1] and found[0] == found[2] and found[3] == found[4]
+
+
 def test_odd_sketches_estimate_high_similarities():
     r = np.random.default_rng(1)
     for shared in (800, 900, 950):

@@ -4,7 +4,7 @@ import hashlib
 
 import numpy as np
 
-from reelhouse.llm import chat_roles, url_filter, vector_graph, warc
+from reelhouse.llm import bloom, chat_roles, url_filter, vector_graph, warc
 
 
 def key(row):
@@ -39,10 +39,13 @@ def test_longest_rule_decides_and_then_the_list(spark):
         7: ("net", "", None, "allow"), 8: ("x.org", "/a", None, "block")}
 
 
-def test_bloom_filter_passes_every_listed_url(spark):
-    names = spark.range(5000).selectExpr("concat('host.org/', id) listed")
-    hit = names.withColumn("block", url_filter._block(names["listed"])).join(url_filter.bloom_filter(names), "block")
-    assert hit.where((hit["bits"].bitwiseAND(url_filter._mask(hit["listed"]))) == url_filter._mask(hit["listed"])).count() == 5000
+def test_bloom_filter_passes_every_key_and_few_others(spark, monkeypatch):
+    keys = spark.range(5000).selectExpr("concat('host.org/', id) url")
+    rows = keys.union(spark.range(5000).selectExpr("concat('other.org/', id) url")).union(spark.sql("select string(null)"))
+    for most, others in ((1 << 20, 100), (8, 5001)):  # a full filter passes all
+        monkeypatch.setattr(bloom, "MOST_BLOCKS", most)
+        passed = bloom.with_possible(rows, "url", keys).where("possible")
+        assert passed.where("url like 'host%'").count() == 5000 and passed.count() - 5000 <= others
 
 
 def test_every_participant_has_an_example(spark):
