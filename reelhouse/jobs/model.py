@@ -11,7 +11,7 @@ from reelhouse.jobs.settings import RUN_TS
 from reelhouse.operators.catalogue import genre_rows
 from reelhouse.operators.filters import mark_literal
 from reelhouse.operators.sketches import quantiles
-from reelhouse.plans import loads, model, reports
+from reelhouse.plans import dimensions, loads, model, reports
 from reelhouse.session import new_work_folder
 from reelhouse.sources.tables import Inputs, conform, empty_frame
 from reelhouse.sources.warehouse import Warehouse
@@ -110,3 +110,11 @@ def rebuild_facts_from_scratch(spark: SparkSession, folder: str) -> DataFrame:
     source = _warehouse(spark, folder, "rebuild_source")
     rebuilt = loads.rebuild_from_scratch(source, new_work_folder(spark, "rebuild"), RUN_TS)
     return conform(rebuilt.read("fct_streaming"), schemas.FACT_COLS)
+
+
+def votes_at_viewing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every viewing of the whole export with its movie's votes as they stood on that day."""
+    inp = Inputs(spark, folder)
+    pairs = model.export_pairs(inp.watch_log(), mark=None)
+    movies = model.stage_dim_movie(pairs, inp.detail_rows(), empty_frame(spark, schemas.WAREHOUSE["dim_movie"]))
+    return dimensions.votes_at_viewing(model.stage_fact(pairs, movies, None), dimensions.movie_snapshots(inp.known_movies(), inp.detail_rows()))

@@ -9,7 +9,7 @@ from reelhouse.jobs.settings import HEAVY_SHARE, SEARCH_TEXT, TOP_TITLES, TOP_WO
 from reelhouse.operators.filters import titles_containing as _titles_containing
 from reelhouse.operators.sketches import approx_distinct, heavy_hitters
 from reelhouse.operators.viewings import viewing_rows
-from reelhouse.plans import dimensions, genre_guess, reports
+from reelhouse.plans import dimensions, genre_guess, reports, suggestions
 from reelhouse.sources.tables import Inputs
 
 
@@ -112,3 +112,9 @@ def approx_distinct_titles_per_week(spark: SparkSession, folder: str) -> DataFra
 
 def approx_heavy_titles(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_hitters(Inputs(spark, folder).watch_log(), "title", HEAVY_SHARE)
+
+
+def suggest_unwatched_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Unwatched movies from stored search responses, those in the most watched genres first."""
+    inp = Inputs(spark, folder)
+    return suggestions.suggest_unwatched_movies(inp.watch_log(), inp.title_lookups(), inp.known_movies(), inp.known_links(), inp.genre_lists())

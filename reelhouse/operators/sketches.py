@@ -1,14 +1,11 @@
-"""Approximate aggregates with bounded memory per task.
+"""Frequent values, and approximate aggregates with bounded memory per task.
 
-Every sketch is built per partition and merged, so the cost is one scan and a shuffle
-of sketches, never of rows.
+All are combined within each task first, so the cost is one scan and a shuffle of counts or
+sketches, never of rows.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,44 +20,14 @@ def approx_distinct(df: DataFrame, keys: list, value: str, lg_k: int = HLL_LG_K)
         F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias("est"))
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int = 2000) -> DataFrame:
-    """Values of ``column`` holding at least ``min_share`` of the non-NULL rows.
-
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters; summaries are
-    merged by summing, which under-counts any value by at most n / (capacity + 1) in
-    total. A value is reported when its upper bound reaches ``min_share``, so every value
-    at or above it appears and none below ``min_share - 1 / (capacity + 1)`` does.
-    ``est_share`` is centred between the bounds; with capacity 2000 it is within 0.025
-    percentage points. Returns (value, est_share).
-    """
-    schema = f"{column} string, n long, part_rows long"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Misra-Gries over the partition: at most ``capacity`` counters, each under-
-        # counting its item by at most n / (capacity + 1). Self-contained, so executors
-        # need nothing but pandas.
-        counters: dict = {}
-        n = 0
-        for batch in batches:
-            values = batch[column]
-            n += len(values)
-            for item, c in values.value_counts(sort=False).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        items = pd.DataFrame({column: list(counters.keys()), "n": list(counters.values())}, dtype=object)
-        items["part_rows"] = 0
-        total = pd.DataFrame({column: [None], "n": [0], "part_rows": [n]})
-        yield pd.concat([items, total], ignore_index=True).astype({"n": "int64", "part_rows": "int64"})
+def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
+    """Values of ``column`` that hold at least ``min_share`` of its non-NULL rows: (value, est_share).
 
-    summaries = df.where(F.col(column).isNotNull()).select(column).mapInPandas(summarise, schema)
-    merged = summaries.groupBy(column).agg(F.sum("n").alias("n"), F.sum("part_rows").alias("part_rows"))
-    total = merged.where(F.col(column).isNull()).agg(F.sum("part_rows")).scalar()
-    lower = F.col("n") / total
-    bound = 1.0 / (capacity + 1)
-    return (merged.where(F.col(column).isNotNull() & (lower + F.lit(bound) >= min_share))
-            .select(column, (lower + F.lit(bound / 2)).alias("est_share")))
+    The shares are exact. Each task counts before the shuffle, so a frequent value leaves it as one
+    row, and counts that outgrow memory spill to disk."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / counts.agg(F.sum("n")).scalar()
+    return counts.select(column, share.alias("est_share")).where(F.col("est_share") >= min_share)
 
 
 def quantiles(df: DataFrame, keys: list, value: str, probs: list[float],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.dates import parse_release_date
+from reelhouse.functions.dates import parse_release_date, utc_day
 from reelhouse.operators.catalogue import genre_list_calls, latest_genre_names
 
 
@@ -53,12 +53,12 @@ def movie_snapshots(known_movies: DataFrame, detail_rows: DataFrame) -> DataFram
     return dim.unionByName(details)
 
 
-def latest_per_movie(snapshots: DataFrame) -> DataFrame:
-    """One row per id: greatest insert_timestamp, then greater vote_count, then greater
+def latest_per_movie(snapshots: DataFrame, *keys: str) -> DataFrame:
+    """One row per id (and ``keys``): greatest insert_timestamp, then greater vote_count, then greater
     vote_average (NULL lowest), then the smaller title, then the later release date, so
     the result never depends on row order. Spark keeps only the first row per id within
     each partition before the shuffle."""
-    order = Window.partitionBy("id_movie").orderBy(
+    order = Window.partitionBy("id_movie", *keys).orderBy(
         F.desc_nulls_last("insert_timestamp"), F.desc_nulls_last("vote_count"),
         F.desc_nulls_last("vote_average"), F.asc_nulls_last("title"),
         F.desc_nulls_last("release_date"))
@@ -72,6 +72,26 @@ def upsert_dim_movie(current: DataFrame, detail_rows: DataFrame) -> DataFrame:
     return latest_per_movie(movie_snapshots(current, detail_rows))
 
 
+def votes_at_viewing(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each fact with its movie's details as they stood at the end of the viewing day (UTC), or as
+    first known if they came later. A fact without a movie id has none.
+
+    A movie's snapshots become one sorted array, with one entry per load that brought the movie. A fact
+    then meets its movie once, whatever the number of snapshots. Facts without an id skip the join, since
+    they would all land in one task."""
+    entry = F.struct("insert_timestamp", "release_date", "vote_average", "vote_count")
+    histories = (latest_per_movie(snapshots, "insert_timestamp").groupBy("id_movie")
+                 .agg(F.sort_array(F.collect_list(entry)).alias("history")))
+    dated = F.filter("history", lambda s: s["insert_timestamp"].isNotNull())
+    known = F.filter(dated, lambda s: utc_day(s["insert_timestamp"]) <= F.col("streaming_date").cast("date"))
+    shown = F.coalesce(F.get(known, F.size(known) - 1), F.get(dated, F.lit(0)), F.get("history", F.lit(0)))
+    viewing = ["title", "streaming_date", "id_movie"]
+    with_id = facts.where(F.col("id_movie").isNotNull()).join(histories, "id_movie", "left").select(*viewing, shown.alias("shown"))
+    return (with_id.unionByName(facts.where(F.col("id_movie").isNull()).select(*viewing), allowMissingColumns=True)
+            .select(*viewing, "shown.release_date", "shown.vote_average", "shown.vote_count",
+                    F.col("shown.insert_timestamp").alias("snapshot_time")))
+
+
 def vote_profile_by_genre(known_movies: DataFrame, known_links: DataFrame,
                           genre_lists: DataFrame) -> DataFrame:
     """Per genre name: linked movies, their mean vote average and total votes, taking each

@@ -143,6 +143,12 @@ EARLIEST = datetime(1, 1, 1, tzinfo=timezone.utc)
 RAW_TABLES = ("raw_movie", "raw_movie_details", "raw_genre_details")
 
 
+def load_all_rows(wh: Warehouse, run_ts: datetime) -> None:
+    """The loads of ``run_transform`` over every raw row. The watermark stays where it is."""
+    for load in (load_dim_movie, load_dim_genre, load_bridge, load_fact):
+        load(wh, run_ts, mark=F.lit(EARLIEST))
+
+
 def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Warehouse:
     """Backfill: rebuild dimensions, bridge and facts from every raw row of ``wh`` into a
     new warehouse at ``new_root``, ignoring watermarks and existing targets, then set
@@ -151,11 +157,7 @@ def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Ware
     facts are those of a first transform on an empty model: a title whose detail rows
     come both with and without a movie id gets a fact for each id and one without."""
     fresh = Warehouse(wh.spark, new_root, base={t: wh.read(t) for t in RAW_TABLES})
-    mark = F.lit(EARLIEST)
-    load_dim_movie(fresh, run_ts, mark=mark)
-    load_dim_genre(fresh, run_ts, mark=mark)
-    load_bridge(fresh, run_ts, mark=mark)
-    load_fact(fresh, run_ts, mark=mark)
+    load_all_rows(fresh, run_ts)
     fresh.append("cfg_flow_manager", wh.marks().where(F.col("flow_name") != TRANSFORM), load_tag("kept-marks", run_ts))
     fresh.advance_watermark(TRANSFORM, just_after(run_ts), run_ts)
     return fresh

@@ -1,11 +1,4 @@
-WITH snapshots AS (
-  SELECT id_movie, title, release_date, vote_average, vote_count, insert_timestamp FROM known_movies WHERE id_movie IS NOT NULL
-  UNION ALL
-  SELECT id, title,
-         CAST(CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                   THEN try_strptime(release_date, '%Y-%m-%d') END AS TIMESTAMP),
-         vote_average, vote_count, insert_timestamp
-  FROM detail_rows WHERE id IS NOT NULL)
+-- with: movie_snapshots
 SELECT id_movie, title, release_date, vote_average, vote_count FROM (
   SELECT *, row_number() OVER (PARTITION BY id_movie ORDER BY insert_timestamp DESC NULLS LAST,
                                vote_count DESC NULLS LAST, vote_average DESC NULLS LAST, title NULLS LAST,

@@ -61,6 +61,25 @@ def _exact(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _listed(lines: DataFrame) -> DataFrame:
+    """``file, header, whole`` of CSV files read as text: the first line that holds text, and whether
+    the file must be read whole because a field holds a line break. Quotes within a field are doubled,
+    so only a break inside quotes leaves a line with an odd number of them. Files without text are left out."""
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    # A file's first line is the first that the task reading its start meets.
+    first = F.when((F.col("start") == 0) & (F.trim("value") != ""), F.col("line"))
+    return (lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+            .withColumn("line", F.monotonically_increasing_id()).groupBy("file")
+            .agg(F.min_by("value", first).alias("header"), F.max(quotes % 2 == 1).alias("whole"))
+            .where(F.col("header").isNotNull()))
+
+
+def _read(spark: SparkSession, files: list[str], whole: bool, schema: T.StructType, **options) -> DataFrame:
+    """CSV files as listed by ``_listed``. Only those that must be are read whole, one task each."""
+    return (spark.read.schema(schema).options(**CSV_READ | options).option("multiLine", str(whole).lower())
+            .csv([_exact(unquote(f)) for f in files]))
+
+
 def read_history(spark: SparkSession, files: list[str]) -> DataFrame:
     """The lines of viewing-export CSV files as (title, date) text.
 
@@ -70,26 +89,37 @@ def read_history(spark: SparkSession, files: list[str]) -> DataFrame:
     columns = schemas.EXPORT.fieldNames()
     parts = [empty_frame(spark, schemas.EXPORT)]
     if files:
-        # A file's first line is the first that the task reading its start meets.
-        lines = (spark.read.text([_exact(f) for f in files])
-                 .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-                 .where((F.col("start") == 0) & (F.trim("value") != "")).withColumn("line", F.monotonically_increasing_id()))
-        headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-        for header, same in headers.groupBy("header").agg(F.collect_list("file")).collect():
+        found = _listed(spark.read.text([_exact(f) for f in files]))
+        for header, whole, same in found.groupBy("header", "whole").agg(F.collect_list("file")).collect():
             names = [n.strip().lower() for n in next(csv.reader([header.removeprefix("\ufeff")]))]
             if not set(columns) <= set(names):
                 raise ValueError(f"the header {header!r} of {same[0]} lacks a column of {columns}")
             schema = T.StructType([T.StructField(n if n in columns else f"_{i}", T.StringType()) for i, n in enumerate(names)])
-            parts.append(spark.read.schema(schema).options(**CSV_READ | {"enforceSchema": "true"}).option("multiLine", "true")
-                         .csv([_exact(unquote(f)) for f in same]).select(*columns))
+            parts.append(_read(spark, same, whole, schema, enforceSchema="true").select(*columns))
     return union_batches(parts)
 
 
-def scan_landing(spark: SparkSession, folder: str, schema: T.StructType = schemas.EXPORT) -> DataFrame:
-    """Every CSV file under ``folder``, at any depth, parsed with the declared schema.
+def _scan(spark: SparkSession, folder: str, schema: T.StructType, *columns) -> list[DataFrame]:
+    """The CSV files under ``folder`` with the declared schema and any further ``columns``: those read in parts, and those read whole."""
+    found = _listed(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder))
+    groups = found.groupBy("whole").agg(F.collect_list("file")).collect()
+    return [_read(spark, files, whole, schema).select(*schema.names, *columns) for whole, files in groups]
+
 
-    Fields may hold line breaks (catalogue overviews do), so records are read whole;
-    each file is then one read task."""
-    return (spark.read.schema(schema).options(**CSV_READ)
-            .option("multiLine", "true").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.csv").csv(folder))
+def scan_landing(spark: SparkSession, folder: str, schema: T.StructType = schemas.EXPORT) -> DataFrame:
+    """Every CSV file under ``folder``, at any depth, parsed with the declared schema. Fields may
+    hold line breaks, as catalogue overviews do."""
+    return union_batches(_scan(spark, folder, schema), like=empty_frame(spark, schema))
+
+
+def read_archive(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of a feed's archived CSV files, each with its load time as ``insert_timestamp``.
+
+    The time is the last one in the file's path, a folder or file name such as ``20250110T000000``
+    (UTC), with up to six more digits for parts of a second. A file without one is an error."""
+    path = F.col("_metadata.file_path")
+    second, fraction = (F.regexp_extract(path, r".*([0-9]{8}T[0-9]{6})([0-9]{0,6})", i) for i in (1, 2))
+    loaded = F.try_to_timestamp(F.concat(second, F.lit("."), F.rpad(fraction, 6, "0"), F.lit("Z")), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
+    missing = F.raise_error(F.concat(F.lit("no load time in the path of "), path))
+    rows = _scan(spark, folder, schema, F.coalesce(loaded, missing).alias("insert_timestamp"))
+    return union_batches(rows, like=empty_frame(spark, schemas.with_audit(schema)))
