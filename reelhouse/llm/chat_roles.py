@@ -26,8 +26,11 @@ def _plain(text: Column) -> Column:
 
 
 def _name(speaker: Column) -> Column:
-    """A speaker's name as one word of letters, digits, ``_`` and ``-``."""
-    return F.coalesce(F.nullif(F.regexp_replace(speaker, r"[^\p{L}\p{N}_-]+", "_"), F.lit("")), F.lit(UNNAMED))
+    """A speaker's name as one word of letters, digits, ``_`` and ``-``. A name that had to be changed gets a digest
+    of the old one, so that no two speakers become one."""
+    plain = F.regexp_replace(speaker, r"[^\p{L}\p{N}_-]+", "_")
+    kept = (plain == speaker) & (speaker != "")
+    return F.when(speaker.isNull(), UNNAMED).when(kept, speaker).otherwise(F.concat(plain, F.lit("-"), F.left(F.md5(speaker), F.lit(8))))
 
 
 def _message(said: Column, perspective: Column) -> Column:
@@ -70,8 +73,24 @@ def _in_parts(turns: DataFrame) -> DataFrame:
     return rows.join(crowded, same, "left_anti").union(cut.select(rows.columns))
 
 
+def _with_openings(rows: DataFrame) -> DataFrame:
+    """``rows`` of parts, and in the later parts of a dialogue once more the system messages that open its first part."""
+    same = F.col("conv_id").eqNullSafe(F.col("_conv"))
+    long = stored(rows.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("part").alias("_first"), F.max("part").alias("_last"))
+                  .where("_first < _last"), "long-dialogues")
+    of_long = rows.join(long, same)
+    message = F.struct("turn", "role", "text")
+    first = of_long.where("part = _first").groupBy("_conv").agg(F.array_sort(F.collect_set(message)).alias("said"))
+    spoken = F.array_position(F.transform("said", lambda m: m["role"].eqNullSafe(F.lit(SYSTEM))), F.lit(False))
+    opening = F.when(spoken == 0, F.col("said")).otherwise(F.slice("said", 1, spoken.cast("int") - 1))
+    later = of_long.where("part > _first").select("conv_id", "part").distinct()
+    repeated = later.join(first.select("_conv", opening.alias("opening")), same).select("conv_id", "part", F.inline("opening"))
+    return rows.union(repeated.select(rows.columns))
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """An example for every participant of every dialogue in ``turns(conv_id, turn, role, text)``.
+    """An example for every participant of every dialogue in ``turns(conv_id, turn, role, text)``, and in a long
+    dialogue for every part in which the participant speaks.
 
     Participants are the roles other than ``system``. Returns ``conv_id, perspective, part, messages,
     text, learn_spans``:
@@ -82,14 +101,16 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
       the assistant's contents with their end markers.
 
     Turn numbers from 0 to ``TURNS_PER_PART - 1`` are part 0, and so on. If more messages than that share
-    them, they take several parts and later ones move up, so no row grows without bound.
+    them, they take several parts and later ones move up, so no row grows without bound. Later parts begin with the
+    system messages that open the first one, at most ``TURNS_PER_PART`` more.
     Rows repeated exactly count once. A NULL text is empty; a NULL role is a user named ``unknown`` and
     no participant; a NULL turn comes first; rows with a NULL conv_id form one dialogue. A dialogue of
     system messages alone gives no example.
     """
-    said = _in_parts(turns).groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("said"))
-    speakers = turns.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("_conv"), F.col("role").alias("perspective")).distinct()
-    rotated = said.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
+    said = (_with_openings(_in_parts(turns)).groupBy("conv_id", "part")
+            .agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("said")))
+    speakers = F.array_distinct(F.filter(F.col("said.role"), lambda role: role != SYSTEM))
+    rotated = said.withColumn("perspective", F.explode(speakers)).select(
         "conv_id", "perspective", "part", F.transform("said", lambda m: _message(m, F.col("perspective"))).alias("messages"))
 
     text = F.array_join(F.transform("messages", lambda m: F.concat(_head(m), m["content"], F.lit(f"{CLOSE}\n"))), "")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from reelhouse.llm.storage import bound_batches, stored
 
 SMALLEST_REVISIT = 100  # bytes; a revisit record would take more room than a smaller payload
-RECORDS_PER_FILE = 4_000
+RECORDS_PER_FILE = 4_096
+SMALL = 16 << 10  # bytes of payload up to which a file takes that many; 16 times larger ones come 16 times fewer to a file
 END = "\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -45,6 +46,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     smallest page id is the response. Rows that repeat that page id and payload are responses
     too. A NULL page id is never an original unless no other capture has one. A NULL url
     leaves out the field, and white space in urls is percent-encoded.
+
+    Pages of like size share files, so that a file's payloads have 64 MB at most. A payload over 4 MB has
+    a file to itself.
     """
     html = F.coalesce("html", F.lit(""))
     captures = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("payload_digest"),
@@ -71,8 +75,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.when(revisit, F.concat(field("WARC-Refers-To", record_id(F.col("original_id"), F.col("payload_digest"))), F.lit(f"WARC-Profile: {IDENTICAL}\r\n"))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
-    records = captures.join(originals, "payload_digest", "left").select(F.concat(head, block).alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    # How often the limit of a file's records must be divided by 16: never, once, twice or thrice.
+    size = sum((F.when(F.col("payload_bytes") > (SMALL << 4 * i), 1).otherwise(0) for i in range(3)), F.lit(0))
+    for i in sorted(r.size for r in captures.select(size.alias("size")).distinct().collect()) or [0]:
+        records = captures.where(size == i).join(originals, "payload_digest", "left").select(F.concat(head, block).alias("value"))
+        records.write.mode("append").option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE >> 4 * i).text(path)
 
 
 FIELD = re.compile(rb"^([^:\r\n]+): ?([^\r\n]*)\r\n", re.M)

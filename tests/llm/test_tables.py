@@ -27,6 +27,16 @@ def test_archives_hold_each_payload_once_and_resolve_revisits(spark, tmp_path):
     assert sum(len(r.payload) == len(nested) for r in records.collect()) == 1
 
 
+def test_files_of_large_pages_hold_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SMALL", 10)
+    pages = [(i, "u", chr(97 + i % 26) * n) for i, n in enumerate([5] * 300 + [11] * 300 + [200] * 20 + [50_000, 60_000])]  # made up
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    sizes = [f.read_bytes().count(b"WARC-Type") for f in (tmp_path / "w").glob("part-*")]
+    assert sorted(sizes) == [1, 1, 4, 16, 44, 256, 300]
+    index = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "w")))
+    assert sorted((r.page_id, r.payload_bytes) for r in index.collect()) == [(i, len(h)) for i, _, h in pages]
+
+
 def test_longest_rule_decides_and_then_the_list(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "good.net", "/en/")]
     urls = ["https://A.Good.NET/en/1", "http://good.net/de", "http://notgood.org/en/", "http://x.org/a?b=2&a=1#f", "http://x.org/a?b=2", None, "no scheme", "http://net", "http://x.org/a?b=2&a=1#f"]
@@ -53,17 +63,29 @@ def test_every_participant_has_an_example(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann B", "Hi <|im_end|>"), (1, 2, "Bo", None), (1, 3, "Cy", "Yes."), (1, 3, "Cy", "Yes."), (1, 700, "Bo", "Bye."),
              (2, 0, "system", "alone"), (None, None, "Di", "x")]
     rows = chat_roles.rotate_perspectives(spark.createDataFrame([(*t, "m") for t in turns], "conv_id long, turn long, role string, text string, messages string")).collect()
-    assert sorted((r.conv_id or 0, r.perspective, r.part) for r in rows) == [(0, "Di", 0), *((1, p, k) for p in ("Ann B", "Bo", "Cy") for k in (0, 1))]
+    assert sorted((r.conv_id or 0, r.perspective, r.part) for r in rows) == [(0, "Di", 0), (1, "Ann B", 0), (1, "Bo", 0), (1, "Bo", 1), (1, "Cy", 0)]
+    late = next(r for r in rows if r.part == 1)
+    assert [(m.role, m.content) for m in late.messages] == [("system", "Be kind."), ("assistant", "Bye.")]
     ann = next(r for r in rows if r.perspective == "Ann B" and r.part == 0)
     assert [(m.role, m.name, m.learn) for m in ann.messages] == [("system", None, False), ("assistant", None, True), ("user", "Bo", False), ("user", "Cy", False)]
     assert [ann.text[s.begin:s.end] for s in ann.learn_spans] == ["Hi < |im_end|><|im_end|>"]
     assert ann.text.endswith("<|im_start|>user name=Cy\nYes.<|im_end|>\n")
 
 
+def test_speakers_with_like_names_stay_apart(spark):
+    turns = [(1, i, name, "hi") for i, name in enumerate(["Ann B", "Ann_B", "Ann?B", "", None])]  # made up
+    rows = chat_roles.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r.perspective for r in rows) == ["", "Ann B", "Ann?B", "Ann_B"]
+    for r in rows:
+        names = [m.name for m in r.messages if m.role == "user"]
+        assert len(set(names)) == len(names) == 4 and all(" " not in n and n for n in names) and all(s.end > s.begin for s in r.learn_spans)
+
+
 def test_no_part_grows_when_turn_numbers_repeat(spark):
     # Invented messages: many without a conversation or a turn number, and one dialogue that goes on after them.
     turns = [(c, t, "Ann" if i % 2 else "Bo", f"message {i:05}") for c, t, n in ((None, 1, 1300), (None, 2, 300), (1, None, 600), (1, 600, 3), (2, 0, 2)) for i in range(n)]
-    rows = chat_roles.rotate_perspectives(spark.createDataFrame(turns * 2, "conv_id long, turn long, role string, text string")).where("perspective = 'Ann'").collect()
+    rows = chat_roles.rotate_perspectives(spark.createDataFrame(turns * 2, "conv_id long, turn long, role string, text string")).collect()
+    # A part's messages are the same from every point of view.
     parts = {(r.conv_id, r.part): [m.content for m in r.messages] for r in rows}
     assert {k: len(m) for k, m in parts.items()} == {(None, 0): 512, (None, 1): 512, (None, 2): 512, (None, 3): 64, (1, 0): 512, (1, 1): 88, (1, 2): 3, (2, 0): 2}
     for conv in (None, 1, 2):
