@@ -25,6 +25,8 @@ from reelhouse.llm.storage import bound_batches
 
 TABLE = 1 << 16  # hashed letter runs
 MAIN_SHARE = 0.3  # of a document's letters, in its main language
+LONG = 4_096  # words; a longer text is cut into stretches
+STRETCH = 128  # words in a stretch, for each language
 SWITCH = 12.0  # what a change of language costs, as a log-likelihood
 USED = 0.001  # a language uses a script that at least this share of its letters belongs to
 BLOCK = 1 << 20  # bytes of text in one step
@@ -139,11 +141,8 @@ def train(labelled: DataFrame) -> Model:
     return Model(languages, scores.astype(np.float32), uses)
 
 
-def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float = SWITCH) -> np.ndarray:
-    """The best language of every word: ``scores(word, language)``, words of equal ``rows`` in order.
-
-    All rows take their steps side by side, longest first.
-    """
+def _short_paths(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarray:
+    """:func:`best_path` of rows that take their steps side by side, longest first."""
     n, k = scores.shape
     if not n:
         return np.zeros(0, np.int64)
@@ -173,6 +172,55 @@ def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float = SWITCH) ->
     return path
 
 
+def _long_path(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """:func:`best_path` of one row, cut into stretches that take their steps side by side.
+
+    First every stretch is run for each language that the word before it may have. Joined, these tables
+    tell the languages at all cuts, and between known ends each stretch has a best path of its own.
+    """
+    n, k = scores.shape
+    size = STRETCH * k
+    words_at = np.zeros((-(-n // size), size, k), np.float32)  # words that score 0 fill the last stretch and change no language
+    words_at.reshape(-1, k)[:n] = scores
+    count = np.arange(len(words_at))
+
+    ends = np.where(np.eye(k, dtype=bool), 0.0, -np.inf)[None].repeat(len(words_at), axis=0)  # stretch, language before, last language
+    for step in range(size):
+        ends = np.maximum(ends, ends.max(axis=2, keepdims=True) - penalty) + words_at[:, step, None]
+    value, before = np.zeros(k), np.zeros((len(words_at), k), np.int64)
+    for s in count:
+        total = value[:, None] + ends[s]
+        before[s], value = total.argmax(axis=0), total.max(axis=0)
+    at_cut = np.append(count, value.argmax())
+    for s in count[::-1]:
+        at_cut[s] = before[s, at_cut[s + 1]]
+
+    came = np.zeros((size, len(words_at), k), np.int8 if k < 128 else np.int32)
+    states = np.where(np.arange(k) == at_cut[:-1, None], 0.0, -np.inf)
+    for step in range(size):
+        top = states.argmax(axis=1)
+        changed = (states[count, top] - penalty)[:, None]
+        came[step] = np.where(changed > states, top[:, None], np.arange(k))
+        states = np.maximum(states, changed) + words_at[:, step]
+    path, here = np.zeros((len(words_at), size), np.int64), at_cut[1:]
+    for step in range(size - 1, -1, -1):
+        path[:, step] = here
+        here = came[step, count, here]
+    return path.ravel()[:n]
+
+
+def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float = SWITCH) -> np.ndarray:
+    """The best language of every word: ``scores(word, language)``, words of equal ``rows`` in order."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    length = np.diff(np.append(first, len(rows)))
+    long = length > LONG
+    path, short = np.zeros(len(rows), np.int64), np.repeat(~long, length)
+    for begin, size in zip(first[long], length[long]):
+        path[begin:begin + size] = _long_path(scores[begin:begin + size], penalty)
+    path[short] = _short_paths(scores[short], rows[short], penalty)
+    return path
+
+
 SPANS = "array<struct<lang: string, begin: int, end: int>>"
 
 
