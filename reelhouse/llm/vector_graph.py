@@ -30,6 +30,7 @@ QUERY_BEAM = 96
 RELAX = 1.2
 WIDTH = 4  # nodes of the beam expanded at once
 BATCH = 512  # searches side by side
+VISIT = 4_096  # queries that a task takes to a graph, on average
 
 
 def beam_search(vectors: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,26 +142,33 @@ def build_index(vectors: DataFrame) -> DataFrame:
 
 def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, node, score`` of the ``k`` best nodes found in each shard for every row of
-    ``queries(vec_id, embedding)``. Queries visit the shards in blocks."""
-    blocks = max(1, round(queries.count() / BATCH))
-    packed = stored(queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-                    .agg(F.collect_list("vec_id").alias("ids"), F.collect_list("embedding").alias("embeddings")), "queries")
-    shards = index.agg(F.max("shard")).first()[0]
-    visits = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards or 0)))).join(index, "shard")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                ids, wanted, nodes = np.asarray(row.ids), np.stack(row.embeddings).astype(np.float32), np.frombuffer(row.nodes, np.int64)
-                vectors = np.frombuffer(row.vectors, np.float32).reshape(len(nodes), -1)
-                edges = np.frombuffer(row.edges, np.int32).reshape(len(nodes), -1)
-                found = beam_search(vectors, edges, row.start, wanted, QUERY_BEAM)[0][:, :k]
-                scores = np.einsum("qnd,qd->qn", vectors[found].astype(float), wanted.astype(float))
-                some = found >= 0
-                yield pd.DataFrame({"query_id": np.repeat(ids, some.sum(axis=1)), "node": nodes[found[some]], "score": scores[some]})
+    ``queries(vec_id, embedding)``.
 
-    return visits.select("ids", "embeddings", "nodes", "vectors", "edges", "start").repartition(F.xxhash64("ids", "nodes")) \
-        .mapInPandas(search, "query_id long, node long, score double")
+    Each task holds one graph and the queries of one part, some ``VISIT``. Both are shuffled to it:
+    the queries times the shards are too many rows for a broadcast, which the driver would hold."""
+    parts = max(1, round(queries.count() / VISIT))
+    shards = index.agg(F.max("shard")).first()[0]
+    visits = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).select(
+        "vec_id", "embedding", "part", F.explode(F.sequence(F.lit(0), F.lit(shards or 0))).alias("shard"))
+    graphs = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    def search(wanted: pd.DataFrame, graph: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "node": [], "score": []})]
+        for row in graph.itertuples():
+            nodes = np.frombuffer(row.nodes, np.int64)
+            vectors = np.frombuffer(row.vectors, np.float32).reshape(len(nodes), -1)
+            edges = np.frombuffer(row.edges, np.int32).reshape(len(nodes), -1)
+            for at in range(0, len(wanted), BATCH):
+                some = wanted.iloc[at:at + BATCH]
+                ids, sought = some["vec_id"].to_numpy(), np.stack(some["embedding"]).astype(np.float32)
+                near = beam_search(vectors, edges, row.start, sought, QUERY_BEAM)[0][:, :k]
+                scores = np.einsum("qnd,qd->qn", vectors[near].astype(float), sought.astype(float))
+                real = near >= 0
+                found.append(pd.DataFrame({"query_id": np.repeat(ids, real.sum(axis=1)), "node": nodes[near[real]], "score": scores[real]}))
+        return pd.concat(found[1:] or found)
+
+    return visits.groupBy("shard", "part").cogroup(graphs.groupBy("shard", "part")).applyInPandas(
+        search, "query_id long, node long, score double")
 
 
 def nearest_neighbours(embeddings: DataFrame, every: int, k: int = 20) -> DataFrame:
@@ -182,6 +190,6 @@ def nearest_neighbours(embeddings: DataFrame, every: int, k: int = 20) -> DataFr
     found = search_index(index, vectors.where(F.col("vec_id") % every == 0), k + 1)
     of_query = Window.partitionBy("query_id")
     best = found.withColumn("rank", F.rank().over(of_query.orderBy(F.desc("score")))).where(F.col("rank") <= k + 1).drop("rank")
-    named = best.join(members, "node").select("query_id", F.explode("vec_ids").alias("vec_id"), "score").where("vec_id <> query_id")
+    named = best.join(members.hint("merge"), "node").select("query_id", F.explode("vec_ids").alias("vec_id"), "score").where("vec_id <> query_id")
     rank = F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id"))
     return named.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -119,3 +119,11 @@ def test_few_vectors_and_none(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_graph.nearest_neighbours(few, 20).orderBy("rank").collect()] == [(0, 1, 2, 2.0), (0, 2, 1, 1.0)]
     assert vector_graph.nearest_neighbours(few.where("false"), 20).count() == 0
+
+
+def test_vector_search_broadcasts_nothing_that_grows_with_queries_times_shards(spark):
+    queries = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 9)], "vec_id long, embedding array<float>")
+    index = vector_graph.build_index(queries.withColumnRenamed("vec_id", "node"))
+    found = vector_graph.search_index(index, queries, 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.query_id, r.node) for r in found.collect()} == {(q, n) for q in range(1, 9) for n in (7, 8)}
