@@ -99,7 +99,7 @@ def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
     target = wh.read("fct_streaming", exclude_load=load, with_partition=True) if dedupe else None
     staged = model.stage_fact(model.export_pairs(raw, mark, cutoff), wh.read("dim_movie"), target)
     wh.overwrite("stg_streaming", model.stamp(staged.drop("fct_streaming_id"), run_ts))
-    facts = (wh.read("stg_streaming").select("title", "streaming_date", "id_movie").distinct()
+    facts = (wh.read("stg_streaming").select("title", "streaming_date", "id_movie")  # staged once each
              .withColumn("fct_streaming_id", fact_key("title", "streaming_date")))
     wh.append("fct_streaming", model.stamp(facts, run_ts), load)
     return wh.load_rows("fct_streaming", load)

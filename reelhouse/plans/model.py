@@ -37,20 +37,13 @@ def detail_movies(raw_details: DataFrame) -> DataFrame:
 
 
 def export_pairs(raw_movie: DataFrame, mark: Column | None, cutoff=None) -> DataFrame:
-    """Distinct (title, date) text of the export rows a load considers, with the number
-    of rows behind each: stamped at or after the mark (every row when ``mark`` is None),
-    loadable title.
-
-    The movie and fact loads both start from this relation. Its aggregate combines
-    map-side, so a title watched on every day of the year crosses the shuffle as one row
-    per distinct date text, however many rows the export holds for it. Both consumers
-    use every column of it, and the fact side's date check refers to ``n_rows``, so
-    Catalyst cannot push a different filter into either copy: the two subplans stay
-    identical, which lets Spark reuse the exchange (it does so with adaptive execution
-    off; with it on, Spark 4.1 still plans the two stages separately)."""
+    """(title, date) text of the export rows a load considers: stamped at or after the mark
+    (every row when ``mark`` is None), loadable title. Repeats are kept.
+
+    The movie and fact loads both start from these rows, and each reduces them within every
+    task to what it needs, titles or viewings, so that only those cross a shuffle."""
     rows = raw_movie if mark is None else since_watermark(raw_movie, mark, cutoff)
-    return (rows.where(is_loadable_title("title"))
-            .groupBy("title", "date").agg(F.count(F.lit(1)).alias("n_rows")))
+    return rows.where(is_loadable_title("title")).select("title", "date")
 
 
 def stage_dim_movie(pairs: DataFrame, raw_details: DataFrame, dim_movie: DataFrame,
@@ -62,8 +55,7 @@ def stage_dim_movie(pairs: DataFrame, raw_details: DataFrame, dim_movie: DataFra
     NULL details. Drops rows whose non-NULL id is already in the dimension and, with
     ``dedupe``, rows whose (title, id_movie) already is, NULL equal to NULL.
     """
-    titles = (pairs.groupBy("title").agg(F.sum("n_rows").alias("n_rows"))
-              .where(F.col("n_rows") > 0).select("title"))
+    titles = pairs.select("title").distinct()
     staged = joins.new_movies(joins.attach_details(titles, detail_movies(raw_details)), dim_movie)
     if dedupe:
         staged = joins.anti_join_null_safe(staged, dim_movie, ["title", "id_movie"])
@@ -123,12 +115,12 @@ def facts_in_months_of(fact: DataFrame, viewings: DataFrame) -> DataFrame:
 def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -> DataFrame:
     """One fact per title, viewing day and movie id, minus viewings already in ``fact``.
 
-    ``pairs`` are the new export pairs (``export_pairs``); dates are parsed once per
-    distinct text. A title with several ids gives several facts with one key.
+    ``pairs`` are the new export pairs (``export_pairs``). A title with several ids
+    gives several facts with one key. No fact comes twice.
     """
-    day = F.when(F.col("n_rows") > 0, parse_view_date("date"))
-    viewings = (pairs.select("title", day.alias("streaming_date"))
-                .where(F.col("streaming_date").isNotNull()).distinct())
+    viewings = (pairs.groupBy("title", parse_view_date("date").alias("streaming_date")).agg(F.count("*").alias("n"))
+                # Through ``n``, Spark checks the day after grouping, and reads each row's date only once.
+                .where(F.when(F.col("n") > 0, F.col("streaming_date")).isNotNull()).drop("n"))
     staged = joins.resolve_movie_id(viewings, dim_movie)
     if fact is not None:
         staged = staged.join(facts_in_months_of(fact, viewings).select("title", "streaming_date"),

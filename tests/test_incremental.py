@@ -102,3 +102,13 @@ def test_fact_load_reads_only_months_of_new_viewings(spark):
     staged.collect()
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression(streaming_month" in plan
+
+
+def test_movie_load_reads_only_titles_and_facts_are_grouped_once(spark, tmp_path):
+    wh = warehouse(spark, ROWS)
+    wh.read("raw_movie").write.parquet(str(tmp_path / "raw"))
+    pairs = model.export_pairs(spark.read.parquet(str(tmp_path / "raw")), F.lit(MARK))
+    movies = model.stage_dim_movie(pairs, wh.empty("raw_movie_details"), wh.empty("dim_movie"))
+    assert "struct<title:string,insert_timestamp" in movies._jdf.queryExecution().executedPlan().toString()
+    facts = model.stage_fact(pairs, wh.empty("dim_movie"), None)
+    assert facts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
