@@ -14,12 +14,6 @@ from reelhouse.plans.quality import quarantine_bad_rows
 from reelhouse.sources.warehouse import Warehouse
 
 
-def _viewings(rows: DataFrame) -> DataFrame:
-    """Distinct (title, streaming_date). A pair exported any number of times leaves each task once."""
-    return (rows.where(is_loadable_title("title")).select("title", parse_view_date("date").alias("streaming_date"))
-            .where(F.col("streaming_date").isNotNull()).distinct())
-
-
 def withdraw_load(wh: Warehouse, loaded_at: datetime) -> DataFrame:
     """Take back the export loaded at ``loaded_at``: its raw rows, and the facts of viewings that no
     other load holds. Returns the facts that remain.
@@ -27,11 +21,14 @@ def withdraw_load(wh: Warehouse, loaded_at: datetime) -> DataFrame:
     The facts change first: a run that broke off still finds the load's rows. Withdrawing a load
     that does not exist changes nothing."""
     raw = wh.read("raw_movie")
-    of_load = F.col("insert_timestamp") == F.lit(loaded_at)
-    load = raw.where(of_load)
-    if not load.isEmpty():
-        others = raw.where(~F.coalesce(of_load, F.lit(False)))
-        unsupported = _viewings(load).join(_viewings(others), ["title", "streaming_date"], "left_anti")
+    of_load = F.coalesce(F.col("insert_timestamp") == F.lit(loaded_at), F.lit(False))
+    if not raw.where(of_load).isEmpty():
+        others = raw.where(~of_load)
+        # A viewing leaves each task once, however often it was exported.
+        unsupported = (raw.where(is_loadable_title("title"))
+                       .select("title", parse_view_date("date").alias("streaming_date"), of_load.alias("of_load"))
+                       .where(F.col("streaming_date").isNotNull())
+                       .groupBy("title", "streaming_date").agg(F.min("of_load").alias("unsupported")).where("unsupported"))
         wh.rewrite("fct_streaming", wh.read("fct_streaming").join(unsupported, ["title", "streaming_date"], "left_anti"))
         wh.rewrite("raw_movie", others)
     return wh.read("fct_streaming")
