@@ -12,7 +12,7 @@ import re
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,20 @@ def _exact(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _breaks_off() -> Column:
+    """Whether a line ends inside quotes. Quotes within a field are doubled, so only a line break
+    inside quotes leaves a line with an odd number of them."""
+    return (F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+
+
 def _listed(lines: DataFrame) -> DataFrame:
     """``file, header, whole`` of CSV files read as text: the first line that holds text, and whether
-    the file must be read whole because a field holds a line break. Quotes within a field are doubled,
-    so only a break inside quotes leaves a line with an odd number of them. Files without text are left out."""
-    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    the file must be read whole because a field holds a line break. Files without text are left out."""
     # A file's first line is the first that the task reading its start meets.
     first = F.when((F.col("start") == 0) & (F.trim("value") != ""), F.col("line"))
     return (lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
             .withColumn("line", F.monotonically_increasing_id()).groupBy("file")
-            .agg(F.min_by("value", first).alias("header"), F.max(quotes % 2 == 1).alias("whole"))
+            .agg(F.min_by("value", first).alias("header"), F.max(_breaks_off()).alias("whole"))
             .where(F.col("header").isNotNull()))
 
 
@@ -99,17 +103,21 @@ def read_history(spark: SparkSession, files: list[str]) -> DataFrame:
     return union_batches(parts)
 
 
-def _scan(spark: SparkSession, folder: str, schema: T.StructType, *columns) -> list[DataFrame]:
-    """The CSV files under ``folder`` with the declared schema and any further ``columns``: those read in parts, and those read whole."""
-    found = _listed(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder))
+def _scan(spark: SparkSession, folder: str, schema: T.StructType, *columns) -> tuple[list[str], list[DataFrame]]:
+    """The CSV files under ``folder`` that hold text, and their rows with the declared schema and any
+    further ``columns``: of those read in parts, and of those read whole."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    found = (lines.groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.max(_breaks_off()).alias("whole"), F.max(F.trim("value") != "").alias("filled")).where("filled"))
     groups = found.groupBy("whole").agg(F.collect_list("file")).collect()
-    return [_read(spark, files, whole, schema).select(*schema.names, *columns) for whole, files in groups]
+    return ([file for _, files in groups for file in files],
+            [_read(spark, files, whole, schema).select(*schema.names, *columns) for whole, files in groups])
 
 
 def scan_landing(spark: SparkSession, folder: str, schema: T.StructType = schemas.EXPORT) -> DataFrame:
     """Every CSV file under ``folder``, at any depth, parsed with the declared schema. Fields may
     hold line breaks, as catalogue overviews do."""
-    return union_batches(_scan(spark, folder, schema), like=empty_frame(spark, schema))
+    return union_batches(_scan(spark, folder, schema)[1], like=empty_frame(spark, schema))
 
 
 def read_archive(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -117,9 +125,12 @@ def read_archive(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
     The time is the last one in the file's path, a folder or file name such as ``20250110T000000``
     (UTC), with up to six more digits for parts of a second. A file without one is an error."""
-    path = F.col("_metadata.file_path")
+    path = F.col("file")
     second, fraction = (F.regexp_extract(path, r".*([0-9]{8}T[0-9]{6})([0-9]{0,6})", i) for i in (1, 2))
     loaded = F.try_to_timestamp(F.concat(second, F.lit("."), F.rpad(fraction, 6, "0"), F.lit("Z")), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
     missing = F.raise_error(F.concat(F.lit("no load time in the path of "), path))
-    rows = _scan(spark, folder, schema, F.coalesce(loaded, missing).alias("insert_timestamp"))
+    files, parts = _scan(spark, folder, schema, F.col("_metadata.file_path").alias("file"))
+    # The time is worked out once a file; every row only looks it up.
+    times = spark.createDataFrame([(f,) for f in files], "file string").select("file", loaded.alias("insert_timestamp"))
+    rows = [part.join(F.broadcast(times), "file", "left").withColumn("insert_timestamp", F.coalesce("insert_timestamp", missing)) for part in parts]
     return union_batches(rows, like=empty_frame(spark, schemas.with_audit(schema)))
