@@ -11,12 +11,14 @@ trigger), keeps its progress in a checkpoint folder, and writes through
 * emission tables (first sightings) are append-only: micro-batch ``N`` writes
   ``batch_id=N`` with the rows no earlier batch emitted, again replacing itself on replay.
 
-Viewings are de-duplicated by Spark's streaming state store (``dropDuplicates`` without
-a watermark: a viewing of any age still counts once, nothing is dropped for lateness).
+The days each title was watched are kept as an emission table too, beside the counts, so
+a viewing of any age still counts once and nothing is dropped for lateness. They are packed
+into one row per title and eight weeks, and no executor has to hold them in memory.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +107,12 @@ def stream_genre_counts(batches: DataFrame, title_genres: DataFrame, out: str, c
                         trigger: dict | None = None):
     """Distinct viewings per genre, kept current as batches arrive. ``title_genres`` is a
     static (title, genre) table; a viewing counts once in each of its title's genres."""
-    increments = (stream_viewings(batches).join(title_genres, "title")
-                  .select("genre", F.lit(1).cast("long").alias("n")))
-    return _run(increments, count_upserter(out, "genre", T.StringType()), checkpoint, trigger)
+    upsert = count_upserter(out, "genre", T.StringType())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        viewings = new_viewings(batch, f"{out}_viewings", batch_id)
+        upsert(viewings.join(title_genres, "title").select("genre", F.bit_count("days").alias("n")), batch_id)
+    return _run(batches, write, checkpoint, trigger)
 
 
 # -- append-only emission tables ---------------------------------------------------------
@@ -119,6 +124,33 @@ def _emitted_before(spark: SparkSession, path: str, schema: T.StructType, batch_
     return spark.read.schema(with_batch).parquet(path).where(F.col("batch_id") < batch_id)
 
 
+PERIOD = 56  # days, whole weeks, as many as a long has bits for
+FIRST_MONDAY = date(1970, 1, 5)  # period 0 starts here
+WATCHED_SCHEMA = T.StructType([T.StructField("title", T.StringType()), T.StructField("period", T.IntegerType()),
+                               T.StructField("days", T.LongType())])
+
+
+def new_viewings(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The (title, day) viewings of a micro-batch that no earlier one had: for each title and
+    period, ``days`` has a bit for each new day. They are added to the emission table at ``path``."""
+    spark = batch.sparkSession
+    day = F.date_diff("day", F.lit(FIRST_MONDAY))
+    # A row without a readable day has no bit, so it leaves with the periods that bring nothing new.
+    arrived = (batch.where(is_loadable_title("title")).select("title", parse_view_day("date").alias("day"))
+               .select("title", F.floor(day / PERIOD).cast("int").alias("period"),
+                       F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(PERIOD))).alias("days"),
+                       F.lit(0).cast("long").alias("seen")))
+    before = (_emitted_before(spark, path, WATCHED_SCHEMA, batch_id)
+              .select("title", "period", F.lit(0).cast("long").alias("days"), F.col("days").alias("seen")))
+    fresh = (arrived.unionByName(before).groupBy("title", "period")
+             .agg(F.bit_or("days").alias("days"), F.bit_or("seen").alias("seen"))
+             .select("title", "period", F.col("days").bitwiseAND(F.bitwise_not("seen")).alias("days"))
+             .where(F.col("days") != 0))
+    added = f"{path}/batch_id={batch_id}"
+    fresh.write.mode("overwrite").parquet(added)
+    return spark.read.schema(WATCHED_SCHEMA).parquet(added)
+
+
 DEDUP_SCHEMA = T.StructType([T.StructField("title", T.StringType()), T.StructField("date", T.StringType()),
                              T.StructField("first_loaded", T.TimestampType())])
 
