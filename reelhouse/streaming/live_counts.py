@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
-from reelhouse.functions.dates import parse_view_day, week_start
+from reelhouse.functions.dates import parse_view_day
 from reelhouse.functions.text import is_loadable_title
 from reelhouse.sources.tables import empty_frame
 from reelhouse.sources.warehouse import complete_versions, path_exists
@@ -52,14 +52,6 @@ def _run(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def stream_viewings(batches: DataFrame) -> DataFrame:
-    """Distinct (title, day) viewings of a stream, each emitted once, when first seen."""
-    rows = (batches.where(is_loadable_title("title"))
-            .select("title", parse_view_day("date").alias("day"))
-            .where(F.col("day").isNotNull()))
-    return rows.dropDuplicates(["title", "day"])
-
-
 # -- versioned count tables --------------------------------------------------------------
 
 def _count_schema(key: str, key_type: T.DataType) -> T.StructType:
@@ -98,9 +90,15 @@ def count_upserter(path: str, key: str, key_type: T.DataType) -> Callable[[DataF
 
 def stream_weekly_views(batches: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Distinct viewings per Monday-based week, kept current as batches arrive."""
-    increments = (stream_viewings(batches)
-                  .select(week_start("day").alias("week_start"), F.lit(1).cast("long").alias("n")))
-    return _run(increments, count_upserter(out, "week_start", T.DateType()), checkpoint, trigger)
+    upsert = count_upserter(out, "week_start", T.DateType())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        weeks = (new_viewings(batch, f"{out}_viewings", batch_id)
+                 .select("period", "days", F.explode(F.sequence(F.lit(0), F.lit(PERIOD - 7), F.lit(7))).alias("first"))
+                 .select(F.date_add(F.lit(FIRST_MONDAY), F.col("period") * PERIOD + F.col("first")).alias("week_start"),
+                         F.bit_count(F.call_function("shiftright", "days", "first").bitwiseAND(0b1111111)).alias("n")))
+        upsert(weeks.where(F.col("n") > 0), batch_id)
+    return _run(batches, write, checkpoint, trigger)
 
 
 def stream_genre_counts(batches: DataFrame, title_genres: DataFrame, out: str, checkpoint: str,

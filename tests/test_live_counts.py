@@ -1,8 +1,10 @@
-"""Live counts count a viewing once, whichever batches bring it."""
+"""Live counts count a viewing once, whichever batches bring it, without state held in memory."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.streaming import live_counts as live
@@ -23,3 +25,12 @@ def test_viewings_are_new_once_and_a_replayed_batch_changes_nothing(spark, tmp_p
         return {r.title: r.n for r in live.new_viewings(batches[i], str(tmp_path), i).groupBy("title")
                 .agg(F.sum(F.bit_count("days")).alias("n")).collect()}
     assert [new(0), new(1), new(1), new(0)] == [{"A": 2}, {"A": 1}, {"A": 1}, {"A": 2}]
+
+
+def test_weeks_of_any_age_are_counted_without_a_state_store(spark, tmp_path):
+    days = ["4/1/1970", "5/1/1970", "3/3/2024", "4/3/2024", "10/3/2024", "11/3/2024"]
+    batch(spark, *[("A", d) for d in days]).write.parquet(str(tmp_path / "feed/1"))
+    live.stream_weekly_views(live.watch_log_stream(spark, str(tmp_path / "feed/*")), str(tmp_path / "out"), str(tmp_path / "progress"))
+    got = {(r.week_start.isoformat(), r.n_views) for r in live.read_counts(spark, str(tmp_path / "out"), "week_start", T.DateType()).collect()}
+    assert got == {("1969-12-29", 1), ("1970-01-05", 1), ("2024-02-26", 1), ("2024-03-04", 2), ("2024-03-11", 1)}
+    assert not os.path.exists(tmp_path / "progress/state")
