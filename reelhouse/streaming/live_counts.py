@@ -194,8 +194,8 @@ def stream_new_titles(batches: DataFrame, known_titles: DataFrame, out: str, che
                      .groupBy("title").agg(F.min("insert_timestamp").alias("first_seen"),
                                            F.count(F.lit(1)).alias("n_rows"))
                      .join(known, "title", "left_anti"))
-        seen = (_emitted_before(spark, out, NEW_TITLE_SCHEMA, batch_id).select("title").distinct()
-                .withColumn("seen", F.lit(True)))
+        # Each title seen has one row that was new.
+        seen = _emitted_before(spark, out, NEW_TITLE_SCHEMA, batch_id).where("is_new").select("title", F.lit(True).alias("seen"))
         rows = (per_title.join(seen, "title", "left")
                 .withColumn("is_new", F.col("seen").isNull()).drop("seen"))
         rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")

@@ -34,3 +34,13 @@ def test_weeks_of_any_age_are_counted_without_a_state_store(spark, tmp_path):
     got = {(r.week_start.isoformat(), r.n_views) for r in live.read_counts(spark, str(tmp_path / "out"), "week_start", T.DateType()).collect()}
     assert got == {("1969-12-29", 1), ("1970-01-05", 1), ("2024-02-26", 1), ("2024-03-04", 2), ("2024-03-11", 1)}
     assert not os.path.exists(tmp_path / "progress/state")
+
+
+def test_a_title_is_new_in_one_batch_only(spark, tmp_path):
+    for i, titles in enumerate(["AB", "BC", "ABC"]):
+        batch(spark, *[(t, "1/3/2024") for t in titles]).coalesce(1).write.parquet(str(tmp_path / f"feed/{i}"))
+    known = batch(spark, ("C", None)).select("title")
+    live.stream_new_titles(live.watch_log_stream(spark, str(tmp_path / "feed/*"), 1), known, str(tmp_path / "out"), str(tmp_path / "progress"))
+    rows = live.read_emitted(spark, str(tmp_path / "out"), live.NEW_TITLE_SCHEMA)
+    assert sorted(r.title for r in rows.where("is_new").collect()) == ["A", "B"]
+    assert {(r.title, r.n_rows) for r in live.new_titles_so_far(spark, str(tmp_path / "out")).collect()} == {("A", 2), ("B", 3)}
