@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.keys import fact_key
 from reelhouse.operators.catalogue import genre_rows
-from reelhouse.operators.filters import mark_literal
+from reelhouse.operators.filters import mark_literal, since_watermark
 from reelhouse.plans import model
-from reelhouse.sources.warehouse import Warehouse, just_after, load_tag
+from reelhouse.sources.warehouse import Warehouse, folder_names, just_after, load_tag
 
 TRANSFORM = "transform"
 INGEST = "ingest"
@@ -58,13 +58,14 @@ def promote_staging(wh: Warehouse, staging: str, target: str, staged: DataFrame,
     return wh.load_rows(target, load)
 
 
-def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True,
-                   mark=None, cutoff: datetime | None = None) -> DataFrame:
+def load_dim_movie(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
+                   cutoff: datetime | None = None, raw: DataFrame | None = None) -> DataFrame:
     """Insert newly watched titles with catalogue release date and votes (insert-only).
     ``dedupe=False`` skips the (title, id) check, so known rows such as unmatched
-    titles are inserted again on every load (plain append semantics)."""
+    titles are inserted again on every load (plain append semantics). ``raw`` stands for
+    the raw history when the caller has the load's rows apart."""
     load = load_tag("dim_movie", run_ts)
-    pairs = model.export_pairs(wh.read("raw_movie"), _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff)
+    pairs = model.export_pairs(wh.read("raw_movie") if raw is None else raw, _mark(wh, TRANSFORM, run_ts) if mark is None else mark, cutoff)
     staged = model.stage_dim_movie(pairs, wh.read("raw_movie_details"),
                                    wh.read("dim_movie", exclude_load=load), dedupe=dedupe)
     return promote_staging(wh, "stg_movie", "dim_movie", staged, run_ts, load)
@@ -88,12 +89,12 @@ def load_bridge(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | N
 
 
 def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
-              cutoff: datetime | None = None) -> DataFrame:
+              cutoff: datetime | None = None, raw: DataFrame | None = None) -> DataFrame:
     """Append one fact per title, day and movie id; unreadable dates are quarantined.
-    Must follow ``load_dim_movie`` of the same run."""
+    Must follow ``load_dim_movie`` of the same run, with the same ``raw``."""
     load = load_tag("fact", run_ts)
     mark = _mark(wh, TRANSFORM, run_ts) if mark is None else mark
-    raw = wh.read("raw_movie")
+    raw = wh.read("raw_movie") if raw is None else raw
     rows = model.loadable_rows(raw, mark, cutoff)
     wh.append("quarantine_streaming", model.quarantine_rows(rows), load)
     target = wh.read("fct_streaming", exclude_load=load, with_partition=True) if dedupe else None
@@ -168,16 +169,18 @@ def replay_batches(wh: Warehouse) -> DataFrame:
     or after the transform mark, run the movie and fact loads on exactly that stamp's
     rows, then move the mark just past it. Returns the fact table afterwards.
 
-    The stamps are few (one per daily load), so they are listed on the driver, as
-    microseconds, which no time zone shifts."""
-    mark = wh.marks().where(F.col("flow_name") == TRANSFORM).agg(F.unix_micros(F.max("last_value"))).first()[0]
-    found = (wh.read("raw_movie").where(F.col("insert_timestamp") >= F.timestamp_micros(F.lit(mark)))
-             .select(F.unix_micros("insert_timestamp").alias("micros")).distinct().orderBy("micros")
-             .collect()) if mark is not None else []
-    stamps = [datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=r.micros) for r in found]
-    for ts in stamps:
+    The rows are first split by stamp, in one pass, into a staging folder each, so that a step
+    reads its own batch and not the whole history. The stamps are few (one per daily load), so
+    the driver lists them, as microseconds, which no time zone shifts."""
+    raw, batches = wh.read("raw_movie"), wh.path("stg_batches")
+    # Static: no batch of an earlier replay stays.
+    (since_watermark(raw, _mark(wh, TRANSFORM)).withColumn("micros", F.unix_micros("insert_timestamp"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("micros").parquet(batches))
+    for micros in sorted(int(n.removeprefix("micros=")) for n in folder_names(wh.spark, batches) if n.startswith("micros=")):
+        ts = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+        batch = wh.spark.read.schema(raw.schema).parquet(f"{batches}/micros={micros}")
         cutoff = just_after(ts)
-        load_dim_movie(wh, ts, mark=F.lit(ts), cutoff=cutoff)
-        load_fact(wh, ts, mark=F.lit(ts), cutoff=cutoff)
+        load_dim_movie(wh, ts, mark=F.lit(ts), cutoff=cutoff, raw=batch)
+        load_fact(wh, ts, mark=F.lit(ts), cutoff=cutoff, raw=batch)
         wh.advance_watermark(TRANSFORM, cutoff, ts)
     return wh.read("fct_streaming")

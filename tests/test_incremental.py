@@ -62,6 +62,20 @@ def test_replay_reaches_the_same_facts(spark):
     assert len(stamps) == 1 + 3
 
 
+def test_replay_reads_the_history_once(spark, monkeypatch):
+    wh, read, tables = warehouse(spark, ROWS), Warehouse.read, []
+
+    def noted(self, table, *args, **kwargs):
+        tables.append(table)
+        return read(self, table, *args, **kwargs)
+    monkeypatch.setattr(Warehouse, "read", noted)
+    loads.replay_batches(wh)
+    assert tables.count("raw_movie") == 1 and tables.count("fct_streaming") == 3 + 1
+    before = facts(wh)
+    loads.replay_batches(wh)  # past the mark: the batches split off before are not loaded again
+    assert facts(wh) == before and tables.count("fct_streaming") == 3 + 1 + 3
+
+
 def test_empty_batch_adds_nothing(spark):
     wh = warehouse(spark, ROWS)
     loads.run_transform(wh, dt.datetime(2025, 1, 4, tzinfo=UTC))
