@@ -25,6 +25,7 @@ from reelhouse.sources.warehouse import Warehouse, folder_names, just_after, loa
 
 TRANSFORM = "transform"
 INGEST = "ingest"
+ROWS_PER_FILE = 500_000  # of a batch split off from the history
 
 
 def _mark(wh: Warehouse, flow: str, run_ts: datetime | None = None):
@@ -170,12 +171,14 @@ def replay_batches(wh: Warehouse) -> DataFrame:
     rows, then move the mark just past it. Returns the fact table afterwards.
 
     The rows are first split by stamp, in one pass, into a staging folder each, so that a step
-    reads its own batch and not the whole history. The stamps are few (one per daily load), so
-    the driver lists them, as microseconds, which no time zone shifts."""
+    reads its own batch and not the whole history. No file of a batch is large, so all tasks share
+    in reading it. The stamps are few (one per daily load), so the driver lists them, as
+    microseconds, which no time zone shifts."""
     raw, batches = wh.read("raw_movie"), wh.path("stg_batches")
     # Static: no batch of an earlier replay stays.
     (since_watermark(raw, _mark(wh, TRANSFORM)).withColumn("micros", F.unix_micros("insert_timestamp"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("micros").parquet(batches))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", ROWS_PER_FILE)
+     .partitionBy("micros").parquet(batches))
     for micros in sorted(int(n.removeprefix("micros=")) for n in folder_names(wh.spark, batches) if n.startswith("micros=")):
         ts = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
         batch = wh.spark.read.schema(raw.schema).parquet(f"{batches}/micros={micros}")

@@ -101,31 +101,34 @@ def quarantine_rows(rows: DataFrame) -> DataFrame:
 
 
 def facts_in_months_of(fact: DataFrame, viewings: DataFrame) -> DataFrame:
-    """The facts of the months the new viewings fall in.
+    """The facts of the months the new viewings (with their ``streaming_month``) fall in.
 
     When the fact table carries its ``streaming_month`` partition column, the semi join
     with the (few) months of the new viewings lets Spark prune the fact folders of every
     other month at run time, so a load reads a window of months, not the whole history."""
     if "streaming_month" not in fact.columns:
         return fact
-    months = viewings.select(F.trunc(F.col("streaming_date").cast("date"), "month").alias("streaming_month")).distinct()
-    return fact.join(months, "streaming_month", "left_semi")
+    return fact.join(viewings.select("streaming_month").distinct(), "streaming_month", "left_semi")
 
 
 def stage_fact(pairs: DataFrame, dim_movie: DataFrame, fact: DataFrame | None) -> DataFrame:
     """One fact per title, viewing day and movie id, minus viewings already in ``fact``.
 
     ``pairs`` are the new export pairs (``export_pairs``). A title with several ids
-    gives several facts with one key. No fact comes twice.
+    gives several facts with one key. No fact comes twice. Known viewings go first, while
+    the rows still lie by title and day, so only new ones are looked up in the dimension.
     """
+    day = F.col("streaming_date")
     viewings = (pairs.groupBy("title", parse_view_date("date").alias("streaming_date")).agg(F.count("*").alias("n"))
-                # Through ``n``, Spark checks the day after grouping, and reads each row's date only once.
-                .where(F.when(F.col("n") > 0, F.col("streaming_date")).isNotNull()).drop("n"))
-    staged = joins.resolve_movie_id(viewings, dim_movie)
+                # Through ``n``, Spark checks day and month after grouping. It reads each row's date only
+                # once, and the months come from the same grouped rows as the viewings.
+                .withColumn("streaming_month", F.when(F.col("n") > 0, F.trunc(day.cast("date"), "month")))
+                .where(F.when(F.col("n") > 0, day).isNotNull()))
+    new = viewings.select("title", "streaming_date")
     if fact is not None:
-        staged = staged.join(facts_in_months_of(fact, viewings).select("title", "streaming_date"),
-                             ["title", "streaming_date"], "left_anti")
-    staged = staged.withColumn("fct_streaming_id", fact_key("title", "streaming_date"))
+        known = facts_in_months_of(fact, viewings).select("title", "streaming_date")
+        new = new.join(known, ["title", "streaming_date"], "left_anti")
+    staged = joins.resolve_movie_id(new, dim_movie).withColumn("fct_streaming_id", fact_key("title", "streaming_date"))
     return conform(staged, schemas.FACT_COLS)
 
 

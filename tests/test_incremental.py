@@ -118,6 +118,24 @@ def test_fact_load_reads_only_months_of_new_viewings(spark):
     assert "dynamicpruningexpression(streaming_month" in plan
 
 
+def test_months_of_new_viewings_come_from_the_grouped_viewings(spark):
+    wh = warehouse(spark, ROWS)
+    loads.run_transform(wh, dt.datetime(2025, 1, 4, tzinfo=UTC))
+    pairs = model.export_pairs(wh.read("raw_movie"), F.lit(MARK))
+    staged = model.stage_fact(pairs, wh.read("dim_movie"), wh.read("fct_streaming", with_partition=True))
+    assert staged.collect() == []
+    plan = staged._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange [title" in plan
+
+
+def test_replay_splits_large_batches_into_files(spark, monkeypatch):
+    wh = warehouse(spark, [("Blue Door", f"{day}/02/2024", MARK) for day in range(1, 25)])
+    monkeypatch.setattr(loads, "ROWS_PER_FILE", 2)
+    assert loads.replay_batches(wh).count() == 24
+    batch = spark.read.parquet(wh.path("stg_batches"))
+    assert batch.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 2
+
+
 def test_movie_load_reads_only_titles_and_facts_are_grouped_once(spark, tmp_path):
     wh = warehouse(spark, ROWS)
     wh.read("raw_movie").write.parquet(str(tmp_path / "raw"))
