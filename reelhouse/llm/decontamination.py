@@ -188,20 +188,25 @@ def _span(length):
     return length + length // 4
 
 
-def _with_enough_words(place: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, index: Index) -> np.ndarray:
-    """Which candidates can match: some stretch between ``low`` and ``high`` has ``PARAPHRASE`` of the item's
+def _with_enough_words(place: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, index: Index, least: float) -> np.ndarray:
+    """Which candidates can match: some stretch between ``low`` and ``high`` has the share ``least`` of the item's
     words in any order. A match always has, so this loses none. ``place`` is each word's row in ``held``."""
-    lengths = index.lengths[item]
+    lengths, reach = index.lengths[item], high - low
     out = np.zeros(len(item), bool)
+    if not len(item):
+        return out
+    held, row = index.held.ravel(), np.append(place * index.held.shape[1], np.zeros(reach.max(), np.int32))
+    byte, bit = (item >> 3).astype(np.int32)[:, None], (128 >> (item & 7)).astype(np.uint8)[:, None]
     for length in np.unique(lengths).tolist():
         span, own = _span(length), np.flatnonzero(lengths == length)
-        width = STRIDE + 2 * span
+        width = reach[own].max()
+        around = np.lib.stride_tricks.sliding_window_view(row, width)
         for some in np.array_split(own, len(own) * width // BLOCK + 1):
-            at = low[some, None] + np.arange(width)
-            bits = index.held[place[np.minimum(at, len(place) - 1)], item[some, None] >> 3] >> (7 - (item[some, None] & 7)).astype(np.uint8) & 1
-            hits = np.cumsum(bits * (at < high[some, None]), axis=1, dtype=np.int32)
+            there = held.take(around[low[some]] + byte[some]) & bit[some] != 0
+            there &= np.arange(width) < reach[some, None]
+            hits = np.cumsum(there, axis=1, dtype=np.int32)
             hits[:, span:] -= hits[:, :-span].copy()
-            out[some] = hits.max(axis=1) >= PARAPHRASE * length
+            out[some] = hits.max(axis=1) >= least * length
     return out
 
 
@@ -219,8 +224,7 @@ def _by_rare_words(keys: np.ndarray, rows: np.ndarray, index: Index) -> Candidat
     near, owner, begin = near[once], owner[once], begin[once]
     spans = _span(index.lengths[near])
     lows, highs = np.maximum(rows[owner], begin - spans), np.minimum(rows[owner + 1], begin + STRIDE + spans)
-    able = _with_enough_words(index.word[place], lows, highs, near, index)
-    return owner[able], near[able], lows[able], highs[able]
+    return owner, near, lows, highs
 
 
 def _by_meaning(keys: np.ndarray, rows: np.ndarray, index: Index) -> Candidates:
@@ -248,8 +252,11 @@ def _by_meaning(keys: np.ndarray, rows: np.ndarray, index: Index) -> Candidates:
 def _matches(keys: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple[int, Item, float, float, int]]:
     """Row, item, shares of the item and of its answer that are there in order, and the first word."""
     seen: set[tuple[int, int]] = set()
+    place = index.word[slots(keys)]
     for search, least in ((_by_rare_words, PARAPHRASE), (_by_meaning, REWORDED)):
-        for doc, i, low, high in zip(*(a.tolist() for a in search(keys, rows, index)), strict=True):
+        owner, near, lows, highs = search(keys, rows, index)
+        able = _with_enough_words(place, lows, highs, near, index, least)
+        for doc, i, low, high in zip(*(a[able].tolist() for a in (owner, near, lows, highs)), strict=True):
             item = index.items[i]
             if (doc, i) in seen:
                 continue

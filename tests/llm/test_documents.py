@@ -251,6 +251,17 @@ def test_reworded_items_are_found_by_their_meaning(spark, monkeypatch):
     assert decontamination.without_contaminated(frame, benchmark).count() == len(docs) - len(found)
 
 
+def test_words_of_an_item_that_lie_far_apart_are_not_compared_in_order(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(17)) + f". a{i} b{i} c{i}") for i in range(5)]
+    apart = " ".join(f"w3x{k} other{k} more{k} else{k}" for k in range(17))  # close in meaning, but 7 of 20 words at most in any stretch
+    frame, benchmark = spark.createDataFrame([(1, apart)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    index = next(decontamination.fit(frame, benchmark))
+    compared, compare = [], decontamination.common_in_order
+    monkeypatch.setattr(decontamination, "common_in_order", lambda a, b: compared.append(1) or compare(a, b))
+    assert not list(decontamination._search(pa.array([apart]), index)) and not compared
+    assert [m[1].item_id for m in decontamination._search(pa.array([apart, items[3][1]]), index)] == [3] and compared
+
+
 def test_tables_without_rows(spark, docs, tmp_path):
     none = docs.where("false")
     tokens = byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
