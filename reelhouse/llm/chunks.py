@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,14 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     space = words.SPACES[data]
     after = space.copy()
     for lead in {s[0] for s in WIDE_SPACES}:
-        for at in np.flatnonzero(data == lead).tolist():
-            for s in WIDE_SPACES:
-                if data[at:at + len(s)].tobytes() == s:
-                    after[at:at + len(s)] = True
+        at = np.flatnonzero(data == lead)
+        for s in WIDE_SPACES if len(at) else ():
+            if s[0] == lead:
+                found = at[at <= len(data) - len(s)]
+                for k in range(1, len(s)):
+                    found = found[data[found + k] == s[k]]
+                for k in range(len(s)):
+                    after[found + k] = True
     begins = space.copy()
     begins[1:] &= ~after[:-1]
     begins[1:] |= MARKS[data[1:]] & LETTERS[data[:-1]]
@@ -50,7 +55,7 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def joined(chunks: list[str]) -> list[str]:
     """The chunks put together to fewer texts, which split where the chunks begin: at white space
     that follows other text. A tokenizer takes a long text sooner than many short ones."""
-    breaks = [i for i in range(1, len(chunks)) if chunks[i][0] not in ASCII_SPACES or chunks[i - 1][-1].isspace()]
+    breaks = [i for i, (last, c) in enumerate(pairwise(chunks), 1) if c[0] not in ASCII_SPACES or last[-1].isspace()]
     return ["".join(chunks[low:high]) for low, high in zip([0, *breaks], [*breaks, len(chunks)], strict=True)]
 
 
@@ -66,37 +71,59 @@ class ChunkIds:
 
     def __init__(self, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.tokenize = tokenize
-        self.keys = np.zeros(0, np.uint64)
-        self.first = self.count = np.zeros(0, np.int64)
+        self.number = np.zeros(1 << 16, np.int32)  # of the chunk whose key leads here, or to a place shortly before; 0 if there is none
+        self.keys = np.zeros(1, np.uint64)  # by number, which counts from 1
+        self.edges = np.zeros(2, np.int64)  # where each chunk's ids begin, and the end
         self.ids = np.zeros(0, np.uint32)
 
+    def _numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The chunks' numbers, 0 for new ones."""
+        place = (keys % np.uint64(len(self.number))).astype(np.int64)
+        out = self.number[place]
+        others = np.flatnonzero((self.keys[out] != keys) & (out > 0))
+        while len(others):
+            place[others] = (place[others] + 1) % len(self.number)
+            out[others] = found = self.number[place[others]]
+            others = others[(self.keys[found] != keys[others]) & (found > 0)]
+        return out
+
     def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
         found = [self.tokenize(chunks[at:at + AT_ONCE]) for at in range(0, len(chunks), AT_ONCE)]
         count, ids = (np.concatenate(part) for part in zip(*found, strict=True))
-        first = np.cumsum(count) - count + len(self.ids)
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.first = np.concatenate([self.first, first])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        number = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
+        self.keys = np.concatenate([self.keys, keys])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(count)])
         self.ids = np.concatenate([self.ids, ids])
+        if 2 * len(self.keys) > len(self.number):
+            self.number = np.zeros(1 << (4 * len(self.keys)).bit_length(), np.int32)
+            number = np.arange(1, len(self.keys), dtype=np.int32)
+        place = (self.keys[number] % np.uint64(len(self.number))).astype(np.int64)
+        while len(place):
+            free = self.number[place] == 0
+            self.number[place[free]] = number[free]
+            left = self.number[place] != number
+            place, number = (place[left] + 1) % len(self.number), number[left]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows in a block, and where each row's begin."""
         starts = chunk_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        keys, at, which = np.unique(words.keys(data, starts, words.BYTE_VALUES), return_index=True, return_inverse=True)
-        if len(self.keys) + len(keys) > KNOWN_CHUNKS:
-            ChunkIds.__init__(self, self.tokenize)
-        known = np.isin(keys, self.keys, assume_unique=True)
-        if not known.all():
+        keys = words.keys(data, starts, words.BYTE_VALUES)
+        number = self._numbers(keys)
+        new = np.flatnonzero(number == 0)
+        if len(new):
+            distinct, at = np.unique(keys[new], return_index=True)
+            if len(self.keys) + len(distinct) > KNOWN_CHUNKS and len(self.keys) > 1:
+                ChunkIds.__init__(self, self.tokenize)
+                return self.encode(data, offsets)
             ends = np.append(starts[1:], len(data))
             text = data.tobytes()
-            self._learn(keys[~known], [text[starts[i]:ends[i]].decode("utf-8", "replace") for i in at[~known].tolist()])
-        place = np.searchsorted(self.keys, keys)[which]
-        count = self.count[place]
-        ids = self.ids[spread(self.first[place], count)]
+            self._learn(distinct, [text[starts[i]:ends[i]].decode("utf-8", "replace") for i in new[at].tolist()])
+            number[new] = self._numbers(keys[new])
+        first = self.edges[number]
+        count = self.edges[number + 1] - first
+        ids = self.ids[spread(first, count)]
         before = np.concatenate([[0], np.cumsum(count)])
         return ids, before[np.searchsorted(starts, offsets)]
 

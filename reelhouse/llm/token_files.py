@@ -47,7 +47,7 @@ def _chunk_ids(tokenizer: str) -> ChunkIds:
 
     def tokenize(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in t.encode_batch_fast(joined(chunks), add_special_tokens=False)])
-        ends, at = np.cumsum([len(c.encode()) for c in chunks]), np.cumsum(width[ids])
+        ends, at = np.cumsum([len(c) if c.isascii() else len(c.encode()) for c in chunks]), np.cumsum(width[ids])
         last = np.searchsorted(at, ends)
         if at[-1] != ends[-1] or (at[last] != ends).any():
             raise ValueError("the tokenizer isn't byte-level, or changes texts before it splits them")
@@ -57,7 +57,8 @@ def _chunk_ids(tokenizer: str) -> ChunkIds:
 
 
 def token_blocks(documents: DataFrame, tokenizer: str, end_id: int = END) -> DataFrame:
-    """Blocks of plain ids (unsigned 32-bit) of whole documents, in ascending doc_id order."""
+    """Blocks of plain ids (unsigned 32-bit) of whole documents, in ascending doc_id order. ``tokens`` and
+    ``counts`` say how often each id occurs in a block, so that frequencies don't need the ids again."""
     bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)  # a fixed vocabulary, under 2 MB
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -67,9 +68,12 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int = END) -> Dat
 
         def block() -> pa.RecordBatch:
             listed = [pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.concat_arrays(docs), pa.array(np.concatenate(sizes)))]
-            ids = pa.array([np.concatenate(held).astype("<u4").tobytes()])
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([start], pa.int64()), *listed, ids],
-                                              ["part", "start", "doc_ids", "n_tokens", "ids"])
+            ids = np.concatenate(held).astype("<u4")
+            counts = np.bincount(ids)
+            used = np.flatnonzero(counts)
+            listed += [pa.ListArray.from_arrays([0, len(used)], x) for x in (pa.array(used), pa.array(counts[used]))]
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([start], pa.int64()), *listed, pa.array([ids.tobytes()])],
+                                              ["part", "start", "doc_ids", "n_tokens", "tokens", "counts", "ids"])
 
         for batch in batches:
             for first, last, ids, at in encoded(batch, _chunk_ids(shared.value)):
@@ -85,16 +89,16 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int = END) -> Dat
 
     placed = documents.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")) \
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return placed.mapInArrow(run, f"part int, start long, doc_ids array<{kind}>, n_tokens array<long>, ids binary")
+    return placed.mapInArrow(run, f"part int, start long, doc_ids array<{kind}>, n_tokens array<long>, tokens array<long>, counts array<long>, ids binary")
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            found[:len(total)] += total
-            total = found
+        for tokens, counts in zip(batch.column("tokens"), batch.column("counts"), strict=True):
+            if (last := tokens.values[-1].as_py()) >= len(total):
+                total = np.append(total, np.zeros(last + 1 - len(total), np.int64))
+            total[tokens.values.to_numpy()] += counts.values.to_numpy()
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
@@ -108,7 +112,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     spark = documents.sparkSession
     blocks = stored(token_blocks(documents, tokenizer, end_id), "token-blocks")
     # As many rows as the vocabulary has tokens.
-    counts = blocks.select("ids").mapInArrow(_counts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = blocks.select("tokens", "counts").mapInArrow(_counts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 0, np.int64)
     table[counts["token"]] = counts["n"]
     frequencies = scaled_frequencies(table)

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm import byte_bpe, decontamination, language_id, near_duplicates, sharding, token_files, words
+from reelhouse.llm import byte_bpe, chunks, decontamination, language_id, near_duplicates, sharding, token_files, words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, score double, class string"
@@ -145,6 +146,28 @@ def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
     assert sorted(((r.doc_id, bytes(r.ids)) for r in got), key=key) == sorted(want, key=key)
 
 
+def test_a_full_chunk_store_looks_up_and_learns_without_sorting(monkeypatch):
+    def tokenize(chunks):  # an id for every character
+        return np.array([len(c) for c in chunks]), np.array([ord(x) for c in chunks for x in c], np.uint32)
+
+    store, sort, sorted_items = chunks.ChunkIds(tokenize), np.argsort, []
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kwargs: sorted_items.append(len(a)) or sort(a, *args, **kwargs))
+    for text in (" ".join(f"w{i}" for i in range(70_000)), "w5 w69999 new w5", "", " ".join(f"v{i}" for i in range(70_000))):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, at = store.encode(data, np.array([0, len(data)]))
+        assert "".join(map(chr, ids)) == text and at.tolist() == [0, len(text)]
+    assert not sorted_items  # the store once sorted all it knew whenever it met a new chunk
+    monkeypatch.setattr(chunks, "KNOWN_CHUNKS", 100)  # more than that in one text are still learnt
+    assert len(store.encode(data, np.array([0, len(data)]))[0]) == len(text)
+
+
+def test_token_frequencies_are_counted_with_the_blocks(docs):
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        blocks = token_files.token_blocks(docs, f.read()).collect()
+    for b in blocks:
+        assert dict(zip(b.tokens, b.counts, strict=True)) == Counter(np.frombuffer(b.ids, "<u4").tolist())
+
+
 def test_equal_texts_share_a_shard_and_shards_are_even(docs):
     rows = sharding.shard_documents(docs, 8).collect()
     texts = sorted((len((r.text or "").encode()) + 16, zlib.crc32((r.text or "").encode())) for r in docs.collect())
