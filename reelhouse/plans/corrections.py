unify_title_variants: only facts of titles with several spellings are grouped

Symptom: making the spellings of a title one read the fact table five times and shuffled all of it, although few titles have several spellings.
Evidence: on 6.4 million export rows the rewrite's plan had five fact scans, and counting the days of every title alone shuffled 3.4 million facts.
Fix: spellings are found from the titles alone and written once, as are the facts of those titles; the other facts are only copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1802 -> 1290 s, shuffle 7.06 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.20 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 472 MB; at 6 GB of input CPU 8367 -> 5826 s, shuffle 42.13 -> 19.30 GB, spill 6.05 -> 6.80 GB, read 23.60 -> 18.19 GB, longest task 72 -> 71 s, peak JVM execution memory of a task 1141 -> 1074 MB; with hot keys, at 1 GB of input CPU 1594 -> 1274 s, shuffle 6.24 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 4.64 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 537 -> 505 MB.

@@ -23,6 +23,7 @@ from reelhouse.operators.catalogue import latest_usable_response
 from reelhouse.operators.joins import new_bridge_rows, resolve_movie_id
 from reelhouse.plans.catalogue import unmatched_titles
 from reelhouse.plans.model import stamp
+from reelhouse.session import written_once
 from reelhouse.sources.tables import conform
 from reelhouse.sources.warehouse import Warehouse, load_tag
 
@@ -110,17 +111,23 @@ def unify_title_variants(wh: Warehouse) -> DataFrame:
     returns the facts afterwards.
 
     The spelling watched on the most days gives the title (ties: the smallest). Each day on which
-    any spelling was watched gets one fact for each movie id that any of them has. Only these
-    titles' facts are shuffled; the others are copied."""
+    any spelling was watched gets one fact for each movie id that any of them has.
+
+    Few titles have several spellings. They are found from the titles alone, and their facts are
+    set apart once. Only those are counted and grouped; all others are copied."""
     facts = wh.read("fct_streaming")
-    spellings = (facts.groupBy(normal_title("title").alias("form"), "title").agg(F.count_distinct("streaming_date").alias("n"))
-                 .groupBy("form").agg(F.collect_list("title").alias("titles"), F.min(F.struct(-F.col("n"), "title")).alias("best"))
-                 .where(F.size("titles") > 1).select(F.explode("titles").alias("title"), F.col("best.title").alias("common")))
-    varied = facts.join(spellings, "title").select(F.col("common").alias("title"), "streaming_date", "id_movie", "insert_timestamp")
+    spellings = written_once(facts.select("title").distinct().groupBy(normal_title("title").alias("form"))
+                             .agg(F.collect_list("title").alias("titles")).where(F.size("titles") > 1)
+                             .select("form", F.explode("titles").alias("title")), "title-spellings")
+    varied = written_once(facts.join(spellings, "title").select("form", "title", "streaming_date", "id_movie", "insert_timestamp"),
+                          "facts-of-spellings")
+    common = (varied.groupBy("form", "title").agg(F.count_distinct("streaming_date").alias("n"))
+              .groupBy("form").agg(F.min(F.struct(-F.col("n"), "title")).alias("best")).select("form", F.col("best.title").alias("title")))
+    varied = varied.drop("title").join(common, "form")
     days = varied.groupBy("title", "streaming_date").agg(F.min("insert_timestamp").alias("insert_timestamp"))
     unified = (resolve_movie_id(days, varied.where(F.col("id_movie").isNotNull()))
                .withColumn("fct_streaming_id", fact_key("title", "streaming_date")))
-    wh.rewrite("fct_streaming", facts.join(spellings.select("title"), "title", "left_anti").unionByName(unified))
+    wh.rewrite("fct_streaming", facts.join(spellings, "title", "left_anti").unionByName(unified))
     return wh.read("fct_streaming")
 
 

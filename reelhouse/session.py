@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution (runtime broadcast of small
 # join sides, skew splitting, partition coalescing) and micro-second Parquet timestamps
@@ -66,6 +66,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written to a new work folder and read from there. However often a plan uses
+    them, they are computed once, and Spark knows their size when it chooses a join."""
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be handed to Python's os module."""
     if path.startswith("file:"):

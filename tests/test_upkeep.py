@@ -148,6 +148,26 @@ def test_recovered_dates_leave_the_quarantine(spark, tmp_path):
     assert wh.read("quarantine_streaming").isEmpty()
 
 
+def test_spellings_become_one_while_other_facts_are_read_once(spark, tmp_path):
+    day = [datetime(2024, 2, d) for d in (1, 2, 3)]
+    rows = [("Heat", day[0], None), ("Heat", day[1], None), ("Heat", day[1], None), (" heat", day[1], 5), ("HEAT", None, 6),
+            ("Up", day[0], 7), ("Up", day[0], 7), ("Up", None, None), (None, day[2], None), (None, day[2], None)]
+    facts = spark.createDataFrame([(1, *row, MARK) for row in rows], schemas.WAREHOUSE["fct_streaming"])
+    plans = []
+
+    class Recording(Warehouse):
+        def rewrite(self, table, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().rewrite(table, df)
+
+    wh = Recording(spark, str(tmp_path), base={"fct_streaming": facts})
+    unified = [("Heat", d, i) for d in (None, *day[:2]) for i in (5, 6)]
+    for _ in range(2):  # the second run finds no spellings
+        left = [(r.title, r.streaming_date, r.id_movie) for r in corrections.unify_title_variants(wh).collect()]
+        assert sorted(left, key=str) == sorted(unified + rows[5:], key=str)
+    assert plans[0].count("Scan ExistingRDD") == 1
+
+
 def test_batches_stack_by_name(spark):
     like = spark.createDataFrame([], "a int, b string, c double")
     assert union_batches([], like).columns == ["a", "b", "c"] and union_batches([], like).isEmpty()
