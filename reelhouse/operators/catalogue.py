run_daily_refresh: new titles and picked candidates are worked out once

Symptom: storing responses, adding details and listing failures each searched the whole export for new titles again, and the last two each parsed every response.
Evidence: the event log of a run over 6.4 million export rows had three scans of the export in the look-up step, and 37.4 million rows read in all.
Fix: the new titles, and then the candidate picked for each, are written once and used by all steps; failures carry only the fields that they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1602 -> 1128 s, shuffle 3.68 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.90 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 450 -> 403 MB; at 6 GB of input CPU 7013 -> 5099 s, shuffle 27.91 -> 23.00 GB, spill 1.95 -> 1.95 GB, read 30.00 -> 23.15 GB, longest task 53 -> 52 s, peak JVM execution memory of a task 1913 -> 1913 MB.

@@ -48,6 +48,13 @@ def latest_usable_response(lookups: DataFrame, titles: DataFrame | None = None)
     return best.select("title", "r.lookup_id", "r.fetched_at", "r.results")
 
 
+def latest_picks(titles: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per title with a usable response, the last candidate with any vote of the latest one, NULL if
+    it has none: (title, pick)."""
+    best = latest_usable_response(lookups, titles.select("title").distinct())
+    return best.select("title", pick_last_voted("results").alias("pick"))
+
+
 def explode_genres(picked: DataFrame, run_ts) -> DataFrame:
     """Raw detail rows of picked candidates: one row per genre id of the pick, the id
     written as decimal text. A pick with no genres gives no rows."""
@@ -58,34 +65,35 @@ def explode_genres(picked: DataFrame, run_ts) -> DataFrame:
     return exploded.select(*cols, F.lit(run_ts).cast("timestamp").alias("insert_timestamp"))
 
 
-def enrich_titles(titles: DataFrame, lookups: DataFrame, run_ts) -> DataFrame:
+def enrich_titles(titles: DataFrame, lookups: DataFrame, run_ts, picks: DataFrame | None = None) -> DataFrame:
     """Raw movie-detail rows for distinct ``titles`` from stored search responses.
 
     Per title: the latest usable response, its last candidate with any vote, one row per
     genre id of that candidate. Each title is used once however often it was watched.
+    ``picks`` are the titles' ``latest_picks`` when the caller has them already.
     """
-    titles = titles.select("title").distinct()
-    best = latest_usable_response(lookups, titles)
-    picked = best.select("title", pick_last_voted("results").alias("pick")).where(F.col("pick").isNotNull())
-    return explode_genres(picked, run_ts)
+    picks = latest_picks(titles, lookups) if picks is None else picks
+    return explode_genres(picks.where(F.col("pick").isNotNull()), run_ts)
 
 
-def failed_lookups(titles: DataFrame, lookups: DataFrame) -> DataFrame:
+def failed_lookups(titles: DataFrame, lookups: DataFrame, picks: DataFrame | None = None) -> DataFrame:
     """Titles that get no detail row, with the reason and the number of calls made.
 
     reason: 'not_searched' (no call), 'error' (no usable response), 'no_match' (no
-    candidate with a vote) or 'no_genres' (the pick lists no genre).
+    candidate with a vote) or 'no_genres' (the pick lists no genre). ``picks`` are the titles'
+    ``latest_picks`` when the caller has them already.
     """
     titles = titles.select("title").distinct()
     calls = (lookups.join(titles.withColumnRenamed("title", "query_title"), "query_title", "left_semi")
              .groupBy(F.col("query_title").alias("title")).agg(F.count(F.lit(1)).alias("n_calls")))
-    best = latest_usable_response(lookups, titles).select("title", pick_last_voted("results").alias("pick"),
-                                                          F.lit(True).alias("has_response"))
+    picks = latest_picks(titles, lookups) if picks is None else picks
+    best = picks.select("title", F.lit(True).alias("has_response"), F.col("pick").isNotNull().alias("has_pick"),
+                        F.size("pick.genre_ids").alias("n_genres"))
     joined = titles.join(calls, "title", "left").join(best, "title", "left")
     reason = (F.when(F.col("n_calls").isNull(), "not_searched")
               .when(F.col("has_response").isNull(), "error")
-              .when(F.col("pick").isNull(), "no_match")
-              .when(F.coalesce(F.size(F.col("pick.genre_ids")) <= 0, F.lit(True)), "no_genres"))
+              .when(~F.col("has_pick"), "no_match")
+              .when(F.coalesce(F.col("n_genres") <= 0, F.lit(True)), "no_genres"))
     return (joined.select("title", reason.alias("reason"),
                           F.coalesce("n_calls", F.lit(0)).cast("long").alias("n_calls"))
             .where(F.col("reason").isNotNull()))

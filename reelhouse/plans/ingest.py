@@ -14,7 +14,7 @@ from reelhouse.operators.filters import current_mark, mark_literal, since_waterm
 from reelhouse.sources.landing import land_snapshot
 from reelhouse.plans.loads import check_run_time, is_finished, run_transform
 from reelhouse.plans.model import serving_view
-from reelhouse.session import new_work_folder
+from reelhouse.session import new_work_folder, written_once
 from reelhouse.sources.warehouse import Warehouse, just_after, load_tag, path_exists
 from reelhouse.streaming.file_ingest import ingest_new_files
 
@@ -62,13 +62,15 @@ def not_yet_loaded(wh: Warehouse, export: DataFrame) -> DataFrame:
 
 def look_up_new_titles(wh: Warehouse, catalogue, run_ts: datetime, load: str) -> None:
     """Search each new title once, store the responses as written, then append the detail rows of
-    the picked candidates and list the titles that got none."""
-    titles = new_titles(wh.read("raw_movie"), wh.read("dim_movie"), wh.marks(), just_after(run_ts))
+    the picked candidates and list the titles that got none. The titles are found once in the
+    export, and the responses are parsed once."""
+    titles = written_once(new_titles(wh.read("raw_movie"), wh.read("dim_movie"), wh.marks(), just_after(run_ts)), "new-titles")
     wh.append("raw_search_responses",
               catalogue.search(titles).withColumn("insert_timestamp", F.lit(run_ts)), load)
     responses = wh.load_rows("raw_search_responses", load)
-    wh.append("raw_movie_details", cat.enrich_titles(titles, responses, run_ts), load)
-    wh.append("failed_lookups", cat.failed_lookups(titles, responses)
+    picks = written_once(cat.latest_picks(titles, responses), "latest-picks")
+    wh.append("raw_movie_details", cat.enrich_titles(titles, responses, run_ts, picks), load)
+    wh.append("failed_lookups", cat.failed_lookups(titles, responses, picks)
               .withColumn("insert_timestamp", F.lit(run_ts)), load)
 
 

@@ -136,6 +136,30 @@ def test_a_daily_refresh_stopped_anywhere_ends_in_the_same_rows(spark, tmp_path)
     assert sum("genre='Comedy', flag_movie_detail=False" in row for row in views[0]) == 1  # the title found today
 
 
+def test_look_ups_read_the_export_and_parse_the_responses_once(spark, tmp_path):
+    found = {"New": [candidate(10, "New", 3, [35, 35])], "Unvoted": [candidate(11, "Unvoted", 0, [18]) | {"vote_average": 0}],
+             "Bare": [candidate(12, "Bare", 4, [])], "Listless": [candidate(13, "Listless", 4, None)]}
+    calls = [(i, t, 200, json.dumps({"results": r}), RUN) for i, (t, r) in enumerate(found.items())]
+    calls += [(8, "Broken", 200, "{", RUN), (9, "Broken", 500, None, RUN)]
+    titles = [*found, "New", "Broken", "Unknown", "", None, "Known"]
+    plans = {}
+
+    class Recording(Stopping):
+        def append(self, table, df, load):
+            plans[table] = df._jdf.queryExecution().executedPlan().toString()
+            super().append(table, df, load)
+
+    wh = Recording(spark, str(tmp_path), base=warehouse(spark, tmp_path).base)
+    wh.base["raw_movie"] = spark.createDataFrame([(t, None, MARK) for t in titles], schemas.WATCH_LOG)
+    ingest.look_up_new_titles(wh, StoredResponses(spark.createDataFrame(calls, schemas.TITLE_LOOKUPS)), RUN, "today")
+    assert [(r.title, r.genre_ids) for r in wh.own("raw_movie_details").collect()] == [("New", "35")] * 2
+    assert {(r.title, r.reason, r.n_calls) for r in wh.own("failed_lookups").collect()} == {
+        ("Unvoted", "no_match", 1), ("Bare", "no_genres", 1), ("Listless", "no_genres", 1), ("Broken", "error", 2),
+        ("Unknown", "not_searched", 0), ("", "not_searched", 0)}
+    for table in ("raw_movie_details", "failed_lookups"):
+        assert "Scan ExistingRDD" not in plans[table] and "from_json" not in plans[table]
+
+
 def test_recovered_dates_leave_the_quarantine(spark, tmp_path):
     wh = warehouse(spark, tmp_path)
     loads.load_fact(wh, RUN, mark=F.lit(loads.EARLIEST))
