@@ -21,6 +21,7 @@ from reelhouse.functions.keys import fact_key
 from reelhouse.operators.catalogue import genre_rows
 from reelhouse.operators.filters import mark_literal, since_watermark
 from reelhouse.plans import model
+from reelhouse.session import written_once
 from reelhouse.sources.warehouse import Warehouse, folder_names, just_after, load_tag
 
 TRANSFORM = "transform"
@@ -90,13 +91,14 @@ def load_bridge(wh: Warehouse, run_ts: datetime, mark=None, cutoff: datetime | N
 
 
 def load_fact(wh: Warehouse, run_ts: datetime, dedupe: bool = True, mark=None,
-              cutoff: datetime | None = None, raw: DataFrame | None = None) -> DataFrame:
+              cutoff: datetime | None = None, raw: DataFrame | None = None, unreadable: DataFrame | None = None) -> DataFrame:
     """Append one fact per title, day and movie id; unreadable dates are quarantined.
-    Must follow ``load_dim_movie`` of the same run, with the same ``raw``."""
+    Must follow ``load_dim_movie`` of the same run, over the same rows. ``unreadable`` are those of
+    ``model.titles_and_unreadable`` when the caller has them already."""
     load = load_tag("fact", run_ts)
     mark = _mark(wh, TRANSFORM, run_ts) if mark is None else mark
     raw = wh.read("raw_movie") if raw is None else raw
-    rows = model.loadable_rows(raw, mark, cutoff)
+    rows = model.loadable_rows(raw, mark, cutoff) if unreadable is None else unreadable
     wh.append("quarantine_streaming", model.quarantine_rows(rows), load)
     target = wh.read("fct_streaming", exclude_load=load, with_partition=True) if dedupe else None
     staged = model.stage_fact(model.export_pairs(raw, mark, cutoff), wh.read("dim_movie"), target)
@@ -146,9 +148,15 @@ RAW_TABLES = ("raw_movie", "raw_movie_details", "raw_genre_details")
 
 
 def load_all_rows(wh: Warehouse, run_ts: datetime) -> None:
-    """The loads of ``run_transform`` over every raw row. The watermark stays where it is."""
-    for load in (load_dim_movie, load_dim_genre, load_bridge, load_fact):
-        load(wh, run_ts, mark=F.lit(EARLIEST))
+    """The loads of ``run_transform`` over every raw row. The watermark stays where it is.
+
+    The history is read twice: for its titles and unreadable rows, and for its viewings."""
+    mark = F.lit(EARLIEST)
+    some = written_once(model.titles_and_unreadable(model.loadable_rows(wh.read("raw_movie"), mark)), "titles-and-unreadable")
+    load_dim_movie(wh, run_ts, mark=mark, raw=some)
+    load_dim_genre(wh, run_ts, mark=mark)
+    load_bridge(wh, run_ts, mark=mark)
+    load_fact(wh, run_ts, mark=mark, unreadable=some)
 
 
 def rebuild_from_scratch(wh: Warehouse, new_root: str, run_ts: datetime) -> Warehouse:

@@ -100,6 +100,16 @@ def quarantine_rows(rows: DataFrame) -> DataFrame:
             .select("title", "date", "insert_timestamp", reason.alias("reason")))
 
 
+def titles_and_unreadable(rows: DataFrame) -> DataFrame:
+    """Some of the ``loadable_rows``: each one whose date cannot be read, and one for each title among
+    the others, without its raw date. The movie load and the quarantine need no more than these."""
+    unreadable = F.col("streaming_date").isNull()
+    return (rows.withColumn("row", F.when(unreadable, F.monotonically_increasing_id()))  # keeps repeated rows apart
+            .groupBy("title", "row", F.when(unreadable, F.col("date")).alias("date"))
+            .agg(F.min("streaming_date").alias("streaming_date"), F.min("insert_timestamp").alias("insert_timestamp"))
+            .drop("row"))
+
+
 def facts_in_months_of(fact: DataFrame, viewings: DataFrame) -> DataFrame:
     """The facts of the months the new viewings (with their ``streaming_month``) fall in.
 

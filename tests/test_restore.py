@@ -8,6 +8,7 @@ from reelhouse import schemas
 from reelhouse.plans import loads
 from reelhouse.plans.restore import restore_from_archive
 from reelhouse.sources.landing import CSV_WRITE, land_snapshot, read_archive
+from reelhouse.sources.warehouse import Warehouse
 from tests.test_upkeep import Stopping
 
 UTC = timezone.utc
@@ -63,6 +64,34 @@ def test_restore_after_a_stop_at_any_write(spark, tmp_path):
     assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "archive").rglob("*.csv")}
 
 
+def test_loading_everything_reads_titles_and_unreadable_rows_together(spark, tmp_path):
+    rows = [("Blue Door", "05/02/2024", EARLY), ("Blue Door", "5/2/2024", LATE), ("Blue Door", "soon", EARLY), ("Blue Door", "soon", EARLY),
+            ("Blue Door", "soon", LATE), ("Never dated", None, LATE), ("Never dated", None, LATE), ("", "31/02/2024", LATE),
+            (None, None, LATE), ("A Limited Series", "soon", LATE)]
+    readers = []
+
+    class Recording(Warehouse):
+        def note(self, table, df):
+            if "Scan ExistingRDD[title#" in df._jdf.queryExecution().executedPlan().toString():
+                readers.append(table)
+
+        def append(self, table, df, load):
+            self.note(table, df)
+            super().append(table, df, load)
+
+        def overwrite(self, table, df):
+            self.note(table, df)
+            super().overwrite(table, df)
+
+    wh = Recording(spark, str(tmp_path), base={"raw_movie": spark.createDataFrame(rows, schemas.WATCH_LOG)})
+    loads.load_all_rows(wh, RUN)
+    assert content(wh.read("dim_movie").select("title", "id_movie")) == [("", None), ("Blue Door", None), ("Never dated", None)]
+    assert content(wh.read("fct_streaming").select("title", "streaming_date")) == [("Blue Door", datetime(2024, 2, 5))]
+    aside = [(t, d, s.replace(tzinfo=None), "bad_date" if d else "null_date") for t, d, s in rows[2:8]]
+    assert content(wh.read("quarantine_streaming").select("title", "date", "insert_timestamp", "reason")) == sorted(aside, key=str)
+    assert readers == ["stg_streaming"]
+
+
 def test_load_time_comes_from_the_path(spark, tmp_path):
     rows = spark.createDataFrame([("a", "b")], schemas.EXPORT)
     land_snapshot(rows, str(tmp_path / "20200101T000000"), "history", RUN)
